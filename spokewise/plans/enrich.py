@@ -59,3 +59,44 @@ def enriched_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 enrich_usage_from_tables = enriched_from_tables
+
+
+def latest_rate_lookup(rates: DataFrame, last_day, currency: str = CURRENCY) -> DataFrame:
+    """date -> (rate_date, rate): the latest non-null ``currency`` rate on or before each day.
+
+    Each rate day is valid until the day before the next rate day (the last one
+    until ``last_day``); the intervals are expanded into one row per day, so the
+    usage side meets them with a plain equi-join on the date. The window holds one
+    currency's rate days, bounded by the calendar.
+    """
+    from pyspark.sql import Window
+    quoted = rates.where((F.col("currency_code") == F.lit(currency)) & F.col("rate").isNotNull())
+    w = Window.partitionBy("currency_code").orderBy("date")
+    valid = quoted.select(F.col("date").alias("rate_date"), "rate",
+                          F.coalesce(F.date_sub(F.lead("date").over(w), 1), last_day).alias("valid_to"))
+    return valid.select(F.explode(F.sequence("rate_date", F.greatest("rate_date", "valid_to"))).alias("date"),
+                        "rate_date", "rate")
+
+
+def usage_with_latest_rate(usage: DataFrame, bikes: DataFrame, rates: DataFrame, weather: DataFrame,
+                           currency: str = CURRENCY, city: str = CITY) -> DataFrame:
+    """Like ``enrich_usage`` but each day uses the latest rate published on or before it,
+    so weekends and feed gaps keep their rows; ``rate_date`` names the rate used."""
+    last_day = usage.agg(F.max("date")).scalar()
+    lookup = broadcast_if_bounded(latest_rate_lookup(rates, last_day, currency), MAX_BROADCAST_DAYS)
+    weather_side = broadcast_if_bounded(day_weather(weather, city), MAX_BROADCAST_DAYS)
+    bike_side = broadcast_if_bounded(bikes.select("bike_id", "manufacturer", "price_eur"),
+                                     MAX_BROADCAST_BIKES)
+    joined = usage.join(lookup, "date").join(weather_side, "date").join(bike_side, "bike_id")
+    return joined.select(*ENRICHED_COLUMNS[:-1],
+                         convert_currency(F.col("price_eur"), F.col("rate")).alias("bike_price_czk"),
+                         "rate_date")
+
+
+def usage_with_latest_rate_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    usage = daily_round_trip_usage(read_table(spark, tables_dir, "trips"),
+                                   read_table(spark, tables_dir, "stations"))
+    return usage_with_latest_rate(usage,
+                                  ingest_bike_prices(read_table(spark, tables_dir, "bike_price_lines")),
+                                  ingest_rate_sheets(read_table(spark, tables_dir, "rate_sheets")),
+                                  ingest_weather(read_table(spark, tables_dir, "weather_lines")))

@@ -10,20 +10,22 @@ from spokewise.functions.text import PRICE_DELIMITERS, field_at, split_fields
 PRICE_FIELDS = 3
 
 
-def split_price_lines(lines: DataFrame, delimiters: str = PRICE_DELIMITERS) -> DataFrame:
+def split_price_lines(lines: DataFrame, delimiters: str = PRICE_DELIMITERS,
+                      keep_line: bool = False) -> DataFrame:
     """Split each data line of ``lines(source_file, line_no, line)`` into three text fields.
 
     Line 1 of every file is its header and is skipped. The line splits at every
     delimiter into at most three fields, so the third keeps later delimiters
     ('8,B,800,25' gives '800,25'). Short rows are padded with nulls, empty fields
-    are null, and nothing is trimmed.
+    are null, and nothing is trimmed. ``keep_line`` also keeps the raw line.
     """
     parts = split_fields(F.col("line"), delimiters, PRICE_FIELDS)
+    extra = ["line"] if keep_line else []
     return (lines.where(F.col("line_no") > 1)
             .select("source_file", "line_no",
                     field_at(parts, 0).alias("bike_id"),
                     field_at(parts, 1).alias("manufacturer"),
-                    field_at(parts, 2).alias("price_text")))
+                    field_at(parts, 2).alias("price_text"), *extra))
 
 
 def read_whole_files(spark: SparkSession, folder: str, glob: str | None = None) -> DataFrame:
