@@ -57,3 +57,8 @@ def utc_timestamp_lit(value) -> Column:
 def day_month_year_text(day: Column) -> Column:
     """'05.01.2023' for 2023-01-05."""
     return F.date_format(day, "dd.MM.yyyy")
+
+
+def utc_midnight_after(day: Column) -> Column:
+    """00:00 UTC of the day after ``day``, as a timestamp."""
+    return F.timestamp_micros((F.unix_date(day).cast("bigint") + F.lit(1)) * F.lit(MICROS_PER_DAY))
