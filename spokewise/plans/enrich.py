@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokewise.functions.numbers import convert_currency
 from spokewise.operators.joins import broadcast_if_bounded
-from spokewise.plans.ingest import ingest_bike_prices, ingest_rate_sheets, ingest_weather
+from spokewise.plans.ingest import (
+    INGEST_BIKE_PRICES_SQL, INGEST_RATE_SHEETS_SQL, INGEST_WEATHER_SQL, ingest_bike_prices, ingest_rate_sheets,
+    ingest_weather,
+)
 from spokewise.plans.params import CITY, CURRENCY
-from spokewise.plans.usage import daily_round_trip_usage
+from spokewise.plans.usage import DAILY_ROUND_TRIP_USAGE_SQL, daily_round_trip_usage
 from spokewise.sources.tables import read_table
 
 # Per-day lookups (one rate or temperature per day) stay far below this; the bike
@@ -69,7 +72,6 @@ def latest_rate_lookup(rates: DataFrame, last_day, currency: str = CURRENCY) ->
     usage side meets them with a plain equi-join on the date. The window holds one
     currency's rate days, bounded by the calendar.
     """
-    from pyspark.sql import Window
     quoted = rates.where((F.col("currency_code") == F.lit(currency)) & F.col("rate").isNotNull())
     w = Window.partitionBy("currency_code").orderBy("date")
     valid = quoted.select(F.col("date").alias("rate_date"), "rate",
@@ -100,3 +102,32 @@ def usage_with_latest_rate_from_tables(spark: SparkSession, tables_dir: str) ->
                                   ingest_bike_prices(read_table(spark, tables_dir, "bike_price_lines")),
                                   ingest_rate_sheets(read_table(spark, tables_dir, "rate_sheets")),
                                   ingest_weather(read_table(spark, tables_dir, "weather_lines")))
+
+
+# Reference SQL (DuckDB, feed tables as views) stating what the enrichment jobs return.
+
+# price x rate, rounded half away from zero; prices of 10^9 EUR and more drop
+# decimals past the sixth first, to stay inside DuckDB's 38 digits.
+_CZK_SQL = """CAST(CASE WHEN abs(b.price_eur) < 1000000000 THEN round(b.price_eur * r.rate, 0)
+     ELSE round(CAST(b.price_eur AS DECIMAL(31,6)) * r.rate, 0) END AS DECIMAL(38,9))"""
+
+ENRICH_USAGE_SQL = f"""
+WITH u AS ({DAILY_ROUND_TRIP_USAGE_SQL}), b AS ({INGEST_BIKE_PRICES_SQL}),
+     r AS ({INGEST_RATE_SHEETS_SQL}), w AS ({INGEST_WEATHER_SQL})
+SELECT u.date, u.station_id, u.station_name, u.bike_id, u.minutes_in_use, w.temperature, b.manufacturer,
+       {_CZK_SQL} AS bike_price_czk
+FROM u JOIN b ON u.bike_id = b.bike_id
+       JOIN r ON u.date = r.date AND r.currency_code = 'EUR'
+       JOIN w ON u.date = w.date AND w.city = 'Lakemont, TX, United States'
+"""
+
+USAGE_WITH_LATEST_RATE_SQL = f"""
+WITH u AS ({DAILY_ROUND_TRIP_USAGE_SQL}), b AS ({INGEST_BIKE_PRICES_SQL}),
+     r AS (SELECT date, rate FROM ({INGEST_RATE_SHEETS_SQL}) x WHERE currency_code = 'EUR' AND rate IS NOT NULL),
+     w AS ({INGEST_WEATHER_SQL})
+SELECT u.date, u.station_id, u.station_name, u.bike_id, u.minutes_in_use, w.temperature, b.manufacturer,
+       {_CZK_SQL} AS bike_price_czk, r.date AS rate_date
+FROM u JOIN b ON u.bike_id = b.bike_id
+       ASOF JOIN r ON u.date >= r.date
+       JOIN w ON u.date = w.date AND w.city = 'Lakemont, TX, United States'
+"""

@@ -73,3 +73,86 @@ def parse_rate_sheet_rows_from_tables(spark: SparkSession, tables_dir: str) -> D
 
 def parse_weather_csv_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_weather_csv(read_table(spark, tables_dir, "weather_lines"))
+
+
+# Reference SQL (DuckDB, feed tables as views) stating what the ingest jobs return.
+
+SPLIT_PRICE_LINES_SQL = r"""
+SELECT source_file, line_no,
+       nullif(p.a, '') AS bike_id, nullif(p.b, '') AS manufacturer, nullif(p.c, '') AS price_text
+FROM (SELECT source_file, line_no,
+             regexp_extract(line, '^([^,;|]*)(?:[,;|]([^,;|]*))?(?:[,;|](.*))?$', ['a', 'b', 'c']) AS p
+      FROM bike_price_lines WHERE line_no > 1)
+"""
+
+INGEST_BIKE_PRICES_SQL = f"""
+SELECT bike_id, manufacturer, TRY_CAST(replace(price_text, ',', '.') AS DECIMAL(31,14)) AS price_eur
+FROM ({SPLIT_PRICE_LINES_SQL}) s
+QUALIFY row_number() OVER (PARTITION BY bike_id ORDER BY source_file DESC, line_no DESC) = 1
+"""
+
+_SHEET_LINES_SQL = r"""
+SELECT request_date, fetched_at,
+       list_filter(list_transform(string_split(body, chr(10)), lambda l: regexp_replace(l, '\r$', '')),
+                   lambda l: l <> '') AS ls
+FROM rate_sheets
+"""
+
+INGEST_RATE_SHEETS_SQL = f"""
+WITH latest AS (
+  SELECT * FROM ({_SHEET_LINES_SQL}) x
+  WHERE request_date BETWEEN DATE '2023-01-01' AND DATE '2024-12-31'
+  QUALIFY row_number() OVER (PARTITION BY request_date ORDER BY fetched_at DESC) = 1),
+rows AS (SELECT request_date, string_split(l, '|') AS f
+         FROM (SELECT request_date, unnest(ls[3:]) AS l FROM latest)),
+q AS (SELECT request_date, f[4] AS code,
+             TRY_CAST(replace(f[5], ',', '.') AS DOUBLE) / NULLIF(TRY_CAST(f[3] AS BIGINT), 0) AS x
+      FROM rows)
+SELECT request_date AS date, code AS currency_code,
+       CAST(CASE WHEN x = 0 THEN 0 ELSE round(x, CAST(9 - floor(log10(abs(x))) AS INTEGER)) END
+            AS DECIMAL(18,12)) AS rate
+FROM q
+"""
+
+PARSE_RATE_SHEET_ROWS_SQL = f"""
+WITH lines AS ({_SHEET_LINES_SQL}),
+rows AS (SELECT request_date, fetched_at, ls[1] AS banner, string_split(l, '|') AS f
+         FROM (SELECT request_date, fetched_at, ls, unnest(ls[3:]) AS l FROM lines))
+SELECT request_date, fetched_at,
+       CAST(TRY_STRPTIME(split_part(banner, ' ', 1), '%d.%m.%Y') AS DATE) AS banner_date,
+       TRY_CAST(regexp_extract(banner, '#\\s*([0-9]+)', 1) AS INTEGER) AS sheet_no,
+       f[1] AS country, f[2] AS currency, TRY_CAST(f[3] AS BIGINT) AS units, f[4] AS currency_code,
+       TRY_CAST(replace(f[5], ',', '.') AS DECIMAL(12,3)) AS quote
+FROM rows
+"""
+
+# Weather downloads share one header: name,datetime,tempmax,tempmin,temp,feelslike,
+# humidity,precip,windspeed,conditions,description (eleven fields).
+_CSV_FIELD = '("(?:[^"]|"")*"|[^,]*)'
+_WEATHER_LINE = "^" + ",".join([_CSV_FIELD] * 11) + "$"
+
+
+def _unquoted(field: str) -> str:
+    return (f"nullif(CASE WHEN {field} LIKE '\"%\"' AND length({field}) >= 2 "
+            f"THEN replace(substring({field}, 2, length({field}) - 2), '\"\"', '\"') ELSE {field} END, '')")
+
+
+PARSE_WEATHER_CSV_SQL = f"""
+SELECT source_file, line_no,
+       {_unquoted('p.name')} AS city,
+       TRY_CAST({_unquoted('p.datetime')} AS DATE) AS date,
+       TRY_CAST({_unquoted('p.temp')} AS DECIMAL(38,9)) AS temperature,
+       {_unquoted('p.conditions')} AS conditions,
+       {_unquoted('p.description')} AS description
+FROM (SELECT source_file, line_no,
+             regexp_extract(line, '{_WEATHER_LINE}',
+                            ['name', 'datetime', 'tempmax', 'tempmin', 'temp', 'feelslike', 'humidity',
+                             'precip', 'windspeed', 'conditions', 'description']) AS p
+      FROM weather_lines WHERE line_no > 1)
+"""
+
+INGEST_WEATHER_SQL = f"""
+SELECT city, date, temperature, conditions, description
+FROM ({PARSE_WEATHER_CSV_SQL}) w
+QUALIFY row_number() OVER (PARTITION BY city, date ORDER BY source_file DESC, line_no DESC) = 1
+"""

@@ -85,3 +85,24 @@ def daily_round_trip_usage_from_tables(spark: SparkSession, tables_dir: str) ->
 
 def keep_last_trip_version_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keep_last_trip_version(read_table(spark, tables_dir, "trips"))
+
+
+# Reference SQL (DuckDB, feed tables as views) stating what the usage jobs return.
+
+DAILY_ROUND_TRIP_USAGE_SQL = """
+SELECT CAST(t.start_time AT TIME ZONE 'UTC' AS DATE) AS date, t.start_station_id AS station_id,
+       t.start_station_name AS station_name, t.bike_id,
+       CAST(sum(t.duration_minutes) AS BIGINT) AS minutes_in_use
+FROM trips t JOIN stations s ON t.start_station_id = s.station_id
+WHERE s.status = 'active' AND t.bike_type = 'electric'
+  AND t.start_time >= TIMESTAMPTZ '2021-01-01 00:00:00+00'
+  AND regexp_full_match(t.end_station_id, '[+-]?[0-9]+')
+  AND TRY_CAST(t.end_station_id AS BIGINT) = t.start_station_id
+GROUP BY 1, 2, 3, 4
+"""
+
+KEEP_LAST_TRIP_VERSION_SQL = """
+SELECT trip_id, subscriber_type, bike_id, bike_type, start_time, start_station_id, start_station_name,
+       end_station_id, end_station_name, duration_minutes, loaded_at
+FROM trips QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY loaded_at DESC) = 1
+"""
