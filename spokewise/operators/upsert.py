@@ -136,3 +136,32 @@ def upsert_changes(target: DataFrame, source: DataFrame, keys: Sequence[str],
                               F.lit(None).cast(existing.schema["old"].dataType).alias("old"),
                               F.struct(*[F.col(c) for c in value_cols]).alias("new"))
     return existing.unionByName(inserted)
+
+
+def upsert_reference_sql(target_sql: str, source_sql: str, keys: Sequence[str], value_cols: Sequence[str],
+                         columns: Sequence[str], now_sql: str) -> str:
+    """Standard SQL stating the result of ``upsert`` (for checking it against another engine).
+
+    Assumes no target row matches several source rows; ``upsert`` fails the job then.
+    """
+    keys, value_cols, columns = list(keys), list(value_cols), list(columns)
+    key_list = ", ".join(keys)
+    stats = (f"SELECT {key_list}, count(*) AS _n, "
+             + ", ".join(f"any_value({v}) AS _v_{v}" for v in value_cols)
+             + f" FROM ({source_sql}) s WHERE " + " AND ".join(f"{k} IS NOT NULL" for k in keys)
+             + f" GROUP BY {key_list}")
+
+    def kept(c: str) -> str:
+        if c in value_cols:
+            return f"CASE WHEN k._n IS NOT NULL THEN k._v_{c} ELSE t.{c} END AS {c}"
+        if c == UPDATED:
+            return f"CASE WHEN k._n IS NOT NULL THEN {now_sql} ELSE t.{c} END AS {c}"
+        return f"t.{c}"
+
+    on = " AND ".join(f"t.{k} = k.{k}" for k in keys)
+    updated = f"SELECT {', '.join(kept(c) for c in columns)} FROM ({target_sql}) t LEFT JOIN ({stats}) k ON {on}"
+    inserted_cols = ", ".join(f"{now_sql} AS {c}" if c in (CREATED, UPDATED) else f"s.{c}" for c in columns)
+    exists = " AND ".join(f"t2.{k} = s.{k}" for k in keys)
+    inserted = (f"SELECT {inserted_cols} FROM ({source_sql}) s "
+                f"WHERE NOT EXISTS (SELECT 1 FROM ({target_sql}) t2 WHERE {exists})")
+    return f"{updated}\nUNION ALL\n{inserted}"

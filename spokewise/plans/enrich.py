@@ -108,14 +108,14 @@ def usage_with_latest_rate_from_tables(spark: SparkSession, tables_dir: str) ->
 
 # price x rate, rounded half away from zero; prices of 10^9 EUR and more drop
 # decimals past the sixth first, to stay inside DuckDB's 38 digits.
-_CZK_SQL = """CAST(CASE WHEN abs(b.price_eur) < 1000000000 THEN round(b.price_eur * r.rate, 0)
+CZK_SQL = """CAST(CASE WHEN abs(b.price_eur) < 1000000000 THEN round(b.price_eur * r.rate, 0)
      ELSE round(CAST(b.price_eur AS DECIMAL(31,6)) * r.rate, 0) END AS DECIMAL(38,9))"""
 
 ENRICH_USAGE_SQL = f"""
 WITH u AS ({DAILY_ROUND_TRIP_USAGE_SQL}), b AS ({INGEST_BIKE_PRICES_SQL}),
      r AS ({INGEST_RATE_SHEETS_SQL}), w AS ({INGEST_WEATHER_SQL})
 SELECT u.date, u.station_id, u.station_name, u.bike_id, u.minutes_in_use, w.temperature, b.manufacturer,
-       {_CZK_SQL} AS bike_price_czk
+       {CZK_SQL} AS bike_price_czk
 FROM u JOIN b ON u.bike_id = b.bike_id
        JOIN r ON u.date = r.date AND r.currency_code = 'EUR'
        JOIN w ON u.date = w.date AND w.city = 'Lakemont, TX, United States'
@@ -126,7 +126,7 @@ WITH u AS ({DAILY_ROUND_TRIP_USAGE_SQL}), b AS ({INGEST_BIKE_PRICES_SQL}),
      r AS (SELECT date, rate FROM ({INGEST_RATE_SHEETS_SQL}) x WHERE currency_code = 'EUR' AND rate IS NOT NULL),
      w AS ({INGEST_WEATHER_SQL})
 SELECT u.date, u.station_id, u.station_name, u.bike_id, u.minutes_in_use, w.temperature, b.manufacturer,
-       {_CZK_SQL} AS bike_price_czk, r.date AS rate_date
+       {CZK_SQL} AS bike_price_czk, r.date AS rate_date
 FROM u JOIN b ON u.bike_id = b.bike_id
        ASOF JOIN r ON u.date >= r.date
        JOIN w ON u.date = w.date AND w.city = 'Lakemont, TX, United States'

@@ -91,7 +91,7 @@ FROM ({SPLIT_PRICE_LINES_SQL}) s
 QUALIFY row_number() OVER (PARTITION BY bike_id ORDER BY source_file DESC, line_no DESC) = 1
 """
 
-_SHEET_LINES_SQL = r"""
+SHEET_LINES_SQL = r"""
 SELECT request_date, fetched_at,
        list_filter(list_transform(string_split(body, chr(10)), lambda l: regexp_replace(l, '\r$', '')),
                    lambda l: l <> '') AS ls
@@ -100,7 +100,7 @@ FROM rate_sheets
 
 INGEST_RATE_SHEETS_SQL = f"""
 WITH latest AS (
-  SELECT * FROM ({_SHEET_LINES_SQL}) x
+  SELECT * FROM ({SHEET_LINES_SQL}) x
   WHERE request_date BETWEEN DATE '2023-01-01' AND DATE '2024-12-31'
   QUALIFY row_number() OVER (PARTITION BY request_date ORDER BY fetched_at DESC) = 1),
 rows AS (SELECT request_date, string_split(l, '|') AS f
@@ -115,7 +115,7 @@ FROM q
 """
 
 PARSE_RATE_SHEET_ROWS_SQL = f"""
-WITH lines AS ({_SHEET_LINES_SQL}),
+WITH lines AS ({SHEET_LINES_SQL}),
 rows AS (SELECT request_date, fetched_at, ls[1] AS banner, string_split(l, '|') AS f
          FROM (SELECT request_date, fetched_at, ls, unnest(ls[3:]) AS l FROM lines))
 SELECT request_date, fetched_at,

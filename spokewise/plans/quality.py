@@ -10,9 +10,14 @@ from spokewise.functions.text import integer_text_value, is_integer_text
 from spokewise.operators.joins import broadcast_if_bounded
 from spokewise.operators.upsert import upsert_changes
 from spokewise.plans.enrich import MAX_BROADCAST_BIKES, MAX_BROADCAST_DAYS, day_rates, day_weather
-from spokewise.plans.ingest import ingest_bike_prices, ingest_rate_sheets, ingest_weather
+from spokewise.plans.ingest import (
+    INGEST_BIKE_PRICES_SQL, INGEST_RATE_SHEETS_SQL, INGEST_WEATHER_SQL, SPLIT_PRICE_LINES_SQL, ingest_bike_prices,
+    ingest_rate_sheets, ingest_weather,
+)
 from spokewise.plans.params import BIKE_TYPE, CITY, CURRENCY, SINCE, STATION_STATUS
-from spokewise.plans.usage import MAX_BROADCAST_STATIONS, active_station_ids, daily_round_trip_usage
+from spokewise.plans.usage import (
+    DAILY_ROUND_TRIP_USAGE_SQL, MAX_BROADCAST_STATIONS, active_station_ids, daily_round_trip_usage,
+)
 from spokewise.sources.price_files import split_price_lines
 from spokewise.sources.tables import read_table
 
@@ -221,3 +226,135 @@ def prepared_row_counts_from_tables(spark: SparkSession, tables_dir: str) -> Dat
                                ingest_rate_sheets(read_table(spark, tables_dir, "rate_sheets")),
                                ingest_weather(read_table(spark, tables_dir, "weather_lines")),
                                _usage(spark, tables_dir))
+
+
+# Reference SQL (DuckDB, feed tables as views) stating what the quality reports return.
+_BIKES = f"({INGEST_BIKE_PRICES_SQL})"
+_USAGE = f"({DAILY_ROUND_TRIP_USAGE_SQL})"
+
+PRICE_LINE_QUARANTINE_SQL = r"""
+WITH s AS (
+  SELECT source_file, line_no, line,
+         nullif(p.a, '') AS bike_id, nullif(p.b, '') AS manufacturer, nullif(p.c, '') AS price_text
+  FROM (SELECT source_file, line_no, line,
+               regexp_extract(line, '^([^,;|]*)(?:[,;|]([^,;|]*))?(?:[,;|](.*))?$', ['a', 'b', 'c']) AS p
+        FROM bike_price_lines WHERE line_no > 1)),
+r AS (
+  SELECT source_file, line_no, line,
+         CASE WHEN price_text IS NULL THEN 'short_row'
+              WHEN bike_id IS NULL OR manufacturer IS NULL THEN 'missing_field'
+              WHEN NOT regexp_full_match(replace(price_text, ',', '.'), '[0-9]+\.?[0-9]*|\.[0-9]+') THEN 'bad_price'
+              WHEN contains(price_text, ',') THEN 'decimal_comma'
+              WHEN NOT contains(price_text, '.') THEN 'no_decimal_point' END AS reason
+  FROM s)
+SELECT * FROM r WHERE reason IS NOT NULL
+"""
+
+CONFLICTING_BIKE_PRICES_SQL = f"""
+WITH s AS ({SPLIT_PRICE_LINES_SQL}),
+g AS (SELECT bike_id, count(*) AS lines, count(DISTINCT manufacturer) AS manufacturers
+      FROM s GROUP BY bike_id HAVING count(*) >= 2),
+w AS (SELECT bike_id, source_file, line_no, manufacturer FROM s
+      QUALIFY row_number() OVER (PARTITION BY bike_id ORDER BY source_file DESC, line_no DESC) = 1)
+SELECT g.bike_id, g.lines, g.manufacturers, w.source_file AS winner_file, w.line_no AS winner_line,
+       w.manufacturer AS winner_manufacturer
+FROM g JOIN w ON g.bike_id IS NOT DISTINCT FROM w.bike_id
+"""
+
+PRICE_OUTLIER_BIKES_SQL = f"""
+SELECT bike_id, manufacturer, price_eur,
+       CASE WHEN price_eur IS NULL THEN 'missing' ELSE 'out_of_range' END AS issue
+FROM {_BIKES} b WHERE price_eur IS NULL OR price_eur < 100 OR price_eur > 1000
+"""
+
+TRIP_REJECTION_SUMMARY_SQL = """
+WITH a AS (SELECT DISTINCT station_id FROM stations WHERE status = 'active'),
+r AS (
+  SELECT t.duration_minutes,
+         CASE WHEN t.bike_type IS NULL OR t.bike_type <> 'electric' THEN 'not_electric'
+              WHEN t.start_time < TIMESTAMPTZ '2021-01-01 00:00:00+00' THEN 'before_since'
+              WHEN t.end_station_id IS NULL THEN 'no_end_station'
+              WHEN NOT regexp_full_match(t.end_station_id, '[+-]?[0-9]+') THEN 'bad_end_station'
+              WHEN TRY_CAST(t.end_station_id AS BIGINT) IS DISTINCT FROM t.start_station_id THEN 'one_way'
+              WHEN a.station_id IS NULL THEN 'station_not_active'
+              ELSE 'used' END AS reason
+  FROM trips t LEFT JOIN a ON t.start_station_id = a.station_id)
+SELECT reason, count(*) AS trip_rows, CAST(sum(duration_minutes) AS BIGINT) AS minutes FROM r GROUP BY reason
+"""
+
+USAGE_KEY_CONFLICTS_SQL = f"""
+SELECT date, station_id, bike_id, count(*) AS rows,
+       coalesce(list_sort(list_distinct(list(station_name) FILTER (WHERE station_name IS NOT NULL))),
+                CAST([] AS VARCHAR[])) AS names,
+       CAST(sum(minutes_in_use) AS BIGINT) AS total_minutes
+FROM {_USAGE} u GROUP BY 1, 2, 3 HAVING count(*) >= 2
+"""
+
+ENRICHMENT_DROP_REPORT_SQL = f"""
+WITH u AS {_USAGE}, b AS {_BIKES},
+r AS (SELECT DISTINCT date FROM ({INGEST_RATE_SHEETS_SQL}) x WHERE currency_code = 'EUR'),
+w AS (SELECT DISTINCT date FROM ({INGEST_WEATHER_SQL}) y WHERE city = 'Lakemont, TX, United States'),
+c AS (
+  SELECT u.minutes_in_use,
+         CASE WHEN NOT EXISTS (SELECT 1 FROM b WHERE b.bike_id = u.bike_id) THEN 'no_bike'
+              WHEN NOT EXISTS (SELECT 1 FROM r WHERE r.date = u.date) THEN 'no_rate'
+              WHEN NOT EXISTS (SELECT 1 FROM w WHERE w.date = u.date) THEN 'no_weather'
+              ELSE 'kept' END AS reason
+  FROM u)
+SELECT reason, count(*) AS usage_rows, CAST(sum(minutes_in_use) AS BIGINT) AS minutes FROM c GROUP BY reason
+"""
+
+UNPRICED_BIKES_SQL = f"""
+WITH b AS {_BIKES}
+SELECT bike_id, count(DISTINCT date) AS usage_days, CAST(sum(minutes_in_use) AS BIGINT) AS total_minutes
+FROM {_USAGE} u WHERE NOT EXISTS (SELECT 1 FROM b WHERE b.bike_id = u.bike_id) GROUP BY bike_id
+"""
+
+STATION_STATUS_CONFLICTS_SQL = """
+SELECT station_id, count(*) AS rows,
+       coalesce(list_sort(list_distinct(list(status) FILTER (WHERE status IS NOT NULL))),
+                CAST([] AS VARCHAR[])) AS statuses,
+       count(*) FILTER (WHERE status = 'active') AS counted_as_active
+FROM stations GROUP BY station_id
+HAVING count(*) >= 2 OR bool_or(status IS NULL OR status NOT IN ('active', 'closed'))
+"""
+
+BIKE_REGISTRY_CHANGES_SQL = f"""
+WITH b AS {_BIKES}
+SELECT t.bike_id,
+       CASE WHEN b.bike_id IS NULL THEN 'untouched'
+            WHEN t.manufacturer IS NOT DISTINCT FROM b.manufacturer
+                 AND t.price_eur IS NOT DISTINCT FROM b.price_eur THEN 'unchanged'
+            ELSE 'update' END AS change,
+       t.manufacturer AS old_manufacturer, b.manufacturer AS new_manufacturer,
+       t.price_eur AS old_price_eur, b.price_eur AS new_price_eur
+FROM bike_registry t LEFT JOIN b ON t.bike_id = b.bike_id
+UNION ALL
+SELECT b.bike_id, 'insert', NULL, b.manufacturer, NULL, b.price_eur FROM b
+WHERE NOT EXISTS (SELECT 1 FROM bike_registry t WHERE t.bike_id = b.bike_id)
+"""
+
+USAGE_HISTORY_CHANGES_SQL = f"""
+WITH u AS {_USAGE},
+s AS (SELECT date, station_id, bike_id, count(*) AS n, any_value(station_name) AS sn,
+             any_value(minutes_in_use) AS m FROM u GROUP BY 1, 2, 3)
+SELECT h.date, h.station_id, h.bike_id,
+       CASE WHEN s.n IS NULL THEN 'untouched' WHEN s.n > 1 THEN 'conflict'
+            WHEN h.station_name IS NOT DISTINCT FROM s.sn AND h.minutes_in_use IS NOT DISTINCT FROM s.m
+                 THEN 'unchanged'
+            ELSE 'update' END AS change,
+       h.minutes_in_use AS old_minutes, CASE WHEN s.n = 1 THEN s.m END AS new_minutes
+FROM usage_history h
+LEFT JOIN s ON h.date = s.date AND h.station_id = s.station_id AND h.bike_id = s.bike_id
+UNION ALL
+SELECT u.date, u.station_id, u.bike_id, 'insert', NULL, u.minutes_in_use FROM u
+WHERE NOT EXISTS (SELECT 1 FROM usage_history h
+                  WHERE h.date = u.date AND h.station_id = u.station_id AND h.bike_id = u.bike_id)
+"""
+
+PREPARED_ROW_COUNTS_SQL = f"""
+SELECT 'bikes' AS dataset, count(*) AS row_count FROM {_BIKES} b
+UNION ALL SELECT 'rates', count(*) FROM ({INGEST_RATE_SHEETS_SQL}) r
+UNION ALL SELECT 'weather', count(*) FROM ({INGEST_WEATHER_SQL}) w
+UNION ALL SELECT 'usage', count(*) FROM {_USAGE} u
+"""

@@ -11,10 +11,13 @@ from pyspark.sql.types import DecimalType
 from spokewise.functions.dates import as_date, iso_weekday
 from spokewise.functions.numbers import RATE, convert_currency, round_half_away
 from spokewise.operators.joins import broadcast_if_bounded
-from spokewise.plans.enrich import MAX_BROADCAST_DAYS, day_rates
-from spokewise.plans.ingest import ingest_bike_prices, ingest_rate_sheets
+from spokewise.plans.enrich import CZK_SQL, MAX_BROADCAST_DAYS, day_rates
+from spokewise.plans.ingest import (
+    SHEET_LINES_SQL, INGEST_BIKE_PRICES_SQL, INGEST_RATE_SHEETS_SQL, PARSE_RATE_SHEET_ROWS_SQL, ingest_bike_prices,
+    ingest_rate_sheets,
+)
 from spokewise.plans.params import CURRENCY, RATES_END, RATES_START
-from spokewise.sources.feeds import RATE_FEED_TEMPLATE, calendar_days, calendar_days_between, request_urls
+from spokewise.sources.feeds import RATE_FEED_TEMPLATE, calendar_days_between, request_urls
 from spokewise.sources.rate_sheets import latest_fetches, parse_rate_sheet_rows, sheet_lines
 from spokewise.sources.tables import read_table
 
@@ -179,4 +182,81 @@ def sheet_request_urls_from_tables(spark: SparkSession, tables_dir: str) -> Data
     return request_urls(calendar_days_from_tables(spark, tables_dir), RATE_FEED_TEMPLATE)
 
 
-__all__ = ["calendar_days"]
+
+# Reference SQL (DuckDB, feed tables as views) stating what the rate reports return.
+_RATES = f"({INGEST_RATE_SHEETS_SQL})"
+_SPAN_DAYS = """(SELECT CAST(unnest(generate_series(TIMESTAMP '2023-01-01', TIMESTAMP '2024-12-31',
+                                               INTERVAL 1 DAY)) AS DATE) AS date)"""
+
+MONTHLY_RATE_SUMMARY_SQL = f"""
+SELECT CAST(date_trunc('month', date) AS DATE) AS month, currency_code, count(*) AS days,
+       min(rate) AS min_rate, max(rate) AS max_rate, avg(CAST(rate AS DOUBLE)) AS mean_rate,
+       arg_max(rate, date) AS last_rate
+FROM {_RATES} r WHERE rate IS NOT NULL GROUP BY 1, 2
+"""
+
+RATE_DAY_OVER_DAY_CHANGE_SQL = f"""
+SELECT date, currency_code, rate, lag(date) OVER w AS prev_date, lag(rate) OVER w AS prev_rate,
+       CAST(rate - lag(rate) OVER w AS DECIMAL(18,12)) AS change,
+       CAST(rate AS DOUBLE) / CAST(lag(rate) OVER w AS DOUBLE) - 1 AS change_ratio
+FROM {_RATES} r WHERE rate IS NOT NULL
+WINDOW w AS (PARTITION BY currency_code ORDER BY date)
+"""
+
+CURRENCY_MAPPING_SQL = f"""
+WITH p AS ({PARSE_RATE_SHEET_ROWS_SQL}),
+g AS (SELECT currency_code, min(request_date) AS first_date, max(request_date) AS last_date FROM p GROUP BY 1),
+l AS (SELECT currency_code, currency, country FROM p
+      QUALIFY row_number() OVER (PARTITION BY currency_code ORDER BY request_date DESC, fetched_at DESC) = 1)
+SELECT g.currency_code, l.currency, l.country, g.first_date, g.last_date
+FROM g JOIN l ON g.currency_code IS NOT DISTINCT FROM l.currency_code
+"""
+
+SHEET_BANNER_MISMATCH_SQL = f"""
+SELECT DISTINCT request_date, fetched_at, banner_date, CAST(request_date - banner_date AS INTEGER) AS lag_days,
+       CAST(isodow(request_date) AS INTEGER) AS weekday
+FROM ({PARSE_RATE_SHEET_ROWS_SQL}) p WHERE banner_date <> request_date
+"""
+
+MISSING_RATE_DAYS_SQL = f"""
+WITH r AS {_RATES}, codes AS (SELECT DISTINCT currency_code FROM r), days AS {_SPAN_DAYS},
+latest AS (SELECT request_date, ls FROM ({SHEET_LINES_SQL}) s
+           WHERE request_date BETWEEN DATE '2023-01-01' AND DATE '2024-12-31'
+           QUALIFY row_number() OVER (PARTITION BY request_date ORDER BY fetched_at DESC) = 1)
+SELECT days.date, codes.currency_code,
+       CASE WHEN latest.request_date IS NULL THEN 'no_sheet'
+            WHEN len(latest.ls) <= 2 THEN 'empty_sheet'
+            WHEN NOT EXISTS (SELECT 1 FROM r WHERE r.date = days.date AND r.currency_code = codes.currency_code)
+                 THEN 'not_quoted'
+            ELSE 'null_rate' END AS reason
+FROM days CROSS JOIN codes LEFT JOIN latest ON latest.request_date = days.date
+WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.date = days.date AND r.currency_code = codes.currency_code
+                                    AND r.rate IS NOT NULL)
+"""
+
+BIKE_VALUE_BY_DAY_SQL = f"""
+WITH b AS ({INGEST_BIKE_PRICES_SQL}), r AS (SELECT date, rate FROM {_RATES} x WHERE currency_code = 'EUR')
+SELECT b.bike_id, r.date, b.price_eur, r.rate, {CZK_SQL} AS price_czk FROM b CROSS JOIN r
+"""
+
+BIKE_PRICE_CROSS_CURRENCY_SQL = f"""
+WITH b AS ({INGEST_BIKE_PRICES_SQL}),
+r AS (SELECT currency_code, rate FROM {_RATES} x WHERE date = DATE '2024-06-28' AND rate IS NOT NULL),
+e AS (SELECT rate AS eur FROM r WHERE currency_code = 'EUR')
+SELECT b.bike_id, r.currency_code,
+       CAST(round(CAST(b.price_eur AS DOUBLE) * CAST(e.eur AS DOUBLE) / CAST(r.rate AS DOUBLE), 2)
+            AS DECIMAL(38,2)) AS price
+FROM b CROSS JOIN r CROSS JOIN e
+"""
+
+CALENDAR_DAYS_SQL = """
+SELECT CAST(d AS DATE) AS date, CAST(row_number() OVER (ORDER BY d) - 1 AS INTEGER) AS day_index
+FROM (SELECT unnest(generate_series(CAST(min(request_date) AS TIMESTAMP), CAST(max(request_date) AS TIMESTAMP),
+                                    INTERVAL 1 DAY)) AS d FROM rate_sheets)
+"""
+
+SHEET_REQUEST_URLS_SQL = f"""
+SELECT date, strftime(date, '%d.%m.%Y') AS date_text,
+       'https://rates.example.test/daily.txt?date=' || strftime(date, '%d.%m.%Y') AS url
+FROM ({CALENDAR_DAYS_SQL}) c
+"""

@@ -20,11 +20,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from spokewise.functions.dates import as_utc_datetime
-from spokewise.operators.upsert import upsert
-from spokewise.plans.enrich import enrich_usage
-from spokewise.plans.ingest import ingest_bike_prices, ingest_rate_sheets, ingest_weather
+from spokewise.operators.upsert import upsert, upsert_reference_sql
+from spokewise.plans.enrich import CZK_SQL, enrich_usage
+from spokewise.plans.ingest import (
+    INGEST_BIKE_PRICES_SQL, INGEST_RATE_SHEETS_SQL, INGEST_WEATHER_SQL, ingest_bike_prices, ingest_rate_sheets,
+    ingest_weather,
+)
 from spokewise.plans.params import CITY, CURRENCY
-from spokewise.plans.usage import daily_round_trip_usage
+from spokewise.plans.usage import DAILY_ROUND_TRIP_USAGE_SQL, daily_round_trip_usage
 from spokewise.schemas import BIKES, ENRICHED, RATES, USAGE, WEATHER, TableSpec
 from spokewise.session import new_run_dir
 from spokewise.sinks import StepJournal, write_table, write_table_counted
@@ -157,3 +160,20 @@ def refresh_warehouse(spark: SparkSession, tables_dir: str, now=REFRESH_NOW, roo
 def refresh_warehouse_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run one full refresh into a fresh run folder; return the enriched target."""
     return refresh_warehouse(spark, tables_dir).target("enriched")
+
+
+# Reference SQL (DuckDB, feed tables as views): the enriched target after one refresh
+# at the default time; every row is inserted, so both audit columns equal ``now``.
+_NOW_SQL = "TIMESTAMPTZ '2025-03-01 00:00:00+00'"
+REFRESH_WAREHOUSE_SQL = f"""
+WITH b AS ({upsert_reference_sql("SELECT * FROM bike_registry", INGEST_BIKE_PRICES_SQL, BIKES.keys, BIKES.values,
+                                 BIKES.schema.fieldNames(), _NOW_SQL)}),
+uu AS ({upsert_reference_sql("SELECT * FROM usage_history", DAILY_ROUND_TRIP_USAGE_SQL, USAGE.keys, USAGE.values,
+                             USAGE.schema.fieldNames(), _NOW_SQL)}),
+r AS ({INGEST_RATE_SHEETS_SQL}), w AS ({INGEST_WEATHER_SQL})
+SELECT uu.date, uu.station_id, uu.station_name, uu.bike_id, uu.minutes_in_use, w.temperature, b.manufacturer,
+       {CZK_SQL} AS bike_price_czk, {_NOW_SQL} AS created_at, {_NOW_SQL} AS updated_at
+FROM uu JOIN b ON uu.bike_id = b.bike_id
+        JOIN r ON uu.date = r.date AND r.currency_code = 'EUR'
+        JOIN w ON uu.date = w.date AND w.city = 'Lakemont, TX, United States'
+"""

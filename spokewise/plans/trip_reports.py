@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spokewise.functions.dates import MICROS_PER_DAY, MICROS_PER_HOUR, iso_weekday, utc_date, utc_hour
 from spokewise.functions.text import integer_text_value, is_integer_text
-from spokewise.plans.ingest import ingest_bike_prices
+from spokewise.plans.ingest import INGEST_BIKE_PRICES_SQL, ingest_bike_prices
 from spokewise.plans.params import BIKE_TYPE
 from spokewise.plans.usage import keep_last_trip_version, malformed_end_station
 from spokewise.sources.tables import read_table
@@ -170,3 +170,87 @@ def trip_duration_quantiles_from_tables(spark: SparkSession, tables_dir: str) ->
 
 def heavy_start_stations_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return heavy_start_stations(_trips(spark, tables_dir))
+
+
+# Reference SQL (DuckDB, feed tables as views) stating what the trip reports return.
+_LATEST_TRIPS = """(SELECT * FROM trips
+  QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY loaded_at DESC) = 1)"""
+
+DUPLICATE_TRIP_DELIVERIES_SQL = """
+SELECT trip_id, count(*) AS deliveries, count(DISTINCT loaded_at) AS versions,
+       min(loaded_at) AS first_loaded, max(loaded_at) AS last_loaded,
+       coalesce(min(duration_minutes) <> max(duration_minutes), false) AS duration_changed
+FROM trips GROUP BY trip_id HAVING count(*) >= 2
+"""
+
+LATE_TRIP_ARRIVALS_SQL = """
+WITH d AS (
+  SELECT CAST(start_time AT TIME ZONE 'UTC' AS DATE) AS date, loaded_at,
+         CAST(epoch_us(loaded_at) AS HUGEINT) - (CAST(epoch_us(start_time) AS HUGEINT)
+           + CAST(greatest(coalesce(duration_minutes, 0), 0) AS HUGEINT) * 60000000) AS delay
+  FROM trips)
+SELECT date, count(*) AS late_rows, CAST(max(delay) // 3600000000 AS BIGINT) AS max_delay_hours,
+       max(loaded_at) AS last_loaded
+FROM d WHERE delay >= 86400000000 GROUP BY date
+"""
+
+MALFORMED_END_STATION_TRIPS_SQL = """
+SELECT trip_id, bike_id, start_time, start_station_id, end_station_id, loaded_at FROM trips
+WHERE end_station_id IS NOT NULL AND NOT regexp_full_match(end_station_id, '[+-]?[0-9]+')
+"""
+
+STATION_RENAME_HISTORY_SQL = f"""
+WITH g AS (
+  SELECT start_station_id, start_station_name, min(start_time) AS first_start, max(start_time) AS last_start,
+         count(*) AS trips
+  FROM {_LATEST_TRIPS} k WHERE start_station_name IS NOT NULL GROUP BY 1, 2)
+SELECT *, count(*) OVER (PARTITION BY start_station_id) AS names_for_station FROM g
+"""
+
+HOURLY_START_PROFILE_SQL = f"""
+SELECT CAST(isodow(start_time AT TIME ZONE 'UTC') AS INTEGER) AS weekday,
+       CAST(hour(start_time AT TIME ZONE 'UTC') AS INTEGER) AS hour,
+       count(*) AS trips, count(*) FILTER (WHERE bike_type = 'electric') AS electric_trips,
+       CAST(sum(duration_minutes) AS BIGINT) AS total_minutes
+FROM {_LATEST_TRIPS} k GROUP BY 1, 2
+"""
+
+ROUND_TRIP_SHARE_BY_STATION_SQL = f"""
+WITH g AS (
+  SELECT start_station_id, count(*) AS trips,
+         count(*) FILTER (WHERE regexp_full_match(end_station_id, '[+-]?[0-9]+')
+                          AND TRY_CAST(end_station_id AS BIGINT) = start_station_id) AS round_trips,
+         count(*) FILTER (WHERE end_station_id IS NULL
+                          OR NOT regexp_full_match(end_station_id, '[+-]?[0-9]+')) AS unknown_end
+  FROM {_LATEST_TRIPS} k GROUP BY 1)
+SELECT *, CAST(round_trips AS DOUBLE) / trips AS round_trip_share FROM g
+"""
+
+BIKE_LIFETIME_SUMMARY_SQL = f"""
+WITH g AS (
+  SELECT bike_id, count(*) AS trips, CAST(sum(duration_minutes) AS BIGINT) AS total_minutes,
+         min(start_time) AS first_start, max(start_time) AS last_start,
+         count(DISTINCT start_station_id) AS stations
+  FROM {_LATEST_TRIPS} k GROUP BY 1),
+b AS ({INGEST_BIKE_PRICES_SQL})
+SELECT g.*, b.manufacturer, b.price_eur FROM g LEFT JOIN b ON g.bike_id = b.bike_id
+"""
+
+HEAVY_START_STATIONS_SQL = """
+WITH c AS (SELECT start_station_id, count(*) AS n FROM trips GROUP BY 1),
+     t AS (SELECT count(*) AS total FROM trips)
+SELECT start_station_id, n AS approx_trips, CAST(n AS DOUBLE) / total AS share
+FROM c, t WHERE n >= 0.01 * total
+"""
+
+# Exact counterparts of the approximate reports, for measuring their error.
+EXACT_DISTINCT_BIKES_PER_STATION_DAY_SQL = """
+SELECT CAST(start_time AT TIME ZONE 'UTC' AS DATE) AS date, start_station_id, count(*) AS trips,
+       count(DISTINCT bike_id) AS bikes
+FROM trips GROUP BY 1, 2
+"""
+
+EXACT_DURATIONS_BY_BIKE_TYPE_SQL = f"""
+SELECT bike_type, list_sort(list(duration_minutes)) AS durations
+FROM {_LATEST_TRIPS} k WHERE duration_minutes IS NOT NULL GROUP BY bike_type
+"""

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokewise.operators.upsert import upsert
-from spokewise.plans.ingest import ingest_bike_prices
+from spokewise.operators.upsert import upsert, upsert_reference_sql
+from spokewise.plans.ingest import INGEST_BIKE_PRICES_SQL, ingest_bike_prices
 from spokewise.plans.refresh import REFRESH_NOW
-from spokewise.plans.usage import daily_round_trip_usage
+from spokewise.plans.usage import DAILY_ROUND_TRIP_USAGE_SQL, daily_round_trip_usage
 from spokewise.schemas import BIKES, USAGE, TableSpec
 from spokewise.session import new_run_dir
 from spokewise.sinks import write_table
@@ -43,3 +43,14 @@ def upsert_usage_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
                                    read_table(spark, tables_dir, "stations"))
     return upsert_table(spark, USAGE, read_table(spark, tables_dir, "usage_history"), usage,
                         new_run_dir(spark, "upsert_usage"))
+
+
+# Reference SQL (DuckDB, feed tables as views) stating what the upsert jobs return,
+# with ``now`` at the default refresh time.
+NOW_SQL = "TIMESTAMPTZ '2025-03-01 00:00:00+00'"
+
+UPSERT_BIKES_SQL = upsert_reference_sql("SELECT * FROM bike_registry", INGEST_BIKE_PRICES_SQL, BIKES.keys,
+                                        BIKES.values, BIKES.schema.fieldNames(), NOW_SQL)
+
+UPSERT_USAGE_SQL = upsert_reference_sql("SELECT * FROM usage_history", DAILY_ROUND_TRIP_USAGE_SQL, USAGE.keys,
+                                        USAGE.values, USAGE.schema.fieldNames(), NOW_SQL)

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spokewise.plans.enrich import enriched_from_tables
-from spokewise.plans.usage import daily_round_trip_usage_from_tables
+from spokewise.plans.enrich import ENRICH_USAGE_SQL, enriched_from_tables
+from spokewise.plans.usage import DAILY_ROUND_TRIP_USAGE_SQL, daily_round_trip_usage_from_tables
 
 TOP_BIKES = 3
 BUSIEST_DAYS = 20
@@ -127,3 +127,67 @@ def usage_by_temperature_band_from_tables(spark: SparkSession, tables_dir: str)
 
 def temperature_usage_regression_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return temperature_usage_regression(enriched_from_tables(spark, tables_dir))
+
+
+# Reference SQL (DuckDB, feed tables as views) stating what the usage reports return.
+_USAGE = f"({DAILY_ROUND_TRIP_USAGE_SQL})"
+_ENRICHED = f"({ENRICH_USAGE_SQL})"
+
+STATION_DAILY_MINUTES_SQL = f"""
+SELECT date, station_id, CAST(sum(minutes_in_use) AS BIGINT) AS total_minutes,
+       count(DISTINCT bike_id) AS bikes, count(*) AS usage_rows
+FROM {_USAGE} u GROUP BY 1, 2
+"""
+
+TOP_BIKES_PER_STATION_SQL = f"""
+WITH t AS (SELECT station_id, bike_id, CAST(sum(minutes_in_use) AS BIGINT) AS total_minutes
+           FROM {_USAGE} u GROUP BY 1, 2 HAVING sum(minutes_in_use) IS NOT NULL)
+SELECT station_id, CAST(rank AS INTEGER) AS rank, bike_id, total_minutes
+FROM (SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY total_minutes DESC, bike_id) AS rank FROM t)
+WHERE rank <= 3
+"""
+
+BUSIEST_STATION_DAYS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY total_minutes DESC, date, station_id) AS INTEGER) AS rank,
+       date, station_id, total_minutes
+FROM ({STATION_DAILY_MINUTES_SQL}) s WHERE total_minutes IS NOT NULL
+QUALIFY rank <= 20
+"""
+
+PREVIEW_USAGE_SQL = f"""
+SELECT * FROM {_USAGE} u
+ORDER BY date NULLS FIRST, station_name NULLS FIRST, bike_id NULLS FIRST LIMIT 10
+"""
+
+MANUFACTURER_DAILY_MINUTES_SQL = f"""
+WITH e AS {_ENRICHED},
+m AS (SELECT date, manufacturer, CAST(sum(minutes_in_use) AS BIGINT) AS total_minutes,
+             count(DISTINCT bike_id) AS bikes FROM e GROUP BY 1, 2),
+p AS (SELECT date, manufacturer, sum(bike_price_czk) AS total_price_czk
+      FROM (SELECT DISTINCT date, manufacturer, bike_id, bike_price_czk FROM e) GROUP BY 1, 2)
+SELECT m.date, m.manufacturer, m.total_minutes, m.bikes, CAST(p.total_price_czk AS DECIMAL(38,9)) AS total_price_czk
+FROM m JOIN p ON m.date = p.date AND m.manufacturer IS NOT DISTINCT FROM p.manufacturer
+"""
+
+DAILY_FLEET_VALUE_SQL = f"""
+WITH e AS {_ENRICHED},
+m AS (SELECT date, count(DISTINCT bike_id) AS bikes, CAST(sum(minutes_in_use) AS BIGINT) AS total_minutes
+      FROM e GROUP BY 1),
+p AS (SELECT date, sum(bike_price_czk) AS v FROM (SELECT DISTINCT date, bike_id, bike_price_czk FROM e) GROUP BY 1)
+SELECT m.date, m.bikes, CAST(p.v AS DECIMAL(38,9)) AS fleet_value_czk, m.total_minutes
+FROM m JOIN p ON m.date = p.date
+"""
+
+USAGE_BY_TEMPERATURE_BAND_SQL = f"""
+SELECT CAST(floor(temperature) AS INTEGER) AS band, count(DISTINCT date) AS days,
+       CAST(sum(minutes_in_use) AS BIGINT) AS total_minutes,
+       CAST(sum(minutes_in_use) AS DOUBLE) / count(DISTINCT date) AS minutes_per_day
+FROM {_ENRICHED} e GROUP BY 1
+"""
+
+TEMPERATURE_USAGE_REGRESSION_SQL = f"""
+WITH d AS (SELECT date, CAST(sum(minutes_in_use) AS DOUBLE) AS y, CAST(max(temperature) AS DOUBLE) AS x
+           FROM {_ENRICHED} e GROUP BY date)
+SELECT count(*) AS days, regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept, regr_r2(y, x) AS r2
+FROM d WHERE x IS NOT NULL AND y IS NOT NULL
+"""

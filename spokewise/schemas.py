@@ -9,45 +9,47 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    DataType, DateType, DecimalType, LongType, StringType, StructField, StructType, TimestampType,
+)
 
-AUDIT_DDL = "created_at timestamp, updated_at timestamp"
+AUDIT = (("created_at", TimestampType()), ("updated_at", TimestampType()))
 
 
 @dataclass(frozen=True)
 class TableSpec:
     name: str
-    ddl: str                      # data columns, without the audit columns
+    columns: tuple[tuple[str, DataType], ...]   # data columns, without the audit columns
     keys: tuple[str, ...]
     values: tuple[str, ...]
 
     @property
     def schema(self) -> StructType:
-        return StructType.fromDDL(f"{self.ddl}, {AUDIT_DDL}")
+        return StructType([StructField(n, t, True) for n, t in (*self.columns, *AUDIT)])
 
     @property
     def data_columns(self) -> list[str]:
-        return [f.name for f in StructType.fromDDL(self.ddl).fields]
+        return [n for n, _ in self.columns]
 
     def empty(self, spark: SparkSession) -> DataFrame:
         return spark.createDataFrame([], self.schema)
 
 
-BIKES = TableSpec("bikes", "bike_id string, manufacturer string, price_eur decimal(31,14)",
+_S, _L, _D = StringType(), LongType(), DateType()
+
+BIKES = TableSpec("bikes", (("bike_id", _S), ("manufacturer", _S), ("price_eur", DecimalType(31, 14))),
                   ("bike_id",), ("manufacturer", "price_eur"))
-RATES = TableSpec("rates", "date date, currency_code string, rate decimal(18,12)",
+RATES = TableSpec("rates", (("date", _D), ("currency_code", _S), ("rate", DecimalType(18, 12))),
                   ("date", "currency_code"), ("rate",))
-CURRENCIES = TableSpec("currencies", "currency_code string, currency string, country string",
+CURRENCIES = TableSpec("currencies", (("currency_code", _S), ("currency", _S), ("country", _S)),
                        ("currency_code",), ("currency", "country"))
-WEATHER = TableSpec("weather", "city string, date date, temperature decimal(38,9)",
+WEATHER = TableSpec("weather", (("city", _S), ("date", _D), ("temperature", DecimalType(38, 9))),
                     ("city", "date"), ("temperature",))
-USAGE = TableSpec("usage",
-                  "date date, station_id bigint, station_name string, bike_id string, minutes_in_use bigint",
+USAGE = TableSpec("usage", (("date", _D), ("station_id", _L), ("station_name", _S), ("bike_id", _S),
+                            ("minutes_in_use", _L)),
                   ("date", "station_id", "bike_id"), ("station_name", "minutes_in_use"))
-ENRICHED = TableSpec("enriched",
-                     "date date, station_id bigint, station_name string, bike_id string, "
-                     "minutes_in_use bigint, temperature decimal(38,9), manufacturer string, "
-                     "bike_price_czk decimal(38,9)",
+ENRICHED = TableSpec("enriched", (*USAGE.columns, ("temperature", DecimalType(38, 9)), ("manufacturer", _S),
+                                  ("bike_price_czk", DecimalType(38, 9))),
                      ("date", "station_id", "bike_id"),
                      ("station_name", "minutes_in_use", "temperature", "manufacturer", "bike_price_czk"))
 
