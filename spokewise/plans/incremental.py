@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 
 from spokewise.functions.dates import as_utc_datetime, utc_date, utc_midnight_after, utc_timestamp_lit
 from spokewise.operators.joins import broadcast_if_bounded
-from spokewise.operators.upsert import upsert
+from spokewise.operators.upsert import upsert, upsert_reference_sql
 from spokewise.plans.enrich import MAX_BROADCAST_DAYS
 from spokewise.plans.params import BIKE_TYPE, SINCE, STATION_STATUS
 from spokewise.plans.refresh import REFRESH_NOW
 from spokewise.plans.usage import (
-    MAX_BROADCAST_STATIONS, active_station_ids, counting_trips, daily_round_trip_usage,
+    DAILY_ROUND_TRIP_USAGE_SQL, MAX_BROADCAST_STATIONS, active_station_ids, counting_trips, daily_round_trip_usage,
 )
 from spokewise.schemas import USAGE
 from spokewise.session import new_run_dir
@@ -185,3 +185,13 @@ def replay_daily_refreshes_stepwise(spark: SparkSession, trips: DataFrame, stati
             journal.mark(step)
         current = spark.read.parquet(out)
     return current
+
+
+# Reference SQL (DuckDB, feed tables as views): the usage target after the
+# incremental refresh with the default mark and refresh time.
+INCREMENTAL_USAGE_REFRESH_SQL = upsert_reference_sql(
+    "SELECT * FROM usage_history",
+    f"""SELECT * FROM ({DAILY_ROUND_TRIP_USAGE_SQL}) u WHERE u.date IN (
+          SELECT CAST(start_time AT TIME ZONE 'UTC' AS DATE) FROM trips
+          WHERE loaded_at > TIMESTAMPTZ '2024-10-01 00:00:00+00')""",
+    USAGE.keys, USAGE.values, USAGE.schema.fieldNames(), "TIMESTAMPTZ '2025-03-01 00:00:00+00'")

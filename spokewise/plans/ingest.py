@@ -98,10 +98,12 @@ SELECT request_date, fetched_at,
 FROM rate_sheets
 """
 
-INGEST_RATE_SHEETS_SQL = f"""
+def ingest_rate_sheets_sql(start: str = "2023-01-01", end: str = "2024-12-31") -> str:
+    """Reference SQL of ``ingest_rate_sheets`` for request days in [start, end] (ISO dates)."""
+    return f"""
 WITH latest AS (
   SELECT * FROM ({SHEET_LINES_SQL}) x
-  WHERE request_date BETWEEN DATE '2023-01-01' AND DATE '2024-12-31'
+  WHERE request_date BETWEEN DATE '{start}' AND DATE '{end}'
   QUALIFY row_number() OVER (PARTITION BY request_date ORDER BY fetched_at DESC) = 1),
 rows AS (SELECT request_date, string_split(l, '|') AS f
          FROM (SELECT request_date, unnest(ls[3:]) AS l FROM latest)),
@@ -114,6 +116,9 @@ SELECT request_date AS date, code AS currency_code,
 FROM q
 """
 
+
+INGEST_RATE_SHEETS_SQL = ingest_rate_sheets_sql()
+
 PARSE_RATE_SHEET_ROWS_SQL = f"""
 WITH lines AS ({SHEET_LINES_SQL}),
 rows AS (SELECT request_date, fetched_at, ls[1] AS banner, string_split(l, '|') AS f
