@@ -13,7 +13,9 @@ from spokewise.plans.usage import keep_last_trip_version, malformed_end_station
 from spokewise.sources.tables import read_table
 
 # Accuracy settings of the approximate reports.
-DISTINCT_RELATIVE_ERROR = 0.01      # HyperLogLog++ relative standard deviation
+# HLL sketch size (log2 of buckets): exact while a group is small (the sketch keeps
+# its coupons), about 0.4% relative standard error once it turns into a dense sketch.
+DISTINCT_SKETCH_LG_K = 16
 QUANTILE_ACCURACY = 10_000          # percentile_approx: rank error <= 1 / accuracy of the group
 HEAVY_STATION_SHARE = 0.01          # a heavy station starts at least this share of all trips
 MAX_PLAUSIBLE_MINUTES = 1_000_000_000  # longer durations cannot change a delay's sign
@@ -97,10 +99,15 @@ def bike_lifetime_summary(latest_trips: DataFrame, bikes: DataFrame) -> DataFram
 
 
 def approx_distinct_bikes_per_station_day(trips: DataFrame) -> DataFrame:
-    """Exact trips and approximate distinct bikes per UTC start day and station."""
+    """Exact trips and approximate distinct bikes per UTC start day and station.
+
+    Distinct bikes come from mergeable HLL sketches, combined on every mapper
+    before the shuffle, so memory per group stays bounded however hot a station is.
+    """
+    sketch = F.hll_sketch_agg("bike_id", DISTINCT_SKETCH_LG_K)
     return (trips.groupBy(utc_date(F.col("start_time")).alias("date"), "start_station_id")
             .agg(F.count(F.lit(1)).alias("trips"),
-                 F.approx_count_distinct("bike_id", DISTINCT_RELATIVE_ERROR).alias("approx_bikes")))
+                 F.hll_sketch_estimate(sketch).alias("approx_bikes")))
 
 
 def trip_duration_quantiles(latest_trips: DataFrame) -> DataFrame:
