@@ -12,9 +12,12 @@ DEFAULT_BROADCAST_ROWS = 1_000_000
 def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
 
-    The check runs a bounded job (it stops counting past ``max_rows``). Larger
-    sides are returned unmarked and joined by a shuffle, where adaptive execution
-    can still split skewed partitions.
+    The side is computed once and stored with ``checkpoint()`` in the shared
+    checkpoint folder, which also cuts its lineage; its stored rows are counted
+    and the stored copy is what gets broadcast, so the check costs no second
+    computation. Larger sides are returned unmarked and joined by a shuffle,
+    where adaptive execution can still split skewed partitions.
     """
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
+    stored = df.checkpoint(eager=True)
+    rows = stored.limit(max_rows + 1).count()
+    return F.broadcast(stored) if rows <= max_rows else stored
