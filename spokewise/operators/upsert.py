@@ -53,18 +53,23 @@ def _is_small(df: DataFrame, max_rows: int) -> bool:
 
 
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], value_cols: Sequence[str],
-           now, max_broadcast_keys: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+           now, max_broadcast_keys: int = DEFAULT_BROADCAST_ROWS, source_rows: int | None = None) -> DataFrame:
     """The whole new target after merging ``source`` into ``target`` at time ``now``.
 
     ``target`` has the key, value and audit columns; ``source`` needs the key and
     value columns. The result has the target's columns, in its order and types.
-    Read ``source`` from a stored (staged) table: its size is checked first.
+    Read ``source`` from a stored (staged) table. ``source_rows``, when known
+    (say, counted while staging), bounds the number of source keys; otherwise
+    the keys are counted first.
     """
     keys, value_cols = list(keys), list(value_cols)
     now_col = _now(now)
     types = {f.name: f.dataType for f in target.schema.fields}
     stats = _source_key_stats(source, keys, value_cols)
-    small = _is_small(stats, max_broadcast_keys)
+    if source_rows is not None and source_rows <= max_broadcast_keys:
+        small = True
+    else:
+        small = _is_small(stats, max_broadcast_keys)
     side = F.broadcast(stats) if small else stats
 
     merged = target.join(side, keys, "left")

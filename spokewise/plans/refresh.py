@@ -15,6 +15,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,9 +38,12 @@ log = logging.getLogger("spokewise")
 
 REFRESH_NOW = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)  # default refresh time
 
-STEPS = ("stage_bikes", "stage_rates", "stage_weather", "stage_usage",
-         "upsert_bikes", "upsert_rates", "upsert_weather", "upsert_usage",
-         "stage_enriched", "upsert_enriched")
+# Steps in order, in groups whose steps do not read each other's output.
+STEP_GROUPS = (("stage_bikes", "stage_rates", "stage_weather", "stage_usage"),
+               ("upsert_bikes", "upsert_rates", "upsert_weather", "upsert_usage"),
+               ("stage_enriched",),
+               ("upsert_enriched",))
+STEPS = tuple(step for group in STEP_GROUPS for step in group)
 
 
 @dataclass
@@ -97,8 +101,9 @@ class Refresh:
         log.info("staged %s: %d rows", name, rows)
         return {"rows": rows}
 
-    def _upsert(self, spec: TableSpec, source: DataFrame) -> dict:
-        merged = upsert(self._prior(spec), source, spec.keys, spec.values, self.now)
+    def _upsert(self, spec: TableSpec, source: DataFrame, staged_step: str) -> dict:
+        staged_rows = self.journal.finished().get(staged_step, {}).get("rows")
+        merged = upsert(self._prior(spec), source, spec.keys, spec.values, self.now, source_rows=staged_rows)
         rows = write_table_counted(merged, self.target_path(spec.name))
         log.info("upserted %s: %d rows", spec.name, rows)
         return {"rows": rows}
@@ -110,27 +115,41 @@ class Refresh:
             "stage_rates": lambda: self._stage("rates", ingest_rate_sheets(f.rate_sheets)),
             "stage_weather": lambda: self._stage("weather", ingest_weather(f.weather_lines)),
             "stage_usage": lambda: self._stage("usage", daily_round_trip_usage(f.trips, f.stations)),
-            "upsert_bikes": lambda: self._upsert(BIKES, self.staged("bikes")),
-            "upsert_rates": lambda: self._upsert(RATES, self.staged("rates")),
-            "upsert_weather": lambda: self._upsert(WEATHER, self.staged("weather")),
-            "upsert_usage": lambda: self._upsert(USAGE, self.staged("usage")),
+            "upsert_bikes": lambda: self._upsert(BIKES, self.staged("bikes"), "stage_bikes"),
+            "upsert_rates": lambda: self._upsert(RATES, self.staged("rates"), "stage_rates"),
+            "upsert_weather": lambda: self._upsert(WEATHER, self.staged("weather"), "stage_weather"),
+            "upsert_usage": lambda: self._upsert(USAGE, self.staged("usage"), "stage_usage"),
             "stage_enriched": lambda: self._stage("enriched", enrich_usage(
                 self.target("usage"), self.target("bikes"), self.target("rates"), self.target("weather"),
                 self.currency, self.city)),
-            "upsert_enriched": lambda: self._upsert(ENRICHED, self.staged("enriched")),
+            "upsert_enriched": lambda: self._upsert(ENRICHED, self.staged("enriched"), "stage_enriched"),
         }
 
-    def run(self, until: str | None = None) -> dict[str, str]:
-        """Run every unfinished step in order; return the target folders."""
+    def _run_step(self, steps: dict, step: str) -> None:
+        if not self.journal.is_done(step):
+            info = steps[step]()
+            self.journal.mark(step, now=self.now.isoformat(), **info)
+
+    def run(self, until: str | None = None, parallel: bool = True) -> dict[str, str]:
+        """Run every unfinished step; return the target folders.
+
+        Steps of one group run concurrently (one Spark job per thread) unless
+        ``parallel`` is off or ``until`` asks to stop after a given step, in
+        which case they run one by one in ``STEPS`` order.
+        """
         if until is not None and until not in STEPS:
             raise ValueError(f"unknown step {until!r}")
         steps = self._steps()
-        for step in STEPS:
-            if not self.journal.is_done(step):
-                info = steps[step]()
-                self.journal.mark(step, now=self.now.isoformat(), **info)
-            if step == until:
-                break
+        if until is not None or not parallel:
+            for step in STEPS:
+                self._run_step(steps, step)
+                if step == until:
+                    break
+        else:
+            with ThreadPoolExecutor(max_workers=max(len(g) for g in STEP_GROUPS)) as pool:
+                for group in STEP_GROUPS:
+                    for future in [pool.submit(self._run_step, steps, step) for step in group]:
+                        future.result()
         return {name: self.target_path(name) for name in ("bikes", "rates", "weather", "usage", "enriched")}
 
 

@@ -10,7 +10,7 @@ from spokewise.plans.refresh import REFRESH_NOW
 from spokewise.plans.usage import DAILY_ROUND_TRIP_USAGE_SQL, daily_round_trip_usage
 from spokewise.schemas import BIKES, USAGE, TableSpec
 from spokewise.session import new_run_dir
-from spokewise.sinks import write_table
+from spokewise.sinks import write_table, write_table_counted
 from spokewise.sources.tables import read_table
 
 
@@ -23,9 +23,10 @@ def upsert_table(spark: SparkSession, spec: TableSpec, target: DataFrame, source
     before anything is committed. Returns the written target.
     """
     root = root.rstrip("/")
-    staged = write_table(source.select(*spec.data_columns), f"{root}/staging/{spec.name}")
+    staged = f"{root}/staging/{spec.name}"
+    rows = write_table_counted(source.select(*spec.data_columns), staged)
     merged = upsert(target.select(*spec.schema.fieldNames()), spark.read.parquet(staged),
-                    spec.keys, spec.values, now)
+                    spec.keys, spec.values, now, source_rows=rows)
     path = write_table(merged, f"{root}/targets/{spec.name}")
     return spark.read.parquet(path)
 

@@ -12,6 +12,7 @@ import json
 import logging
 
 import os
+import threading
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -37,29 +38,59 @@ def write_table_counted(df: DataFrame, path: str) -> int:
 
 
 class StepJournal:
-    """Finished steps of one job run, kept as small JSON records below ``root``."""
+    """Finished steps of one job run, kept as small JSON records below ``root``.
+
+    On a local folder the records are plain files, written to a temporary name
+    and renamed into place; on cluster storage each record is a one-row JSON
+    dataset written by Spark.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = f"{root.rstrip('/')}/_journal"
+        self.local = is_local_path(self.root)
         self._done: dict[str, dict] | None = None
+        self._lock = threading.Lock()
+
+    def _read_local(self) -> dict[str, dict]:
+        folder = local_path(self.root)
+        if not os.path.isdir(folder):
+            return {}
+        done = {}
+        for name in os.listdir(folder):
+            if name.endswith(".json"):
+                with open(os.path.join(folder, name)) as fh:
+                    record = json.load(fh)
+                done[record["step"]] = record["info"]
+        return done
+
+    def _read_remote(self) -> dict[str, dict]:
+        try:
+            rows = self.spark.read.schema("step string, info string").json(f"{self.root}/*").collect()
+        except AnalysisException:
+            return {}
+        return {r["step"]: json.loads(r["info"]) for r in rows}
 
     def finished(self) -> dict[str, dict]:
-        if self._done is None and is_local_path(self.root) and not os.path.isdir(local_path(self.root)):
-            self._done = {}
-        if self._done is None:
-            try:
-                rows = self.spark.read.schema("step string, info string").json(f"{self.root}/*").collect()
-                self._done = {r["step"]: json.loads(r["info"]) for r in rows}
-            except AnalysisException:
-                self._done = {}
-        return self._done
+        with self._lock:
+            if self._done is None:
+                self._done = self._read_local() if self.local else self._read_remote()
+            return self._done
 
     def is_done(self, step: str) -> bool:
         return step in self.finished()
 
     def mark(self, step: str, **info) -> None:
-        record = self.spark.createDataFrame([(step, json.dumps(info, default=str))], "step string, info string")
-        record.coalesce(1).write.mode("overwrite").json(f"{self.root}/{step}")
+        record = {"step": step, "info": info}
+        if self.local:
+            folder = local_path(self.root)
+            os.makedirs(folder, exist_ok=True)
+            tmp = os.path.join(folder, f".{step}.json.tmp")
+            with open(tmp, "w") as fh:
+                json.dump(record, fh, default=str)
+            os.replace(tmp, os.path.join(folder, f"{step}.json"))
+        else:
+            row = self.spark.createDataFrame([(step, json.dumps(info, default=str))], "step string, info string")
+            row.coalesce(1).write.mode("overwrite").json(f"{self.root}/{step}")
         self.finished()[step] = info
         log.info("step %s done %s", step, info)
