@@ -19,6 +19,8 @@ from spokewise.plans.usage import (
     DAILY_ROUND_TRIP_USAGE_SQL, MAX_BROADCAST_STATIONS, active_station_ids, daily_round_trip_usage,
 )
 from spokewise.sources.price_files import split_price_lines
+from spokewise.session import new_run_dir
+from spokewise.sinks import write_table
 from spokewise.sources.tables import read_table
 
 PRICE_LOW, PRICE_HIGH = 100, 1000   # the normal EUR price range of a bike
@@ -178,8 +180,16 @@ def _bikes(spark, d):
     return ingest_bike_prices(read_table(spark, d, "bike_price_lines"))
 
 
+def write_quarantine(spark: SparkSession, rows: DataFrame, name: str, root: str | None = None) -> DataFrame:
+    """Write rejected rows to the quarantine table ``name`` and return the stored rows."""
+    root = root or new_run_dir(spark, "quarantine")
+    return spark.read.parquet(write_table(rows, f"{root.rstrip('/')}/{name}"))
+
+
 def price_line_quarantine_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return price_line_quarantine(read_table(spark, tables_dir, "bike_price_lines"))
+    """Bad price lines, written to the price-line quarantine table."""
+    return write_quarantine(spark, price_line_quarantine(read_table(spark, tables_dir, "bike_price_lines")),
+                            "price_lines")
 
 
 def conflicting_bike_prices_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

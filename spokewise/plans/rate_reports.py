@@ -19,6 +19,9 @@ from spokewise.plans.ingest import (
 from spokewise.plans.params import CURRENCY, RATES_END, RATES_START
 from spokewise.sources.feeds import RATE_FEED_TEMPLATE, calendar_days_between, request_urls
 from spokewise.sources.rate_sheets import latest_fetches, parse_rate_sheet_rows, sheet_lines
+from spokewise.schemas import CURRENCIES
+from spokewise.session import new_run_dir
+from spokewise.sinks import write_table
 from spokewise.sources.tables import read_table
 
 VALUATION_DAY = dt.date(2024, 6, 28)   # day on which bikes are priced in every currency
@@ -147,8 +150,26 @@ def rate_day_over_day_change_from_tables(spark: SparkSession, tables_dir: str) -
     return rate_day_over_day_change(ingest_rate_sheets(_sheets(spark, tables_dir)))
 
 
+def refresh_currencies(spark: SparkSession, sheets: DataFrame, target: DataFrame | None, root: str,
+                       now=None) -> DataFrame:
+    """Upsert the currency mapping into the currencies target on currency_code.
+
+    ``target`` None means the currencies table is still empty. Returns the
+    mapping; the new target is written below ``root``.
+    """
+    from spokewise.plans.refresh import REFRESH_NOW
+    from spokewise.plans.upserts import upsert_table
+    mapping = currency_mapping(parse_rate_sheet_rows(sheets))
+    stored = write_table(mapping, f"{root.rstrip('/')}/currency_mapping")
+    mapping = spark.read.parquet(stored)
+    upsert_table(spark, CURRENCIES, CURRENCIES.empty(spark) if target is None else target,
+                 mapping.select(*CURRENCIES.data_columns), root, now or REFRESH_NOW)
+    return mapping
+
+
 def currency_mapping_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return currency_mapping(parse_rate_sheet_rows(_sheets(spark, tables_dir)))
+    """The currency mapping, also upserted into a fresh currencies target."""
+    return refresh_currencies(spark, _sheets(spark, tables_dir), None, new_run_dir(spark, "currencies"))
 
 
 def sheet_banner_mismatch_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -147,7 +147,9 @@ def late_trip_arrivals_from_tables(spark: SparkSession, tables_dir: str) -> Data
 
 
 def malformed_end_station_trips_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return malformed_end_station_trips(_trips(spark, tables_dir))
+    """Trips with a malformed end station id, written to the trip quarantine table."""
+    from spokewise.plans.quality import write_quarantine
+    return write_quarantine(spark, malformed_end_station_trips(_trips(spark, tables_dir)), "trips")
 
 
 def station_rename_history_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from spokewise.plans.enrich import ENRICH_USAGE_SQL, enriched_from_tables
 from spokewise.plans.usage import DAILY_ROUND_TRIP_USAGE_SQL, daily_round_trip_usage_from_tables
 
+# Presentation orders: usage by date, station name, bike; enriched by date, station id, bike.
+USAGE_REPORT_ORDER = ("date", "station_name", "bike_id")
+ENRICHED_REPORT_ORDER = ("date", "station_id", "bike_id")
+
 TOP_BIKES = 3
 BUSIEST_DAYS = 20
 PREVIEW_ROWS = 10
@@ -44,10 +48,14 @@ def busiest_station_days(usage: DataFrame, k: int = BUSIEST_DAYS) -> DataFrame:
                       "date", "station_id", "total_minutes")
 
 
+def in_report_order(df: DataFrame, columns=USAGE_REPORT_ORDER) -> DataFrame:
+    """Sort for presentation only (ascending, nulls first); stored tables are not sorted."""
+    return df.orderBy(*[F.col(c).asc_nulls_first() for c in columns])
+
+
 def preview_usage(usage: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
-    """First ``n`` usage rows by date, station name, bike id (nulls first)."""
-    return usage.orderBy(F.col("date").asc_nulls_first(), F.col("station_name").asc_nulls_first(),
-                         F.col("bike_id").asc_nulls_first()).limit(n)
+    """First ``n`` usage rows by date, station name, bike id (nulls first), for a log preview."""
+    return in_report_order(usage, USAGE_REPORT_ORDER).limit(n)
 
 
 def _per_bike_day(enriched: DataFrame, *keys: str) -> DataFrame:

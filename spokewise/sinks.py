@@ -23,12 +23,38 @@ from spokewise.session import is_local_path, local_path
 log = logging.getLogger("spokewise")
 
 
-def write_table(df: DataFrame, path: str) -> str:
-    """Replace the table at ``path`` with ``df``."""
+def write_table(df: DataFrame, path: str, types: dict | None = None) -> str:
+    """Replace the table at ``path`` with ``df``, casting only the columns named in ``types``."""
+    if types:
+        df = df.withColumns({name: F.col(name).cast(dtype) for name, dtype in types.items()})
     df.write.mode("overwrite").parquet(path)
     return path
 
 
+def create_tables(spark: SparkSession, root: str, specs) -> dict[str, str]:
+    """Create each target of ``specs`` as an empty typed table below ``root``; return the paths.
+
+    Tables that already exist are left as they are.
+    """
+    paths = {}
+    for spec in specs:
+        path = f"{root.rstrip('/')}/{spec.name}"
+        if not table_exists(spark, path):
+            spec.empty(spark).write.mode("overwrite").parquet(path)
+        paths[spec.name] = path
+    return paths
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    if is_local_path(path):
+        return os.path.isdir(local_path(path))
+    try:
+        spark.read.parquet(path).limit(0).collect()
+        return True
+    except AnalysisException:
+        return False
+
+
 def write_table_counted(df: DataFrame, path: str) -> int:
     """Write ``df`` to ``path`` and return its row count, observed during the write."""
     from pyspark.sql import Observation

@@ -29,3 +29,15 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return read_table(self.spark, self.tables_dir, name)
+
+
+def sql_source(spark: SparkSession, text: str, tables: dict[str, DataFrame] | None = None,
+               params: dict | None = None) -> DataFrame:
+    """Run a stored SQL query over named DataFrames and use its result as a frame.
+
+    ``tables`` are registered as temporary views under their names; ``params``
+    bind named ``:markers`` in the text. The result stays distributed.
+    """
+    for name, df in (tables or {}).items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(text, args=params or {})
