@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokewise.session import shared_dir
+
 # Default row bound for broadcasting a dimension side.
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
@@ -18,6 +20,7 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS)
     computation. Larger sides are returned unmarked and joined by a shuffle,
     where adaptive execution can still split skewed partitions.
     """
+    shared_dir(df.sparkSession)
     stored = df.checkpoint(eager=True)
     rows = stored.limit(max_rows + 1).count()
     return F.broadcast(stored) if rows <= max_rows else stored
