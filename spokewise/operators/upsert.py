@@ -143,7 +143,7 @@ def upsert_changes(target: DataFrame, source: DataFrame, keys: Sequence[str],
     return existing.unionByName(inserted)
 
 
-def upsert_reference_sql(target_sql: str, source_sql: str, keys: Sequence[str], value_cols: Sequence[str],
+def upsert_result_sql(target_sql: str, source_sql: str, keys: Sequence[str], value_cols: Sequence[str],
                          columns: Sequence[str], now_sql: str) -> str:
     """Standard SQL stating the result of ``upsert`` (for checking it against another engine).
 

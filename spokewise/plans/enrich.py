@@ -104,7 +104,7 @@ def usage_with_latest_rate_from_tables(spark: SparkSession, tables_dir: str) ->
                                   ingest_weather(read_table(spark, tables_dir, "weather_lines")))
 
 
-# Reference SQL (DuckDB, feed tables as views) stating what the enrichment jobs return.
+# Expected-result SQL (DuckDB, feed tables as views) stating what the enrichment jobs return.
 
 # price x rate, rounded half away from zero; prices of 10^9 EUR and more drop
 # decimals past the sixth first, to stay inside DuckDB's 38 digits.

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from spokewise.functions.dates import as_utc_datetime, utc_date, utc_midnight_after, utc_timestamp_lit
 from spokewise.operators.joins import broadcast_if_bounded
-from spokewise.operators.upsert import upsert, upsert_reference_sql
+from spokewise.operators.upsert import upsert, upsert_result_sql
 from spokewise.plans.enrich import MAX_BROADCAST_DAYS
 from spokewise.plans.params import BIKE_TYPE, SINCE, STATION_STATUS
 from spokewise.plans.refresh import REFRESH_NOW
@@ -187,9 +187,9 @@ def replay_daily_refreshes_stepwise(spark: SparkSession, trips: DataFrame, stati
     return current
 
 
-# Reference SQL (DuckDB, feed tables as views): the usage target after the
+# Expected-result SQL (DuckDB, feed tables as views): the usage target after the
 # incremental refresh with the default mark and refresh time.
-INCREMENTAL_USAGE_REFRESH_SQL = upsert_reference_sql(
+INCREMENTAL_USAGE_REFRESH_SQL = upsert_result_sql(
     "SELECT * FROM usage_history",
     f"""SELECT * FROM ({DAILY_ROUND_TRIP_USAGE_SQL}) u WHERE u.date IN (
           SELECT CAST(start_time AT TIME ZONE 'UTC' AS DATE) FROM trips

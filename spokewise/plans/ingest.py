@@ -75,7 +75,7 @@ def parse_weather_csv_from_tables(spark: SparkSession, tables_dir: str) -> DataF
     return parse_weather_csv(read_table(spark, tables_dir, "weather_lines"))
 
 
-# Reference SQL (DuckDB, feed tables as views) stating what the ingest jobs return.
+# Expected-result SQL (DuckDB, feed tables as views) stating what the ingest jobs return.
 
 SPLIT_PRICE_LINES_SQL = r"""
 SELECT source_file, line_no,
@@ -99,7 +99,7 @@ FROM rate_sheets
 """
 
 def ingest_rate_sheets_sql(start: str = "2023-01-01", end: str = "2024-12-31") -> str:
-    """Reference SQL of ``ingest_rate_sheets`` for request days in [start, end] (ISO dates)."""
+    """Expected-result SQL of ``ingest_rate_sheets`` for request days in [start, end] (ISO dates)."""
     return f"""
 WITH latest AS (
   SELECT * FROM ({SHEET_LINES_SQL}) x

@@ -238,7 +238,7 @@ def prepared_row_counts_from_tables(spark: SparkSession, tables_dir: str) -> Dat
                                _usage(spark, tables_dir))
 
 
-# Reference SQL (DuckDB, feed tables as views) stating what the quality reports return.
+# Expected-result SQL (DuckDB, feed tables as views) stating what the quality reports return.
 _BIKES = f"({INGEST_BIKE_PRICES_SQL})"
 _USAGE = f"({DAILY_ROUND_TRIP_USAGE_SQL})"
 

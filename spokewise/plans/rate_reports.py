@@ -204,7 +204,7 @@ def sheet_request_urls_from_tables(spark: SparkSession, tables_dir: str) -> Data
 
 
 
-# Reference SQL (DuckDB, feed tables as views) stating what the rate reports return.
+# Expected-result SQL (DuckDB, feed tables as views) stating what the rate reports return.
 _RATES = f"({INGEST_RATE_SHEETS_SQL})"
 _SPAN_DAYS = """(SELECT CAST(unnest(generate_series(TIMESTAMP '2023-01-01', TIMESTAMP '2024-12-31',
                                                INTERVAL 1 DAY)) AS DATE) AS date)"""

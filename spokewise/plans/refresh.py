@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from spokewise.functions.dates import as_utc_datetime
-from spokewise.operators.upsert import upsert, upsert_reference_sql
+from spokewise.operators.upsert import upsert, upsert_result_sql
 from spokewise.plans.enrich import CZK_SQL, enrich_usage
 from spokewise.plans.ingest import (
     INGEST_BIKE_PRICES_SQL, INGEST_RATE_SHEETS_SQL, INGEST_WEATHER_SQL, ingest_bike_prices, ingest_rate_sheets,
@@ -181,13 +181,13 @@ def refresh_warehouse_from_tables(spark: SparkSession, tables_dir: str) -> DataF
     return refresh_warehouse(spark, tables_dir).target("enriched")
 
 
-# Reference SQL (DuckDB, feed tables as views): the enriched target after one refresh
+# Expected-result SQL (DuckDB, feed tables as views): the enriched target after one refresh
 # at the default time; every row is inserted, so both audit columns equal ``now``.
 _NOW_SQL = "TIMESTAMPTZ '2025-03-01 00:00:00+00'"
 REFRESH_WAREHOUSE_SQL = f"""
-WITH b AS ({upsert_reference_sql("SELECT * FROM bike_registry", INGEST_BIKE_PRICES_SQL, BIKES.keys, BIKES.values,
+WITH b AS ({upsert_result_sql("SELECT * FROM bike_registry", INGEST_BIKE_PRICES_SQL, BIKES.keys, BIKES.values,
                                  BIKES.schema.fieldNames(), _NOW_SQL)}),
-uu AS ({upsert_reference_sql("SELECT * FROM usage_history", DAILY_ROUND_TRIP_USAGE_SQL, USAGE.keys, USAGE.values,
+uu AS ({upsert_result_sql("SELECT * FROM usage_history", DAILY_ROUND_TRIP_USAGE_SQL, USAGE.keys, USAGE.values,
                              USAGE.schema.fieldNames(), _NOW_SQL)}),
 r AS ({INGEST_RATE_SHEETS_SQL}), w AS ({INGEST_WEATHER_SQL})
 SELECT uu.date, uu.station_id, uu.station_name, uu.bike_id, uu.minutes_in_use, w.temperature, b.manufacturer,

@@ -181,7 +181,7 @@ def heavy_start_stations_from_tables(spark: SparkSession, tables_dir: str) -> Da
     return heavy_start_stations(_trips(spark, tables_dir))
 
 
-# Reference SQL (DuckDB, feed tables as views) stating what the trip reports return.
+# Expected-result SQL (DuckDB, feed tables as views) stating what the trip reports return.
 _LATEST_TRIPS = """(SELECT * FROM trips
   QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY loaded_at DESC) = 1)"""
 

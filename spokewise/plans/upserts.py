@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokewise.operators.upsert import upsert, upsert_reference_sql
+from spokewise.operators.upsert import upsert, upsert_result_sql
 from spokewise.plans.ingest import INGEST_BIKE_PRICES_SQL, ingest_bike_prices
 from spokewise.plans.refresh import REFRESH_NOW
 from spokewise.plans.usage import DAILY_ROUND_TRIP_USAGE_SQL, daily_round_trip_usage
@@ -46,12 +46,12 @@ def upsert_usage_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
                         new_run_dir(spark, "upsert_usage"))
 
 
-# Reference SQL (DuckDB, feed tables as views) stating what the upsert jobs return,
+# Expected-result SQL (DuckDB, feed tables as views) stating what the upsert jobs return,
 # with ``now`` at the default refresh time.
 NOW_SQL = "TIMESTAMPTZ '2025-03-01 00:00:00+00'"
 
-UPSERT_BIKES_SQL = upsert_reference_sql("SELECT * FROM bike_registry", INGEST_BIKE_PRICES_SQL, BIKES.keys,
+UPSERT_BIKES_SQL = upsert_result_sql("SELECT * FROM bike_registry", INGEST_BIKE_PRICES_SQL, BIKES.keys,
                                         BIKES.values, BIKES.schema.fieldNames(), NOW_SQL)
 
-UPSERT_USAGE_SQL = upsert_reference_sql("SELECT * FROM usage_history", DAILY_ROUND_TRIP_USAGE_SQL, USAGE.keys,
+UPSERT_USAGE_SQL = upsert_result_sql("SELECT * FROM usage_history", DAILY_ROUND_TRIP_USAGE_SQL, USAGE.keys,
                                         USAGE.values, USAGE.schema.fieldNames(), NOW_SQL)

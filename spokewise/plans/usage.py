@@ -87,7 +87,7 @@ def keep_last_trip_version_from_tables(spark: SparkSession, tables_dir: str) ->
     return keep_last_trip_version(read_table(spark, tables_dir, "trips"))
 
 
-# Reference SQL (DuckDB, feed tables as views) stating what the usage jobs return.
+# Expected-result SQL (DuckDB, feed tables as views) stating what the usage jobs return.
 
 DAILY_ROUND_TRIP_USAGE_SQL = """
 SELECT CAST(t.start_time AT TIME ZONE 'UTC' AS DATE) AS date, t.start_station_id AS station_id,

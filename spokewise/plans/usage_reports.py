@@ -137,7 +137,7 @@ def temperature_usage_regression_from_tables(spark: SparkSession, tables_dir: st
     return temperature_usage_regression(enriched_from_tables(spark, tables_dir))
 
 
-# Reference SQL (DuckDB, feed tables as views) stating what the usage reports return.
+# Expected-result SQL (DuckDB, feed tables as views) stating what the usage reports return.
 _USAGE = f"({DAILY_ROUND_TRIP_USAGE_SQL})"
 _ENRICHED = f"({ENRICH_USAGE_SQL})"
 

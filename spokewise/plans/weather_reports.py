@@ -59,7 +59,7 @@ def weather_coverage_gaps_from_tables(spark: SparkSession, tables_dir: str) -> D
     return weather_coverage_gaps(ingest_weather(read_table(spark, tables_dir, "weather_lines")))
 
 
-# Reference SQL (DuckDB, feed tables as views) stating what the weather reports return.
+# Expected-result SQL (DuckDB, feed tables as views) stating what the weather reports return.
 _WEATHER = f"({INGEST_WEATHER_SQL})"
 
 WEATHER_CITY_MONTHLY_SQL = f"""

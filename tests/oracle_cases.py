@@ -1,4 +1,4 @@
-"""Queries paired with the reference SQL that states their result."""
+"""Queries paired with the expected-result SQL that states their result."""
 
 from spokewise.plans import (
     enrich, ingest, quality, rate_reports, refresh, trip_reports, upserts, usage, usage_reports, weather_reports,

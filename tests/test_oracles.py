@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns the same rows as DuckDB over the same tables."""
+"""Every query with expected-result SQL returns the same rows as DuckDB over the same tables."""
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -25,7 +25,7 @@ def usage_conflicts(con) -> int:
 
 
 @pytest.mark.parametrize("name", sorted(ORACLE_CASES))
-def test_query_matches_reference_sql(spark, scale, name):
+def test_query_matches_expected_sql(spark, scale, name):
     folder, con = scale
     job, sql = ORACLE_CASES[name]
     if name in USAGE_UPSERTS and usage_conflicts(con):
