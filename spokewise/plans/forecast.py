@@ -24,6 +24,7 @@ from spokewise.plans.enrich import MAX_BROADCAST_DAYS, day_weather
 from spokewise.plans.ingest import ingest_weather
 from spokewise.plans.params import CITY
 from spokewise.plans.usage import daily_round_trip_usage
+from spokewise.session import shared_dir
 from spokewise.sources.tables import read_table
 
 FORECAST_CUTOFF = dt.date(2024, 7, 1)   # first held-out day
@@ -32,7 +33,10 @@ REGULARISATION = 0.1
 
 def station_day_features(usage: DataFrame, weather: DataFrame, city: str = CITY) -> DataFrame:
     """date, station_id, minutes (0 on days without usage), temperature, weekday, month."""
-    per_day = usage.groupBy("date", "station_id").agg(F.sum("minutes_in_use").alias("minutes"))
+    shared_dir(usage.sparkSession)
+    # One row per station-day; stored once because the span, the station list and
+    # the grid all read it.
+    per_day = usage.groupBy("date", "station_id").agg(F.sum("minutes_in_use").alias("minutes")).checkpoint()
     span = per_day.agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
     lo, hi = span.select("lo").scalar(), span.select("hi").scalar()
     stations = per_day.select("station_id").distinct()

@@ -24,7 +24,7 @@ from spokewise.plans.usage import (
     DAILY_ROUND_TRIP_USAGE_SQL, MAX_BROADCAST_STATIONS, active_station_ids, counting_trips, daily_round_trip_usage,
 )
 from spokewise.schemas import USAGE
-from spokewise.session import new_run_dir
+from spokewise.session import new_run_dir, shared_dir
 from spokewise.sinks import StepJournal, write_table
 from spokewise.sources.tables import read_table
 
@@ -95,9 +95,12 @@ def replay_daily_refreshes(trips: DataFrame, stations: DataFrame, history: DataF
     All of it is grouped aggregation, equi-joins on the date and windows over one
     group's load days.
     """
+    shared_dir(trips.sparkSession)
     load_day = utc_date(F.col("loaded_at")).alias("load_day")
     start_day = utc_date(F.col("start_time")).alias("date")
-    touches = trips.select(start_day, load_day).distinct()
+    # (start day, load day) pairs and per-load-day sums feed several branches;
+    # both are far smaller than the trips, so they are computed once and stored.
+    touches = trips.select(start_day, load_day).distinct().checkpoint()
     last_touch = touches.groupBy("date").agg(F.max("load_day").alias("last_load"))
 
     active = broadcast_if_bounded(active_station_ids(stations, status), MAX_BROADCAST_STATIONS)
@@ -106,7 +109,8 @@ def replay_daily_refreshes(trips: DataFrame, stations: DataFrame, history: DataF
                        F.col("start_station_name").alias("station_name"), "bike_id", load_day,
                        "duration_minutes"))
     per_load = (counted.groupBy(*REPLAY_KEYS, "load_day")
-                .agg(F.sum("duration_minutes").alias("s"), F.count("duration_minutes").alias("c")))
+                .agg(F.sum("duration_minutes").alias("s"), F.count("duration_minutes").alias("c"))
+                .checkpoint())
     groups = (per_load.groupBy(*REPLAY_KEYS)
               .agg(F.min("load_day").alias("first_load"), F.sum("s").alias("minutes_in_use")))
 
