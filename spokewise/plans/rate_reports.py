@@ -17,7 +17,7 @@ from spokewise.plans.ingest import (
     ingest_rate_sheets,
 )
 from spokewise.plans.params import CURRENCY, RATES_END, RATES_START
-from spokewise.sources.feeds import RATE_FEED_TEMPLATE, calendar_days_between, request_urls
+from spokewise.sources.feeds import RATE_FEED_TEMPLATE, calendar_days_between, day_sequence, request_urls
 from spokewise.sources.rate_sheets import latest_fetches, parse_rate_sheet_rows, sheet_lines
 from spokewise.schemas import CURRENCIES
 from spokewise.session import new_run_dir
@@ -87,7 +87,7 @@ def missing_rate_days(spark: SparkSession, sheets: DataFrame, start=RATES_START,
     rates = ingest_rate_sheets(sheets, start_d, end_d)
     codes = rates.select("currency_code").distinct()
     grid = codes.select("currency_code",
-                        F.explode(F.sequence(F.lit(start_d), F.lit(end_d))).alias("date"))
+                        F.explode(day_sequence(start_d, end_d)).alias("date"))
     in_span = sheets.where(F.col("request_date").between(F.lit(start_d), F.lit(end_d)))
     sheet_state = latest_fetches(in_span).select(
         F.col("request_date").alias("date"),

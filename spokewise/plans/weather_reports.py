@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spokewise.functions.dates import as_date
 from spokewise.plans.ingest import INGEST_WEATHER_SQL, PARSE_WEATHER_CSV_SQL, ingest_weather
 from spokewise.plans.params import RATES_END, RATES_START
+from spokewise.sources.feeds import day_sequence
 from spokewise.sources.tables import read_table
 from spokewise.sources.weather_csv import parse_weather_csv
 
@@ -38,7 +39,7 @@ def weather_coverage_gaps(weather: DataFrame, start=RATES_START, end=RATES_END)
     """City-days in [start, end] with no weather row ('missing') or no temperature."""
     start_d, end_d = as_date(start), as_date(end)
     cities = weather.select("city").where(F.col("city").isNotNull()).distinct()
-    grid = cities.select("city", F.explode(F.sequence(F.lit(start_d), F.lit(end_d))).alias("date"))
+    grid = cities.select("city", F.explode(day_sequence(start_d, end_d)).alias("date"))
     have = weather.select("city", "date", F.col("temperature").isNotNull().alias("_temp"))
     reason = (F.when(F.col("_temp").isNull(), F.lit("missing"))
               .when(~F.col("_temp"), F.lit("no_temperature")))

@@ -8,7 +8,7 @@ import time
 from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.functions.dates import as_date, day_month_year_text
@@ -23,13 +23,19 @@ def calendar_days(spark: SparkSession, start, end) -> DataFrame:
     ``day_index`` counts from 0 at ``start``. A reversed range gives no rows.
     The days are generated on the executors from one seed row.
     """
-    start_d, end_d = as_date(start), as_date(end)
-    seed = spark.range(1).select(F.lit(start_d).alias("s"), F.lit(end_d).alias("e"))
-    days = seed.where(F.col("s") <= F.col("e")).select(
-        F.posexplode(F.sequence("s", "e", F.expr("INTERVAL 1 DAY"))).alias("day_index", "date"))
+    seed = spark.range(1).select(day_sequence(start, end).alias("days"))
+    days = seed.select(F.posexplode("days").alias("day_index", "date"))
     return days.select("date", F.col("day_index").cast("int"))
 
 
+def day_sequence(start, end) -> Column:
+    """Array of the days from ``start`` to ``end`` (literal dates), both included; empty if reversed."""
+    start_d, end_d = as_date(start), as_date(end)
+    if start_d > end_d:
+        return F.array().cast("array<date>")
+    return F.sequence(F.lit(start_d), F.lit(end_d), F.expr("INTERVAL 1 DAY"))
+
+
 def calendar_days_between(bounds: DataFrame, start_col: str = "start", end_col: str = "end") -> DataFrame:
     """Calendar days for bounds held in a one-row DataFrame (computed by Spark)."""
     days = bounds.where(F.col(start_col) <= F.col(end_col)).select(
