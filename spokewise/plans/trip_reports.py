@@ -153,19 +153,24 @@ def malformed_end_station_trips_from_tables(spark: SparkSession, tables_dir: str
 
 
 def station_rename_history_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return station_rename_history(keep_last_trip_version(_trips(spark, tables_dir)))
+    latest = keep_last_trip_version(_trips(spark, tables_dir), ["start_station_id", "start_station_name", "start_time"])
+    return station_rename_history(latest)
 
 
 def hourly_start_profile_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return hourly_start_profile(keep_last_trip_version(_trips(spark, tables_dir)))
+    return hourly_start_profile(keep_last_trip_version(_trips(spark, tables_dir),
+                                                       ["start_time", "bike_type", "duration_minutes"]))
 
 
 def round_trip_share_by_station_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return round_trip_share_by_station(keep_last_trip_version(_trips(spark, tables_dir)))
+    return round_trip_share_by_station(keep_last_trip_version(_trips(spark, tables_dir),
+                                                              ["start_station_id", "end_station_id"]))
 
 
 def bike_lifetime_summary_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return bike_lifetime_summary(keep_last_trip_version(_trips(spark, tables_dir)),
+    latest = keep_last_trip_version(_trips(spark, tables_dir),
+                                    ["bike_id", "duration_minutes", "start_time", "start_station_id"])
+    return bike_lifetime_summary(latest,
                                  ingest_bike_prices(read_table(spark, tables_dir, "bike_price_lines")))
 
 
@@ -174,7 +179,8 @@ def approx_distinct_bikes_per_station_day_from_tables(spark: SparkSession, table
 
 
 def trip_duration_quantiles_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return trip_duration_quantiles(keep_last_trip_version(_trips(spark, tables_dir)))
+    return trip_duration_quantiles(keep_last_trip_version(_trips(spark, tables_dir),
+                                                          ["bike_type", "duration_minutes"]))
 
 
 def heavy_start_stations_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -73,8 +73,15 @@ def daily_round_trip_usage(trips: DataFrame, stations: DataFrame, since=SINCE,
             .agg(F.sum("duration_minutes").alias("minutes_in_use")))
 
 
-def keep_last_trip_version(trips: DataFrame) -> DataFrame:
-    """One row per trip_id: the delivery with the greatest loaded_at, all columns kept."""
+def keep_last_trip_version(trips: DataFrame, columns=None) -> DataFrame:
+    """One row per trip_id: the delivery with the greatest loaded_at.
+
+    All columns are kept unless ``columns`` names the ones a report needs; they
+    are then projected before the shuffle. Deliveries equal in trip_id and
+    loaded_at are copies, so the choice does not depend on the projection.
+    """
+    if columns is not None:
+        trips = trips.select("trip_id", "loaded_at", *[c for c in columns if c not in ("trip_id", "loaded_at")])
     return keep_last(trips, ["trip_id"], ["loaded_at"])
 
 
