@@ -31,7 +31,7 @@ from spokewise.plans.params import CITY, CURRENCY
 from spokewise.plans.usage import DAILY_ROUND_TRIP_USAGE_SQL, daily_round_trip_usage
 from spokewise.schemas import BIKES, ENRICHED, RATES, USAGE, WEATHER, TableSpec
 from spokewise.session import new_run_dir
-from spokewise.sinks import StepJournal, write_table, write_table_counted
+from spokewise.sinks import StepJournal, write_table_counted
 from spokewise.sources.tables import read_table
 
 log = logging.getLogger("spokewise")

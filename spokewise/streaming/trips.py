@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spokewise.operators.dedup import keep_last
 from spokewise.plans.usage import USAGE_KEYS, daily_round_trip_usage
