@@ -161,3 +161,12 @@ SELECT city, date, temperature, conditions, description
 FROM ({PARSE_WEATHER_CSV_SQL}) w
 QUALIFY row_number() OVER (PARTITION BY city, date ORDER BY source_file DESC, line_no DESC) = 1
 """
+
+
+def ingest_bike_price_files(spark: SparkSession, path: str) -> DataFrame:
+    """Ingest price files straight from storage: numbered lines, then ``ingest_bike_prices``.
+
+    File order is the order of the file names, then of lines within a file.
+    """
+    from spokewise.sources.price_files import read_text_lines
+    return ingest_bike_prices(read_text_lines(spark, path))

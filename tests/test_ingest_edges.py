@@ -112,3 +112,15 @@ def test_text_files_keep_line_order_across_splits(spark, tmp_path):
     whole = read_whole_files(spark, str(tmp_path)).first()
     assert (whole["file_name"], whole["line_count"], whole["byte_length"]) == ("p.csv", len(lines),
                                                                                len(whole["content"].encode()))
+
+
+def test_price_files_from_storage_equal_stored_lines(spark, tmp_path):
+    from spokewise.plans.ingest import ingest_bike_price_files
+    from tests.conftest import tables_dir
+    lines = spark.read.parquet(f"{tables_dir('sf0.01')}/bike_price_lines.parquet")
+    for row in lines.select("source_file").distinct().collect():
+        body = [r.line for r in lines.where(lines.source_file == row.source_file).orderBy("line_no").collect()]
+        (tmp_path / row.source_file).write_bytes("".join(x + "\r\n" for x in body).encode())
+    got = sorted(map(tuple, ingest_bike_price_files(spark, str(tmp_path)).collect()), key=repr)
+    want = sorted(map(tuple, ingest_bike_prices(lines).collect()), key=repr)
+    assert got == want
