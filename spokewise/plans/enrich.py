@@ -35,7 +35,8 @@ def day_weather(weather: DataFrame, city: str = CITY) -> DataFrame:
 
 
 def enrich_usage(usage: DataFrame, bikes: DataFrame, rates: DataFrame, weather: DataFrame,
-                 currency: str = CURRENCY, city: str = CITY) -> DataFrame:
+                 currency: str = CURRENCY, city: str = CITY, max_broadcast_days: int = MAX_BROADCAST_DAYS,
+                 max_broadcast_bikes: int = MAX_BROADCAST_BIKES) -> DataFrame:
     """Usage rows whose bike, ``currency`` rate day and ``city`` weather day all exist.
 
     bike_price_czk = price_eur x rate rounded to a whole number, halves away from
@@ -43,10 +44,9 @@ def enrich_usage(usage: DataFrame, bikes: DataFrame, rates: DataFrame, weather:
     Usage is aggregated before it gets here, so the joins see one row per
     bike-station-day, not per trip.
     """
-    rate_side = broadcast_if_bounded(day_rates(rates, currency), MAX_BROADCAST_DAYS)
-    weather_side = broadcast_if_bounded(day_weather(weather, city), MAX_BROADCAST_DAYS)
-    bike_side = broadcast_if_bounded(bikes.select("bike_id", "manufacturer", "price_eur"),
-                                     MAX_BROADCAST_BIKES)
+    rate_side = broadcast_if_bounded(day_rates(rates, currency), max_broadcast_days)
+    weather_side = broadcast_if_bounded(day_weather(weather, city), max_broadcast_days)
+    bike_side = broadcast_if_bounded(bikes.select("bike_id", "manufacturer", "price_eur"), max_broadcast_bikes)
     joined = (usage.join(rate_side, "date").join(weather_side, "date").join(bike_side, "bike_id"))
     return joined.select("date", "station_id", "station_name", "bike_id", "minutes_in_use",
                          "temperature", "manufacturer",

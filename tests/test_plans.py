@@ -46,3 +46,22 @@ def test_reports_stay_in_the_jvm(spark):
 def test_top_k_limits_before_the_shuffle(spark):
     text = formatted(usage_reports.top_bikes_per_station_from_tables(spark, tables_dir("sf0.01")))
     assert "WindowGroupLimit" in text
+
+
+def test_enrichment_without_broadcast_gives_the_same_rows(spark):
+    from spokewise.plans.ingest import ingest_bike_prices, ingest_rate_sheets, ingest_weather
+    from spokewise.plans.usage import daily_round_trip_usage
+    from spokewise.sources.tables import read_table
+    folder = tables_dir("odd")
+    args = (daily_round_trip_usage(read_table(spark, folder, "trips"), read_table(spark, folder, "stations")),
+            ingest_bike_prices(read_table(spark, folder, "bike_price_lines")),
+            ingest_rate_sheets(read_table(spark, folder, "rate_sheets")),
+            ingest_weather(read_table(spark, folder, "weather_lines")))
+    broadcast = enrich.enrich_usage(*args)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = enrich.enrich_usage(*args, max_broadcast_days=0, max_broadcast_bikes=0)
+        assert "SortMergeJoin" in formatted(shuffled)
+        assert shuffled.exceptAll(broadcast).count() == 0 and broadcast.exceptAll(shuffled).count() == 0
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
