@@ -22,10 +22,15 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str | None = None, app_name: str = "spokewise",
-                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, shuffle_partitions_upper: int | None = None,
+                  extra: dict | None = None) -> SparkSession:
     """Return a session configured as the jobs expect.
 
     On a cluster leave ``master`` unset so spark-submit decides it.
+    ``shuffle_partitions_upper`` starts every shuffle with that many partitions
+    and lets adaptive execution merge them down to about 64 MB each; size it for
+    the largest shuffle (input bytes / 128 MB), since adaptive execution merges
+    partitions but does not split them outside skewed joins.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -34,6 +39,9 @@ def build_session(master: str | None = None, app_name: str = "spokewise",
         builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if shuffle_partitions_upper:
+        builder = builder.config("spark.sql.adaptive.coalescePartitions.initialPartitionNum",
+                                 str(shuffle_partitions_upper))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
