@@ -20,6 +20,7 @@ from spokewise.operators.upsert import upsert, upsert_result_sql
 from spokewise.plans.enrich import MAX_BROADCAST_DAYS
 from spokewise.plans.params import BIKE_TYPE, SINCE, STATION_STATUS
 from spokewise.plans.refresh import REFRESH_NOW
+from spokewise.plans.upserts import read_date_partitioned, upsert_touched_days, write_date_partitioned
 from spokewise.plans.usage import (
     DAILY_ROUND_TRIP_USAGE_SQL, MAX_BROADCAST_STATIONS, active_station_ids, counting_trips, daily_round_trip_usage,
 )
@@ -47,29 +48,30 @@ def usage_for_days(trips: DataFrame, stations: DataFrame, days: DataFrame, **usa
     return daily_round_trip_usage(restricted, stations, **usage_args)
 
 
-def incremental_usage_refresh(spark: SparkSession, trips: DataFrame, stations: DataFrame,
-                              target: DataFrame, root: str, mark=LOAD_MARK, now=REFRESH_NOW) -> DataFrame:
-    """Recompute usage for days touched by trips loaded after ``mark`` and upsert it.
+def incremental_usage_refresh(spark: SparkSession, trips: DataFrame, stations: DataFrame, target_path: str,
+                              root: str, mark=LOAD_MARK, now=REFRESH_NOW) -> DataFrame:
+    """Recompute usage for days touched by trips loaded after ``mark`` and upsert it in place.
 
-    Writes the staged usage, the new target and the new mark (the greatest
-    loaded_at read) below ``root``; returns the new target.
+    The usage target at ``target_path`` is partitioned by day, so only the
+    touched days are read and rewritten. The run folder ``root`` keeps the
+    staged batch, the journal and the new mark (the greatest loaded_at read).
+    Returns the whole new target.
     """
     root = root.rstrip("/")
-    staged = f"{root}/staging/usage"
-    write_table(usage_for_days(trips, stations, touched_days(trips, mark)), staged)
-    merged = upsert(target.select(*USAGE.schema.fieldNames()), spark.read.parquet(staged),
-                    USAGE.keys, USAGE.values, now)
-    write_table(merged, f"{root}/targets/usage")
+    source = usage_for_days(trips, stations, touched_days(trips, mark))
+    upsert_touched_days(spark, USAGE, target_path, source, root, now)
     (trips.agg(F.max("loaded_at").alias("mark")).coalesce(1)
      .write.mode("overwrite").json(f"{root}/mark"))
-    return spark.read.parquet(f"{root}/targets/usage")
+    return read_date_partitioned(spark, USAGE, target_path)
 
 
 def incremental_usage_refresh_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Start a day-partitioned usage target from the stored history, then refresh it incrementally."""
+    root = new_run_dir(spark, "incremental_usage")
+    target = write_date_partitioned(read_table(spark, tables_dir, "usage_history").select(*USAGE.schema.fieldNames()),
+                                    f"{root}/targets/usage")
     return incremental_usage_refresh(spark, read_table(spark, tables_dir, "trips"),
-                                     read_table(spark, tables_dir, "stations"),
-                                     read_table(spark, tables_dir, "usage_history"),
-                                     new_run_dir(spark, "incremental_usage"))
+                                     read_table(spark, tables_dir, "stations"), target, root)
 
 
 def _key_cols() -> list[Column]:

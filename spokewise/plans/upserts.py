@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spokewise.operators.upsert import upsert, upsert_result_sql
 from spokewise.plans.ingest import INGEST_BIKE_PRICES_SQL, ingest_bike_prices
@@ -10,7 +11,7 @@ from spokewise.plans.refresh import REFRESH_NOW
 from spokewise.plans.usage import DAILY_ROUND_TRIP_USAGE_SQL, daily_round_trip_usage
 from spokewise.schemas import BIKES, USAGE, TableSpec
 from spokewise.session import new_run_dir
-from spokewise.sinks import write_table, write_table_counted
+from spokewise.sinks import StepJournal, write_table, write_table_counted
 from spokewise.sources.tables import read_table
 
 
@@ -55,3 +56,48 @@ UPSERT_BIKES_SQL = upsert_result_sql("SELECT * FROM bike_registry", INGEST_BIKE_
 
 UPSERT_USAGE_SQL = upsert_result_sql("SELECT * FROM usage_history", DAILY_ROUND_TRIP_USAGE_SQL, USAGE.keys,
                                         USAGE.values, USAGE.schema.fieldNames(), NOW_SQL)
+
+
+PARTITION_COLUMN = "date"
+
+
+def write_date_partitioned(df: DataFrame, path: str) -> str:
+    """Write a target partitioned by its ``date`` column (one folder per day)."""
+    df.write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(path)
+    return path
+
+
+def read_date_partitioned(spark: SparkSession, spec: TableSpec, path: str) -> DataFrame:
+    return spark.read.schema(spec.schema).parquet(path).select(*spec.schema.fieldNames())
+
+
+def upsert_touched_days(spark: SparkSession, spec: TableSpec, target_path: str, source: DataFrame, root: str,
+                        now=REFRESH_NOW, journal: StepJournal | None = None) -> str:
+    """Upsert ``source`` into a date-partitioned target, rewriting only the days it touches.
+
+    The target's keys include the date, so rows of other days can neither match
+    nor change. The touched days' partitions are read (pruned by a semi-join on
+    the partition column), merged, staged, and then published with dynamic
+    partition overwrite. Staging and publishing are journaled separately: a
+    stopped run publishes the staged days again instead of merging twice.
+    """
+    root = root.rstrip("/")
+    journal = journal or StepJournal(spark, root)
+    staged_source = f"{root}/staging/{spec.name}_source"
+    staged_days = f"{root}/staging/{spec.name}_days"
+    if not journal.is_done("merge_days"):
+        rows = write_table_counted(source.select(*spec.data_columns), staged_source)
+        src = spark.read.parquet(staged_source)
+        days = src.select(PARTITION_COLUMN).distinct()
+        current = read_date_partitioned(spark, spec, target_path)
+        touched = current.join(F.broadcast(days), current[PARTITION_COLUMN].eqNullSafe(days[PARTITION_COLUMN]),
+                               "left_semi")
+        merged = upsert(touched, src, spec.keys, spec.values, now, source_rows=rows)
+        write_date_partitioned(merged, staged_days)
+        journal.mark("merge_days", rows=rows)
+    if not journal.is_done("publish_days"):
+        (spark.read.parquet(staged_days).select(*spec.schema.fieldNames())
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(PARTITION_COLUMN).parquet(target_path))
+        journal.mark("publish_days")
+    return target_path
