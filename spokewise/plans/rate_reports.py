@@ -133,9 +133,23 @@ def bike_price_cross_currency(bikes: DataFrame, rates: DataFrame, day=VALUATION_
     quoted = on_day.select("date", "currency_code", "rate").join(base, "date")
     stamped = bikes.select("bike_id", "price_eur", F.lit(day_d).alias("date"))
     joined = stamped.join(broadcast_if_bounded(quoted, MAX_BROADCAST_CODES), "date")
-    price = F.try_divide(F.col("price_eur") * F.col("_base"), F.col("rate"))
-    return joined.select("bike_id", "currency_code",
-                         round_half_away(price, 2).cast(DecimalType(38, 2)).alias("price"))
+    return joined.select("bike_id", "currency_code", cross_rate_price(F.col("price_eur"), F.col("_base"),
+                                                                      F.col("rate")).alias("price"))
+
+
+# Below this size a double quotient is far closer to the exact one (relative error
+# about 1e-16) than a decimal quotient, which Spark's 38-digit limit cuts to 6
+# decimals here and which can then round a near-tie the wrong way.
+DOUBLE_QUOTIENT_LIMIT = 1_000_000_000
+
+
+def cross_rate_price(price, base_rate, rate):
+    """price x base_rate / rate rounded to cents, halves away from zero, as decimal(38,2)."""
+    as_decimal = F.try_divide(price * base_rate, rate)
+    as_double = F.try_divide(price.cast("double") * base_rate.cast("double"), rate.cast("double"))
+    cents = F.when(F.abs(as_decimal) < F.lit(DOUBLE_QUOTIENT_LIMIT), round_half_away(as_double, 2)) \
+        .otherwise(round_half_away(as_decimal, 2))
+    return cents.cast(DecimalType(38, 2))
 
 
 def _sheets(spark, d):

@@ -85,3 +85,14 @@ def test_utc_calendar_ignores_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert tuple(got) == (dt.date(2024, 1, 1), 23)
+
+
+def test_cross_rate_price_rounds_near_ties_from_the_exact_quotient(spark):
+    from spokewise.plans.rate_reports import cross_rate_price
+    # 368.98933932981351 x 19.641 / 34.926 = 207.504999535..., so 207.50, not 207.51.
+    df = spark.createDataFrame([(Decimal("368.98933932981351"), Decimal("19.641"), Decimal("34.926")),
+                                (Decimal("100"), Decimal("1"), Decimal("8")),
+                                (None, Decimal("1"), Decimal("2"))],
+                               "p decimal(31,14), e decimal(18,12), r decimal(18,12)")
+    got = [r[0] for r in df.select(cross_rate_price(F.col("p"), F.col("e"), F.col("r"))).collect()]
+    assert got == [Decimal("207.50"), Decimal("12.50"), None]
