@@ -58,46 +58,62 @@ UPSERT_USAGE_SQL = upsert_result_sql("SELECT * FROM usage_history", DAILY_ROUND_
                                         USAGE.values, USAGE.schema.fieldNames(), NOW_SQL)
 
 
-PARTITION_COLUMN = "date"
+PERIOD = "period"          # partition column of period-partitioned targets
+DEFAULT_GRAIN = "month"    # one folder per month; "day" gives one per day
 
 
-def write_date_partitioned(df: DataFrame, path: str) -> str:
-    """Write a target partitioned by its ``date`` column (one folder per day)."""
-    df.write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(path)
+def with_period(df: DataFrame, grain: str = DEFAULT_GRAIN) -> DataFrame:
+    """Add the partition column: the row's date, or the first day of its month."""
+    period = F.col("date") if grain == "day" else F.trunc("date", grain)
+    return df.withColumn(PERIOD, period)
+
+
+def by_period_ranges(df: DataFrame, keys=("date", "station_id", "bike_id")) -> DataFrame:
+    """Range-partition rows on (period, keys): each period lands in few tasks, so a
+    partitioned write makes few files per period, while a very large period is
+    still split over several tasks by its other keys."""
+    return df.repartitionByRange(PERIOD, *[k for k in keys if k in df.columns])
+
+
+def write_date_partitioned(df: DataFrame, path: str, grain: str = DEFAULT_GRAIN) -> str:
+    """Write a date-keyed target partitioned by period (month or day of its ``date``)."""
+    by_period_ranges(with_period(df, grain)).write.mode("overwrite").partitionBy(PERIOD).parquet(path)
     return path
 
 
 def read_date_partitioned(spark: SparkSession, spec: TableSpec, path: str) -> DataFrame:
-    return spark.read.schema(spec.schema).parquet(path).select(*spec.schema.fieldNames())
+    return spark.read.parquet(path).select(*spec.schema.fieldNames())
 
 
 def upsert_touched_days(spark: SparkSession, spec: TableSpec, target_path: str, source: DataFrame, root: str,
-                        now=REFRESH_NOW, journal: StepJournal | None = None) -> str:
-    """Upsert ``source`` into a date-partitioned target, rewriting only the days it touches.
-
-    The target's keys include the date, so rows of other days can neither match
-    nor change. The touched days' partitions are read (pruned by a semi-join on
-    the partition column), merged, staged, and then published with dynamic
-    partition overwrite. Staging and publishing are journaled separately: a
-    stopped run publishes the staged days again instead of merging twice.
+                        now=REFRESH_NOW, journal: StepJournal | None = None, grain: str = DEFAULT_GRAIN) -> str:
+    """Upsert ``source`` into a period-partitioned target, rewriting only the periods it touches.
+
+    The target's keys include the date, so rows of other periods can neither
+    match nor change. The touched periods are read (pruned by a semi-join on the
+    partition column), merged, staged, and then published with dynamic partition
+    overwrite. Staging and publishing are journaled separately: a stopped run
+    publishes the staged periods again instead of merging twice. ``grain`` must
+    be the one the target was written with.
     """
     root = root.rstrip("/")
     journal = journal or StepJournal(spark, root)
     staged_source = f"{root}/staging/{spec.name}_source"
-    staged_days = f"{root}/staging/{spec.name}_days"
-    if not journal.is_done("merge_days"):
+    staged_periods = f"{root}/staging/{spec.name}_periods"
+    if not journal.is_done("merge_periods"):
         rows = write_table_counted(source.select(*spec.data_columns), staged_source)
         src = spark.read.parquet(staged_source)
-        days = src.select(PARTITION_COLUMN).distinct()
-        current = read_date_partitioned(spark, spec, target_path)
-        touched = current.join(F.broadcast(days), current[PARTITION_COLUMN].eqNullSafe(days[PARTITION_COLUMN]),
-                               "left_semi")
-        merged = upsert(touched, src, spec.keys, spec.values, now, source_rows=rows)
-        write_date_partitioned(merged, staged_days)
-        journal.mark("merge_days", rows=rows)
-    if not journal.is_done("publish_days"):
-        (spark.read.parquet(staged_days).select(*spec.schema.fieldNames())
+        periods = with_period(src.select("date"), grain).select(PERIOD).distinct()
+        current = spark.read.parquet(target_path)
+        touched = current.join(F.broadcast(periods), current[PERIOD].eqNullSafe(periods[PERIOD]), "left_semi")
+        merged = upsert(touched.select(*spec.schema.fieldNames()), src, spec.keys, spec.values, now,
+                        source_rows=rows)
+        by_period_ranges(with_period(merged, grain)).write.mode("overwrite").partitionBy(PERIOD).parquet(
+            staged_periods)
+        journal.mark("merge_periods", rows=rows)
+    if not journal.is_done("publish_periods"):
+        (by_period_ranges(spark.read.parquet(staged_periods))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(PARTITION_COLUMN).parquet(target_path))
-        journal.mark("publish_days")
+         .partitionBy(PERIOD).parquet(target_path))
+        journal.mark("publish_periods")
     return target_path

@@ -3,6 +3,8 @@
 import datetime as dt
 import os
 
+import pytest
+
 from spokewise.operators.upsert import upsert
 from spokewise.plans.upserts import read_date_partitioned, upsert_touched_days, write_date_partitioned
 from spokewise.schemas import USAGE
@@ -15,24 +17,26 @@ def d(n):
     return dt.date(2024, 1, n)
 
 
-def test_only_touched_days_change(spark, tmp_path):
+@pytest.mark.parametrize("grain", ["day", "month"])
+def test_only_touched_periods_change(spark, tmp_path, grain):
     history = spark.createDataFrame(
         [(d(1), 1, "A", "b1", 10, T0, T0), (d(1), 1, "A", "b2", 5, T0, T0), (d(2), 1, "A", "b1", 7, T0, T0),
-         (d(2), 1, None, "b9", 3, T0, T0), (d(3), 2, "B", "b1", 1, T0, T0)], USAGE.schema)
+         (d(2), 1, None, "b9", 3, T0, T0), (d(3), 2, "B", "b1", 1, T0, T0),
+         (dt.date(2023, 12, 31), 1, "A", "b1", 2, T0, T0)], USAGE.schema)
     source = spark.createDataFrame(
         [(d(2), 1, "A", "b1", 8), (d(2), 1, "A", "b3", 4), (d(4), 2, "B", "b2", 6), (d(2), 1, None, "b9", 2)],
         "date date, station_id bigint, station_name string, bike_id string, minutes_in_use bigint")
     target = str(tmp_path / "usage")
-    write_date_partitioned(history, target)
-    day1 = os.path.join(target, "date=2024-01-01")
-    before = {f: os.path.getmtime(os.path.join(day1, f)) for f in os.listdir(day1)}
+    write_date_partitioned(history, target, grain)
+    untouched = os.path.join(target, "period=2024-01-01" if grain == "day" else "period=2023-12-01")
+    before = {f: os.path.getmtime(os.path.join(untouched, f)) for f in os.listdir(untouched)}
 
-    upsert_touched_days(spark, USAGE, target, source, str(tmp_path / "run"), T1)
+    upsert_touched_days(spark, USAGE, target, source, str(tmp_path / "run"), T1, grain=grain)
 
     got = sorted(map(tuple, read_date_partitioned(spark, USAGE, target).collect()), key=repr)
     want = sorted(map(tuple, upsert(history, source, USAGE.keys, USAGE.values, T1).collect()), key=repr)
     assert got == want
-    assert {f: os.path.getmtime(os.path.join(day1, f)) for f in os.listdir(day1)} == before
+    assert {f: os.path.getmtime(os.path.join(untouched, f)) for f in os.listdir(untouched)} == before
 
 
 def test_resumed_publish_does_not_merge_twice(spark, tmp_path):
