@@ -94,3 +94,7 @@ def daily_minutes_forecast_from_tables(spark: SparkSession, tables_dir: str) ->
     usage = daily_round_trip_usage(read_table(spark, tables_dir, "trips"),
                                    read_table(spark, tables_dir, "stations"))
     return daily_minutes_forecast(usage, ingest_weather(read_table(spark, tables_dir, "weather_lines")))
+
+
+def forecast_accuracy_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast_accuracy(daily_minutes_forecast_from_tables(spark, tables_dir))

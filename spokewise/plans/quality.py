@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spokewise.functions.dates import utc_timestamp_lit
 from spokewise.functions.text import integer_text_value, is_integer_text
+from spokewise.operators.dedup import keep_last
 from spokewise.operators.joins import broadcast_if_bounded
 from spokewise.operators.upsert import upsert_changes
 from spokewise.plans.enrich import MAX_BROADCAST_BIKES, MAX_BROADCAST_DAYS, day_rates, day_weather
@@ -143,6 +144,15 @@ def station_status_conflicts(stations: DataFrame, status: str = STATION_STATUS)
             .drop("_odd"))
 
 
+def station_catalogue(stations: DataFrame) -> DataFrame:
+    """The current station catalogue: per station_id its row with the latest modified_at.
+
+    Listing a station twice multiplies its trips in daily usage; this is the
+    one-row-per-station view to audit that against.
+    """
+    return keep_last(stations, ["station_id"], ["modified_at"])
+
+
 def bike_registry_changes(registry: DataFrame, bikes: DataFrame) -> DataFrame:
     """What the next bikes upsert would do to each bike."""
     changes = upsert_changes(registry, bikes, ["bike_id"], ["manufacturer", "price_eur"])
@@ -223,6 +233,10 @@ def station_status_conflicts_from_tables(spark: SparkSession, tables_dir: str) -
     return station_status_conflicts(read_table(spark, tables_dir, "stations"))
 
 
+def station_catalogue_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return station_catalogue(read_table(spark, tables_dir, "stations"))
+
+
 def bike_registry_changes_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bike_registry_changes(read_table(spark, tables_dir, "bike_registry"), _bikes(spark, tables_dir))
 
@@ -368,3 +382,7 @@ UNION ALL SELECT 'rates', count(*) FROM ({INGEST_RATE_SHEETS_SQL}) r
 UNION ALL SELECT 'weather', count(*) FROM ({INGEST_WEATHER_SQL}) w
 UNION ALL SELECT 'usage', count(*) FROM {_USAGE} u
 """
+
+STATION_CATALOGUE_SQL = """
+SELECT * FROM stations QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY modified_at DESC) = 1
+"""

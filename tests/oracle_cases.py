@@ -75,4 +75,5 @@ ORACLE_CASES = {
     "upsert_bikes": (upserts.upsert_bikes_from_tables, upserts.UPSERT_BIKES_SQL),
     "upsert_usage": (upserts.upsert_usage_from_tables, upserts.UPSERT_USAGE_SQL),
     "refresh_warehouse": (refresh.refresh_warehouse_from_tables, refresh.REFRESH_WAREHOUSE_SQL),
+    "station_catalogue": (quality.station_catalogue_from_tables, quality.STATION_CATALOGUE_SQL),
 }
