@@ -11,15 +11,22 @@ from spokewise.session import shared_dir
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                         within: DataFrame | None = None) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
 
+    ``within`` is an input that ``df`` only filters, projects or reduces, so its
+    row count bounds ``df``'s; counting it (typically a plain table scan) proves
+    the bound without computing ``df``.
+
     The side is computed once and stored with ``checkpoint()`` in the shared
     checkpoint folder, which also cuts its lineage; its stored rows are counted
     and the stored copy is what gets broadcast, so the check costs no second
     computation. Larger sides are returned unmarked and joined by a shuffle,
     where adaptive execution can still split skewed partitions.
     """
+    if within is not None and within.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
     shared_dir(df.sparkSession)
     stored = df.checkpoint(eager=True)
     rows = stored.limit(max_rows + 1).count()

@@ -105,7 +105,7 @@ def replay_daily_refreshes(trips: DataFrame, stations: DataFrame, history: DataF
     touches = trips.select(start_day, load_day).distinct().checkpoint()
     last_touch = touches.groupBy("date").agg(F.max("load_day").alias("last_load"))
 
-    active = broadcast_if_bounded(active_station_ids(stations, status), MAX_BROADCAST_STATIONS)
+    active = broadcast_if_bounded(active_station_ids(stations, status), MAX_BROADCAST_STATIONS, within=stations)
     counted = (counting_trips(trips, since, bike_type).join(active, "start_station_id")
                .select(start_day, F.col("start_station_id").alias("station_id"),
                        F.col("start_station_name").alias("station_name"), "bike_id", load_day,

@@ -81,7 +81,8 @@ def trip_rejection_summary(trips: DataFrame, stations: DataFrame, since=SINCE,
                            bike_type: str = BIKE_TYPE, status: str = STATION_STATUS) -> DataFrame:
     """Trips rows by the first usage condition they fail ('used' when none)."""
     active = active_station_ids(stations, status).distinct().withColumn("_active", F.lit(True))
-    flagged = trips.join(broadcast_if_bounded(active, MAX_BROADCAST_STATIONS), "start_station_id", "left")
+    active_side = broadcast_if_bounded(active, MAX_BROADCAST_STATIONS, within=stations)
+    flagged = trips.join(active_side, "start_station_id", "left")
     end = F.col("end_station_id")
     reason = _first_reason(
         (~F.coalesce(F.col("bike_type") == F.lit(bike_type), F.lit(False)), "not_electric"),

@@ -64,7 +64,7 @@ def daily_round_trip_usage(trips: DataFrame, stations: DataFrame, since=SINCE,
     """
     if strict:
         check_end_stations(trips)
-    active = broadcast_if_bounded(active_station_ids(stations, status), MAX_BROADCAST_STATIONS)
+    active = broadcast_if_bounded(active_station_ids(stations, status), MAX_BROADCAST_STATIONS, within=stations)
     counted = counting_trips(trips, since, bike_type).join(active, "start_station_id")
     return (counted.groupBy(utc_date(F.col("start_time")).alias("date"),
                             F.col("start_station_id").alias("station_id"),
