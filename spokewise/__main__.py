@@ -1,8 +1,9 @@
 """Command line: run one job over a folder of feed tables, or a whole refresh.
 
-    spark-submit -m spokewise jobs
-    spark-submit -m spokewise run enrich_usage --tables s3://bucket/feeds --out s3://bucket/out/enriched
-    spark-submit -m spokewise refresh --tables s3://bucket/feeds [--root s3://bucket/runs/2025-03-01]
+    python -m spokewise jobs
+    python -m spokewise run enrich_usage --tables /data/feeds --out /data/out/enriched
+    spark-submit --py-files spokewise.zip spokewise/__main__.py refresh --tables s3://bucket/feeds \
+        [--root s3://bucket/runs/2025-03-01]
 
 ``run`` writes the job's result as Parquet to ``--out`` (or shows its first rows).
 ``refresh`` resumes the run in ``--root`` when that folder holds a stopped run.
