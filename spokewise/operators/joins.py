@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,3 +33,14 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
     stored = df.checkpoint(eager=True)
     rows = stored.limit(max_rows + 1).count()
     return F.broadcast(stored) if rows <= max_rows else stored
+
+
+def broadcast_all_if_bounded(sides: list[tuple[DataFrame, int]]) -> list[DataFrame]:
+    """``broadcast_if_bounded`` for several independent sides, prepared concurrently.
+
+    Each side's store-and-count is its own Spark job; running them from threads
+    lets the scheduler overlap them instead of paying each one's latency in turn.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(sides))) as pool:
+        futures = [pool.submit(broadcast_if_bounded, df, max_rows) for df, max_rows in sides]
+        return [f.result() for f in futures]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spokewise.functions.dates import utc_date
 
 from spokewise.functions.numbers import convert_currency
-from spokewise.operators.joins import broadcast_if_bounded
+from spokewise.operators.joins import broadcast_all_if_bounded
 from spokewise.plans.ingest import (
     INGEST_BIKE_PRICES_SQL, INGEST_RATE_SHEETS_SQL, INGEST_WEATHER_SQL, ingest_bike_prices, ingest_rate_sheets,
     ingest_weather,
@@ -44,9 +44,10 @@ def enrich_usage(usage: DataFrame, bikes: DataFrame, rates: DataFrame, weather:
     Usage is aggregated before it gets here, so the joins see one row per
     bike-station-day, not per trip.
     """
-    rate_side = broadcast_if_bounded(day_rates(rates, currency), max_broadcast_days)
-    weather_side = broadcast_if_bounded(day_weather(weather, city), max_broadcast_days)
-    bike_side = broadcast_if_bounded(bikes.select("bike_id", "manufacturer", "price_eur"), max_broadcast_bikes)
+    rate_side, weather_side, bike_side = broadcast_all_if_bounded([
+        (day_rates(rates, currency), max_broadcast_days),
+        (day_weather(weather, city), max_broadcast_days),
+        (bikes.select("bike_id", "manufacturer", "price_eur"), max_broadcast_bikes)])
     joined = (usage.join(rate_side, "date").join(weather_side, "date").join(bike_side, "bike_id"))
     return joined.select("date", "station_id", "station_name", "bike_id", "minutes_in_use",
                          "temperature", "manufacturer",
@@ -94,10 +95,10 @@ def usage_with_latest_rate(usage: DataFrame, bikes: DataFrame, rates: DataFrame,
         last_day = usage.agg(F.max("date")).scalar()
     elif not isinstance(last_day, Column):
         last_day = F.lit(last_day)
-    lookup = broadcast_if_bounded(latest_rate_lookup(rates, last_day, currency), MAX_BROADCAST_DAYS)
-    weather_side = broadcast_if_bounded(day_weather(weather, city), MAX_BROADCAST_DAYS)
-    bike_side = broadcast_if_bounded(bikes.select("bike_id", "manufacturer", "price_eur"),
-                                     MAX_BROADCAST_BIKES)
+    lookup, weather_side, bike_side = broadcast_all_if_bounded([
+        (latest_rate_lookup(rates, last_day, currency), MAX_BROADCAST_DAYS),
+        (day_weather(weather, city), MAX_BROADCAST_DAYS),
+        (bikes.select("bike_id", "manufacturer", "price_eur"), MAX_BROADCAST_BIKES)])
     joined = usage.join(lookup, "date").join(weather_side, "date").join(bike_side, "bike_id")
     return joined.select(*ENRICHED_COLUMNS[:-1],
                          convert_currency(F.col("price_eur"), F.col("rate")).alias("bike_price_czk"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spokewise.functions.dates import utc_timestamp_lit
 from spokewise.functions.text import integer_text_value, is_integer_text
 from spokewise.operators.dedup import keep_last
-from spokewise.operators.joins import broadcast_if_bounded
+from spokewise.operators.joins import broadcast_all_if_bounded, broadcast_if_bounded
 from spokewise.operators.upsert import upsert_changes
 from spokewise.plans.enrich import MAX_BROADCAST_BIKES, MAX_BROADCAST_DAYS, day_rates, day_weather
 from spokewise.plans.ingest import (
@@ -113,10 +113,10 @@ def enrichment_drop_report(usage: DataFrame, bikes: DataFrame, rates: DataFrame,
     known_bikes = bikes.select("bike_id").distinct().withColumn("_bike", F.lit(True))
     rate_days = day_rates(rates, currency).select("date").distinct().withColumn("_rate", F.lit(True))
     weather_days = day_weather(weather, city).select("date").distinct().withColumn("_weather", F.lit(True))
-    flagged = (usage
-               .join(broadcast_if_bounded(rate_days, MAX_BROADCAST_DAYS), "date", "left")
-               .join(broadcast_if_bounded(weather_days, MAX_BROADCAST_DAYS), "date", "left")
-               .join(broadcast_if_bounded(known_bikes, MAX_BROADCAST_BIKES), "bike_id", "left"))
+    rate_side, weather_side, bike_side = broadcast_all_if_bounded(
+        [(rate_days, MAX_BROADCAST_DAYS), (weather_days, MAX_BROADCAST_DAYS), (known_bikes, MAX_BROADCAST_BIKES)])
+    flagged = (usage.join(rate_side, "date", "left").join(weather_side, "date", "left")
+               .join(bike_side, "bike_id", "left"))
     reason = _first_reason((F.col("_bike").isNull(), "no_bike"),
                            (F.col("_rate").isNull(), "no_rate"),
                            (F.col("_weather").isNull(), "no_weather"),
