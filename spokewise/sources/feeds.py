@@ -53,14 +53,28 @@ def request_urls(days: DataFrame, template: str = RATE_FEED_TEMPLATE) -> DataFra
 
 
 def fetch_documents(requests: DataFrame, fetch: Callable[[str], bytes | str | None],
-                    partitions: int = 8, pause_seconds: float = 0.0) -> DataFrame:
+                    partitions: int = 8, pause_seconds: float = 0.0, retries: int = 2,
+                    backoff_seconds: float = 1.0) -> DataFrame:
     """Fetch the ``url`` of every row of ``requests(date, url)`` on the executors.
 
     ``fetch`` returns the document (bytes are decoded as UTF-8) or None when the
     feed has no document for that address; such rows are left out. Requests are
     spread over ``partitions`` tasks, and each task pauses ``pause_seconds``
-    between its own requests to stay polite to the feed.
+    between its own requests to stay polite to the feed. A request that raises is
+    tried again up to ``retries`` times, waiting ``backoff_seconds`` doubled each
+    time; then the task fails and Spark's task retry takes over.
     """
+    def fetch_with_retries(url):
+        wait = backoff_seconds
+        for attempt in range(retries + 1):
+            try:
+                return fetch(url)
+            except Exception:
+                if attempt == retries:
+                    raise
+                time.sleep(wait)
+                wait *= 2
+
     def run(batches):
         first = True
         for pdf in batches:
@@ -69,7 +83,7 @@ def fetch_documents(requests: DataFrame, fetch: Callable[[str], bytes | str | No
                 if not first and pause_seconds:
                     time.sleep(pause_seconds)
                 first = False
-                doc = fetch(url)
+                doc = fetch_with_retries(url)
                 bodies.append(doc.decode("utf-8") if isinstance(doc, bytes) else doc)
             out = pd.DataFrame({"request_date": pdf["date"], "body": bodies})
             yield out[out["body"].notna()]
@@ -79,7 +93,7 @@ def fetch_documents(requests: DataFrame, fetch: Callable[[str], bytes | str | No
 
 
 def land_documents(spark: SparkSession, requests: DataFrame, fetch, landing_dir: str,
-                   partitions: int = 8, pause_seconds: float = 0.0) -> DataFrame:
+                   partitions: int = 8, pause_seconds: float = 0.0, retries: int = 2) -> DataFrame:
     """Fetch and store the documents of ``requests`` below ``landing_dir``, once each.
 
     Days already landed are not requested again, so a retried or resumed job only
@@ -92,7 +106,7 @@ def land_documents(spark: SparkSession, requests: DataFrame, fetch, landing_dir:
         todo = requests.join(have, "date", "left_anti")
     except Exception:
         todo = requests
-    fetched = fetch_documents(todo, fetch, partitions, pause_seconds)
+    fetched = fetch_documents(todo, fetch, partitions, pause_seconds, retries)
     fetched.write.mode("append").parquet(landed_path)
     return spark.read.parquet(landed_path)
 

@@ -51,3 +51,20 @@ def test_landing_fetches_each_document_once(spark, tmp_path):
     calls = fetch_calls(str(log_dir))
     assert len(calls) == 10 + 3 + 2
     assert sorted(r.request_date.day for r in landed.collect()) == [1, 2, 4, 5, 7, 8, 10, 11]
+
+
+def test_fetch_retries_transient_errors(spark, tmp_path):
+    from spokewise.sources.feeds import fetch_documents
+    marks = str(tmp_path)
+
+    def flaky(url: str):
+        # Made-up feed that fails on the first request for every address.
+        name = os.path.join(marks, url.rsplit("=", 1)[1])
+        if not os.path.exists(name):
+            open(name, "w").close()
+            raise ConnectionError("made-up transient failure")
+        return b"ok"
+
+    requests = request_urls(calendar_days(spark, "2024-01-01", "2024-01-04"))
+    got = fetch_documents(requests, flaky, partitions=2, backoff_seconds=0.01).collect()
+    assert sorted(r.body for r in got) == ["ok"] * 4
