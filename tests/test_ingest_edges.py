@@ -1,7 +1,11 @@
 """Ingest jobs on small hand-written feeds, including malformed rows made up for the tests."""
 
 import datetime as dt
-from decimal import Decimal
+import re
+from decimal import Decimal, InvalidOperation
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from pyspark.sql import functions as F
 
@@ -124,3 +128,31 @@ def test_price_files_from_storage_equal_stored_lines(spark, tmp_path):
     got = sorted(map(tuple, ingest_bike_price_files(spark, str(tmp_path)).collect()), key=repr)
     want = sorted(map(tuple, ingest_bike_prices(lines).collect()), key=repr)
     assert got == want
+
+
+_ids = st.sampled_from(["1", "2", "2 ", "B7", "", "x/y"])
+_makers = st.sampled_from(["FirmA", "FirmB", ""])
+_prices = st.sampled_from(["100.5", "7,25", "", "abc", "70050000000000000"])
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["a.csv", "b.csv", "c.csv"]), _ids, st.sampled_from([",", ";", "|"]),
+                          _makers, _prices), min_size=1, max_size=30),
+       st.integers(min_value=1, max_value=7))
+def test_keep_last_matches_brute_force(spark, rows, parts):
+    files: dict[str, list[str]] = {}
+    for name, bike, sep, maker, price in rows:
+        files.setdefault(name, ["bike_id,manufacturer,price_eur"]).append(f"{bike}{sep}{maker}{sep}{price}")
+    expected = {}
+    for name in sorted(files):
+        for line in files[name][1:]:
+            parts_ = re.split(r"[,;|]", line, maxsplit=2) + [None, None]
+            bike, maker, price = [p if p != "" else None for p in parts_[:3]]
+            try:
+                value = Decimal(price.replace(",", ".")) if price is not None else None
+            except InvalidOperation:
+                value = None
+            expected[bike] = (maker, value)
+    got = {r.bike_id: (r.manufacturer, r.price_eur)
+           for r in ingest_bike_prices(price_lines(spark, files).repartition(parts)).collect()}
+    assert got == expected
