@@ -65,6 +65,12 @@ def incremental_usage_refresh(spark: SparkSession, trips: DataFrame, stations: D
     return read_date_partitioned(spark, USAGE, target_path)
 
 
+def recorded_mark(spark: SparkSession, root: str):
+    """The mark an earlier incremental run recorded in ``root`` (the greatest loaded_at it read)."""
+    row = spark.read.schema("mark timestamp").json(f"{root.rstrip('/')}/mark").first()
+    return None if row is None else row["mark"]
+
+
 def incremental_usage_refresh_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Start a day-partitioned usage target from the stored history, then refresh it incrementally."""
     root = new_run_dir(spark, "incremental_usage")

@@ -50,3 +50,17 @@ def test_resumed_publish_does_not_merge_twice(spark, tmp_path):
     upsert_touched_days(spark, USAGE, target, source, run, T1)
     upsert_touched_days(spark, USAGE, target, source, run, T1)
     assert read_date_partitioned(spark, USAGE, target).count() == 2
+
+
+def test_incremental_refresh_records_its_mark(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from spokewise.plans.incremental import incremental_usage_refresh, recorded_mark
+    from spokewise.sources.tables import read_table
+    from tests.conftest import tables_dir
+    folder = tables_dir("sf0.001")
+    trips = read_table(spark, folder, "trips")
+    target = write_date_partitioned(read_table(spark, folder, "usage_history").select(*USAGE.schema.fieldNames()),
+                                    str(tmp_path / "usage"))
+    incremental_usage_refresh(spark, trips, read_table(spark, folder, "stations"), target, str(tmp_path / "run"))
+    assert recorded_mark(spark, str(tmp_path / "run")) == trips.agg(F.max("loaded_at")).first()[0]
