@@ -60,14 +60,13 @@ def incremental_usage_refresh(spark: SparkSession, trips: DataFrame, stations: D
     root = root.rstrip("/")
     source = usage_for_days(trips, stations, touched_days(trips, mark))
     upsert_touched_days(spark, USAGE, target_path, source, root, now)
-    (trips.agg(F.max("loaded_at").alias("mark")).coalesce(1)
-     .write.mode("overwrite").json(f"{root}/mark"))
+    trips.agg(F.max("loaded_at").alias("mark")).coalesce(1).write.mode("overwrite").parquet(f"{root}/mark")
     return read_date_partitioned(spark, USAGE, target_path)
 
 
 def recorded_mark(spark: SparkSession, root: str):
     """The mark an earlier incremental run recorded in ``root`` (the greatest loaded_at it read)."""
-    row = spark.read.schema("mark timestamp").json(f"{root.rstrip('/')}/mark").first()
+    row = spark.read.parquet(f"{root.rstrip('/')}/mark").first()
     return None if row is None else row["mark"]
 
 
