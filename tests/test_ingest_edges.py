@@ -88,16 +88,16 @@ def test_rate_sheet_per_unit_rates(spark):
 def test_weather_csv_quotes_and_header_matching(spark):
     # Made-up download whose header differs from the usual column order.
     lines = ['name,datetime,tempmax,temp,conditions,description',
-             '"Austin, TX, United States",2023-01-02,25.0,21.3,"Rain, Overcast","A ""wet"", grey day"',
-             '"Austin, TX, United States",2023-01-03,4.0,-1.5,Clear,Cold',
-             '"Austin, TX, United States",2023-01-04,4.0,,Clear,Cold']
+             '"Riverton, TX, United States",2023-01-02,25.0,21.3,"Rain, Overcast","A ""wet"", grey day"',
+             '"Riverton, TX, United States",2023-01-03,4.0,-1.5,Clear,Cold',
+             '"Riverton, TX, United States",2023-01-04,4.0,,Clear,Cold']
     df = price_lines(spark, {"w.csv": lines})
     got = sorted(tuple(r) for r in ingest_weather(df).collect())
     assert got == [
-        ("Austin, TX, United States", dt.date(2023, 1, 2), Decimal("21.300000000"), "Rain, Overcast",
+        ("Riverton, TX, United States", dt.date(2023, 1, 2), Decimal("21.300000000"), "Rain, Overcast",
          'A "wet", grey day'),
-        ("Austin, TX, United States", dt.date(2023, 1, 3), Decimal("-1.500000000"), "Clear", "Cold"),
-        ("Austin, TX, United States", dt.date(2023, 1, 4), None, "Clear", "Cold"),
+        ("Riverton, TX, United States", dt.date(2023, 1, 3), Decimal("-1.500000000"), "Clear", "Cold"),
+        ("Riverton, TX, United States", dt.date(2023, 1, 4), None, "Clear", "Cold"),
     ]
 
 
