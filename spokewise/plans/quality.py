@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokewise.functions.dates import utc_timestamp_lit
@@ -154,6 +154,20 @@ def station_catalogue(stations: DataFrame) -> DataFrame:
     return keep_last(stations, ["station_id"], ["modified_at"])
 
 
+def station_status_history(stations: DataFrame) -> DataFrame:
+    """Per station, each listed status with the time range it held.
+
+    Copies are dropped; a row holds from its modified_at until the next
+    modified_at of the same station (null for the current row). The window holds
+    one station's catalogue rows, never trip volume.
+    """
+    rows = stations.select("station_id", "status", "modified_at").distinct()
+    w = Window.partitionBy("station_id").orderBy("modified_at")
+    return rows.select("station_id", "status", F.col("modified_at").alias("valid_from"),
+                       F.lead("modified_at").over(w).alias("valid_to"),
+                       F.lead("modified_at").over(w).isNull().alias("is_current"))
+
+
 def bike_registry_changes(registry: DataFrame, bikes: DataFrame) -> DataFrame:
     """What the next bikes upsert would do to each bike."""
     changes = upsert_changes(registry, bikes, ["bike_id"], ["manufacturer", "price_eur"])
@@ -238,6 +252,10 @@ def station_catalogue_from_tables(spark: SparkSession, tables_dir: str) -> DataF
     return station_catalogue(read_table(spark, tables_dir, "stations"))
 
 
+def station_status_history_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return station_status_history(read_table(spark, tables_dir, "stations"))
+
+
 def bike_registry_changes_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bike_registry_changes(read_table(spark, tables_dir, "bike_registry"), _bikes(spark, tables_dir))
 
@@ -387,3 +405,11 @@ UNION ALL SELECT 'usage', count(*) FROM {_USAGE} u
 STATION_CATALOGUE_SQL = """
 SELECT * FROM stations QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY modified_at DESC) = 1
 """
+
+STATION_STATUS_HISTORY_SQL = """
+WITH r AS (SELECT DISTINCT station_id, status, modified_at FROM stations)
+SELECT station_id, status, modified_at AS valid_from,
+       lead(modified_at) OVER (PARTITION BY station_id ORDER BY modified_at) AS valid_to,
+       lead(modified_at) OVER (PARTITION BY station_id ORDER BY modified_at) IS NULL AS is_current
+FROM r
+"""

@@ -76,4 +76,5 @@ ORACLE_CASES = {
     "upsert_usage": (upserts.upsert_usage_from_tables, upserts.UPSERT_USAGE_SQL),
     "refresh_warehouse": (refresh.refresh_warehouse_from_tables, refresh.REFRESH_WAREHOUSE_SQL),
     "station_catalogue": (quality.station_catalogue_from_tables, quality.STATION_CATALOGUE_SQL),
+    "station_status_history": (quality.station_status_history_from_tables, quality.STATION_STATUS_HISTORY_SQL),
 }
