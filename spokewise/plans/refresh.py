@@ -2,7 +2,9 @@
 
 Order: stage the four ingests (bikes, rates, weather, usage), upsert each staged
 table into its raw target, rebuild the enrichment from the upserted targets (not
-from the staging tables), stage it and upsert it into the enriched target.
+from the staging tables), stage it and upsert it into the enriched target. The
+four stagings do not read each other, nor do the four upserts, so each of those
+groups runs as concurrent Spark jobs.
 
 Every step writes its own folder below the run folder and is journaled after the
 write. Running the same refresh again with the same run folder and ``now`` skips
