@@ -94,7 +94,9 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], value_cols
                .distinct())
         inserts = src.join(F.broadcast(hit), keys, "left_anti")
     else:
-        inserts = src.join(target.select(*keys), keys, "left_anti")
+        # Distinct keys first: adaptive execution cannot split a hot key on the
+        # right side of an anti-join, but a partial aggregate collapses it.
+        inserts = src.join(target.select(*keys).distinct(), keys, "left_anti")
 
     def insert_col(c: str) -> Column:
         if c in (CREATED, UPDATED):
@@ -136,7 +138,7 @@ def upsert_changes(target: DataFrame, source: DataFrame, keys: Sequence[str],
                .distinct())
         inserts = src.join(F.broadcast(hit), keys, "left_anti")
     else:
-        inserts = src.join(target.select(*keys), keys, "left_anti")
+        inserts = src.join(target.select(*keys).distinct(), keys, "left_anti")
     inserted = inserts.select(*keys, F.lit("insert").alias("change"),
                               F.lit(None).cast(existing.schema["old"].dataType).alias("old"),
                               F.struct(*[F.col(c) for c in value_cols]).alias("new"))
