@@ -136,7 +136,7 @@ def replay_daily_refreshes(trips: DataFrame, stations: DataFrame, history: DataF
                             F.when(F.col("_hit"), F.col("_new_updated")).otherwise(F.col(c)).alias(c)
                             if c == "updated_at" else F.col(c)
                             for c in USAGE.schema.fieldNames()]))
-    inserted = named.join(hist.select(*REPLAY_KEYS), list(REPLAY_KEYS), "left_anti")
+    inserted = named.join(hist.select(*REPLAY_KEYS).distinct(), list(REPLAY_KEYS), "left_anti")
 
     # Groups without a station name: a new row on every refresh from the first counting day.
     unnamed_groups = groups.where(F.col("station_name").isNull()).select(*REPLAY_KEYS, "first_load")
