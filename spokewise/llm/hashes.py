@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 
 PIECE_CHARS = 1 << 19
+WHITE_SPACE = re.compile("[ \t-\r]")
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -42,6 +44,16 @@ def text_pieces(texts: Iterable[str], overlap: int = 0) -> Iterator[tuple[np.nda
         yield piece()
 
 
+def whole_word_parts(text: str) -> Iterator[str]:
+    """``text`` in parts of about a piece's size that never cut a word."""
+    start = 0
+    while start < len(text) or not start:
+        space = WHITE_SPACE.search(text, start + PIECE_CHARS)
+        end = space.end() if space else len(text)
+        yield text[start:end]
+        start = max(end, 1)
+
+
 def gram_hashes(codes: np.ndarray, size: int) -> np.ndarray:
     """64-bit hash of the ``size`` code points from each position; positions near the end have none."""
     length = max(0, len(codes) - size + 1)
@@ -72,3 +84,45 @@ def word_hashes(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     place = np.arange(len(letters)) - np.repeat(first, lengths)
     factors = np.cumprod(np.full(int(lengths.max()), MULTIPLIER | np.uint64(1), dtype=np.uint64))
     return mix(np.add.reduceat(letters * factors[place], first)), starts
+
+
+def shingle_sets(texts: Iterable[str], words: int) -> Iterator[np.ndarray]:
+    """The sorted distinct hashes of each text's runs of ``words`` words, A-Z lower-cased.
+
+    A text of fewer words has its whole sequence as its only shingle; one without words has none.
+    """
+    pending: list[str] = []
+
+    def sets():
+        parts = [(row, part + "\n") for row, text in enumerate(pending) for part in whole_word_parts(text)]
+        hashes, rows = [], []
+        for codes, own, bounds in text_pieces([part for _, part in parts]):
+            codes = codes + (((codes >= 65) & (codes <= 90)) << 5).astype(np.uint32)
+            found, starts = word_hashes(codes)
+            hashes.append(found)
+            rows.append(own[np.searchsorted(bounds, starts, side="right") - 1])
+        flat = np.concatenate(hashes)
+        row_of_part = np.array([row for row, _ in parts])
+        ends = np.cumsum(np.bincount(row_of_part[np.concatenate(rows)], minlength=len(pending)))
+        runs = np.zeros(max(0, len(flat) - words + 1), dtype=np.uint64)
+        for k in range(words):
+            runs = runs * MULTIPLIER + flat[k:k + len(runs)]
+        runs = mix(runs)
+        for first, end in zip(np.append(0, ends[:-1]), ends):
+            if end - first >= words:
+                yield np.unique(runs[first:end - words + 1])
+            else:
+                whole = np.full(min(1, end - first), end - first, dtype=np.uint64)
+                for value in flat[first:end]:
+                    whole = mix(whole * MULTIPLIER + value)
+                yield whole
+
+    held = 0
+    for text in texts:
+        if pending and held + len(text) > PIECE_CHARS:
+            yield from sets()
+            pending, held = [], 0
+        pending.append(text)
+        held += len(text)
+    if pending:
+        yield from sets()
