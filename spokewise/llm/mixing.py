@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -132,6 +133,31 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, shar
     return rows.drop("source_no"), spans
 
 
+def take_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
+    """The texts of ``spans`` as rows with the columns of ``documents``, cut at words.
+
+    ``text`` keeps the white space between its words, ``n_chars`` (if there) becomes its
+    length, and all else is the document's own. A document appears once for each span.
+    """
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows, texts = [], []
+            for row, (text, taken) in enumerate(zip(batch["text"], batch["taken"])):
+                words = [word.span() for word in re.finditer(WORD_PATTERN, text)]
+                for span in taken:
+                    rows.append(row)
+                    texts.append(text[words[span["first_word"]][0]:words[span["first_word"] + span["n_words"] - 1][1]])
+            found = batch.iloc[rows].drop(columns="taken").assign(text=texts)
+            yield found.assign(n_chars=found["text"].str.len()) if "n_chars" in found else found
+
+    taken = spans.groupBy("row_key").agg(F.collect_list(F.struct("first_word", "n_words")).alias("taken"))
+    once = documents.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    if documents.select("doc_id").distinct().count() < documents.count():
+        once = once.dropDuplicates(["row_key"])
+    return (once.join(taken, "row_key").select(*documents.columns, "taken")
+            .mapInPandas(cut, documents.schema))
+
+
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words the mix takes from every document, next to its source's size and target."""
     sizes, spans = mix_sources(read_table(spark, tables_dir, "documents", "doc_id", "text", "source"))
