@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -17,17 +18,34 @@ from spokewise.llm.common import durable, read_table
 END_OF_DOCUMENT = 0
 # Separates words in one call of the tokenizer; it becomes a single token of its own.
 MARK = "\x01"
+# A comma or full stop that closes a lower-case word; it is a token of its own.
+CLOSING = re.compile("(?<=[a-zß-öø-ÿ])([.,])(?=[ \n]|$)")
+
+
+class Vocabulary(dict):
+    """Number of every word seen, in order of first sight; new ones gather in ``unseen``."""
+
+    def __init__(self):
+        super().__init__({"": 0})
+        self.unseen: list[str] = []
+
+    def __missing__(self, word: str) -> int:
+        self.unseen.append(word)
+        self[word] = number = len(self)
+        return number
 
 
 class WordTokenizer:
-    """Token ids of texts for a tokenizer that never joins tokens across a space or line end.
+    """Token ids of texts for a tokenizer that lower-cases and never joins tokens across a space or line end.
 
-    Every distinct word is tokenized once and remembered; at most ``most_words`` are held.
+    Every distinct word is tokenized once and remembered; at most about ``most_words`` are held.
     """
 
-    def __init__(self, path: str, most_words: int = 500_000):
+    def __init__(self, path: str, most_words: int = 1_000_000):
         from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer, self.plain = Tokenizer.from_file(path), Tokenizer.from_file(path)
+        # Lower-case Latin-1 text is what the normalizer would make of it.
+        self.plain.normalizer = None
         self.most_words = most_words
         self.mark = self._encode(MARK)
         if len(self.mark) != 1:
@@ -35,41 +53,50 @@ class WordTokenizer:
         self._clear()
 
     def _clear(self) -> None:
-        self.number = {"": 0}
-        self.ids, self.lengths = [np.zeros(0, dtype=np.uint32)], [np.zeros(1, dtype=np.int64)]
+        self.words = Vocabulary()
+        self.ids, self.lengths = np.zeros(0, dtype=np.uint32), np.zeros(1, dtype=np.int64)
 
     def _encode(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
-
-    def _learn(self, words: list[str]) -> None:
-        for start in range(0, len(words), 1000):
-            some = words[start:start + 1000]
-            ids = self._encode(f" {MARK} ".join(some))
+        tokenizer = self.plain if is_latin(text) and text == text.lower() else self.tokenizer
+        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype=np.uint32)
+
+    def _learn(self) -> None:
+        words, self.words.unseen = self.words.unseen, []
+        found, lengths = [self.ids], [self.lengths]
+        for start in range(0, len(words), 200):
+            ids = self._encode(f" {MARK} ".join(words[start:start + 200]))
             ends = np.append(np.flatnonzero(ids == self.mark[0]), len(ids))
-            self.ids.append(ids[ids != self.mark[0]])
-            self.lengths.append(np.diff(ends, prepend=-1) - 1)
-            self.number.update(zip(some, range(len(self.number), len(self.number) + len(some))))
+            found.append(ids[ids != self.mark[0]])
+            lengths.append(np.diff(ends, prepend=-1) - 1)
+        self.ids, self.lengths = np.concatenate(found), np.concatenate(lengths)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text, the same as the tokenizer gives for it."""
-        plain = [text for text in texts if MARK not in text]
-        split = [text.replace("\n", " ").split(" ") for text in plain]
-        words = [word for own in split for word in own]
-        if len(self.number) > self.most_words:
+        if len(self.words) > self.most_words:
             self._clear()
-        self._learn([word for word in dict.fromkeys(words) if word not in self.number])
-        if len(self.ids) > 1:
-            self.ids, self.lengths = [np.concatenate(self.ids)], [np.concatenate(self.lengths)]
-        lengths = self.lengths[0]
-        starts = np.cumsum(lengths) - lengths
-        used = np.fromiter(map(self.number.__getitem__, words), dtype=np.int64, count=len(words))
-        counts = lengths[used]
+        words, ends = [], []
+        for text in texts:
+            if MARK not in text:
+                if is_latin(text):
+                    text = CLOSING.sub(r" \1", text.lower())
+                words += text.replace("\n", " ").split(" ")
+            ends.append(len(words))
+        used = np.fromiter(map(self.words.__getitem__, words), dtype=np.int64, count=len(words))
+        self._learn()
+        starts = np.cumsum(self.lengths) - self.lengths
+        counts = self.lengths[used]
         before = np.cumsum(counts) - counts
-        flat = self.ids[0][np.repeat(starts[used] - before, counts) + np.arange(counts.sum())]
-        ends = np.cumsum([len(own) for own in split], dtype=np.int64)
-        cuts = np.append(before, counts.sum())[ends[:-1]] if len(ends) else []
-        found = iter(np.split(flat, cuts))
-        return [next(found) if MARK not in text else self._encode(text) for text in texts]
+        flat = self.ids[np.repeat(starts[used] - before, counts) + np.arange(counts.sum())]
+        found = np.split(flat, np.append(before, counts.sum())[ends[:-1]])
+        return [self._encode(text) if MARK in text else ids for text, ids in zip(texts, found)]
+
+
+def is_latin(text: str) -> bool:
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return False
+    return True
 
 
 @lru_cache(maxsize=1)
