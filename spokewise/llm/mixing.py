@@ -128,7 +128,8 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, shar
               .withColumn("from", F.greatest("start", F.col("block") * block_words))
               .select("source_no", "block", "row_id", "doc_id", "row_key", (F.col("from") - F.col("start")).alias("first_word"),
                       (F.least(last + 1, (F.col("block") + 1) * block_words) - F.col("from")).alias("n_words")))
-    spans = drawn.join(pieces, ["source_no", "block"]).select(
+    # The slots come from a small table of counts, so Spark would take them for small enough to broadcast.
+    spans = drawn.hint("merge").join(pieces, ["source_no", "block"]).select(
         "shard", "place", "row_id", "doc_id", "row_key", "first_word", "n_words")
     return rows.drop("source_no"), spans
 
