@@ -13,7 +13,10 @@ MICROS_PER_HOUR = 3_600_000_000
 
 def utc_date(ts: Column) -> Column:
     """Calendar day of a timestamp in UTC."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
+    # Whole-number arithmetic: as a double, the last moments of far-off days round up to the next day.
+    micros = F.unix_micros(ts)
+    return F.date_from_unix_date(F.call_function(
+        "div", micros - F.pmod(micros, F.lit(MICROS_PER_DAY)), F.lit(MICROS_PER_DAY)).cast("int"))
 
 
 def utc_hour(ts: Column) -> Column:
@@ -38,6 +41,11 @@ def as_utc_datetime(value) -> dt.datetime:
     raise TypeError(f"not a date or time: {value!r}")
 
 
+def time_or_now(value=None) -> dt.datetime:
+    """``value`` as aware UTC; the current time if it is None."""
+    return dt.datetime.now(dt.timezone.utc) if value is None else as_utc_datetime(value)
+
+
 def as_date(value) -> dt.date:
     if isinstance(value, dt.datetime):
         return as_utc_datetime(value).date()

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 PRICE_DELIMITERS = "[,;|]"
 
 # Integer text: an optional sign, then one or more ASCII digits, nothing else.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
 
-# One CSV field after a line start or a comma: either a double-quoted field, in
-# which a doubled quote stands for one quote, or a run of non-comma characters.
-CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One CSV field after a comma: either a double-quoted field, in which a doubled
+# quote stands for one quote, or a run of non-comma characters. The possessive
+# quantifiers keep long fields from using up the matcher's stack.
+CSV_FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
 
 
 def split_fields(text: Column, pattern: str, max_fields: int) -> Column:
@@ -46,7 +47,8 @@ def integer_text_value(text: Column) -> Column:
 
 def _unquote(raw: Column) -> Column:
     inner = raw.substr(F.lit(2), F.length(raw) - 2)
-    return F.when(raw.rlike('^".*"$'), F.regexp_replace(inner, '""', '"')).otherwise(raw)
+    quoted = (F.length(raw) > 1) & raw.startswith('"') & raw.endswith('"')
+    return F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(raw)
 
 
 def csv_fields(line: Column) -> Column:
@@ -55,5 +57,6 @@ def csv_fields(line: Column) -> Column:
     Commas inside double quotes do not separate fields, and ``""`` inside quotes
     is a literal quote. Empty fields become null.
     """
-    raw = F.regexp_extract_all(line, F.lit(CSV_FIELD), 1)
+    # With a comma in front, the first field is matched like the others, also when it is empty.
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD), 1)
     return F.transform(raw, lambda f: empty_to_null(_unquote(f)))

@@ -60,7 +60,7 @@ def forecast_pipeline() -> Pipeline:
     assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in cats] + ["temperature", "temperature_sq"],
                                 outputCol="features")
     model = LinearRegression(featuresCol="features", labelCol="minutes", regParam=REGULARISATION,
-                             elasticNetParam=0.0, solver="normal")
+                             elasticNetParam=0.0, solver="auto")
     return Pipeline(stages=[*indexers, encoder, assembler, model])
 
 

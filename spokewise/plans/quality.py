@@ -26,7 +26,7 @@ from spokewise.sources.tables import read_table
 
 PRICE_LOW, PRICE_HIGH = 100, 1000   # the normal EUR price range of a bike
 # Digits with at most one decimal point, and at least one digit.
-PLAIN_DECIMAL = r"^([0-9]+\.?[0-9]*|\.[0-9]+)$"
+PLAIN_DECIMAL = r"\A([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 
 def _first_reason(*cases: tuple[Column, str], default: str | None = None) -> Column:

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from spokewise.functions.dates import as_date, iso_weekday
-from spokewise.functions.numbers import RATE, convert_currency, round_half_away
+from spokewise.functions.numbers import PRICE_EUR, RATE, convert_currency
 from spokewise.operators.joins import broadcast_if_bounded
 from spokewise.plans.enrich import CZK_SQL, MAX_BROADCAST_DAYS, day_rates
 from spokewise.plans.ingest import (
@@ -137,19 +138,29 @@ def bike_price_cross_currency(bikes: DataFrame, rates: DataFrame, day=VALUATION_
                                                                       F.col("rate")).alias("price"))
 
 
-# Below this size a double quotient is far closer to the exact one (relative error
-# about 1e-16) than a decimal quotient, which Spark's 38-digit limit cuts to 6
-# decimals here and which can then round a near-tie the wrong way.
-DOUBLE_QUOTIENT_LIMIT = 1_000_000_000
+def cross_rate_price(price, base_rate, rate):
+    """price x base_rate / rate rounded to cents, halves away from zero, as decimal(38,2).
+
+    A decimal quotient keeps too few digits to tell a tie from a near-tie. So the
+    division is done in whole numbers, first for the price's whole part, then for
+    what is left of it together with the fraction; no intermediate passes 38 digits.
+    """
+    def whole(value, digits: int):
+        return value.cast(DecimalType(digits, 0))
 
+    def divided(value, by):
+        return (value - value % by) / by
 
-def cross_rate_price(price, base_rate, rate):
-    """price x base_rate / rate rounded to cents, halves away from zero, as decimal(38,2)."""
-    as_decimal = F.try_divide(price * base_rate, rate)
-    as_double = F.try_divide(price.cast("double") * base_rate.cast("double"), rate.cast("double"))
-    cents = F.when(F.abs(as_decimal) < F.lit(DOUBLE_QUOTIENT_LIMIT), round_half_away(as_double, 2)) \
-        .otherwise(round_half_away(as_decimal, 2))
-    return cents.cast(DecimalType(38, 2))
+    cents_scale, price_scale, rate_scale = (F.lit(Decimal(10) ** n) for n in (2, PRICE_EUR.scale, RATE.scale))
+    size = F.abs(price)
+    units = whole(F.floor(size), PRICE_EUR.precision - PRICE_EUR.scale)
+    fraction = whole((size - units) * price_scale, PRICE_EUR.scale)
+    base, by = whole(base_rate * rate_scale, RATE.precision), F.nullif(whole(rate * rate_scale, RATE.precision), F.lit(0))
+    product = units * base
+    rest = (whole(product % by, RATE.precision) * price_scale + fraction * base) * cents_scale
+    share = by * price_scale
+    cents = divided(product, by) * cents_scale + divided(rest, share) + F.when((rest % share) * 2 >= share, 1).otherwise(0)
+    return (F.when(price < 0, -cents).otherwise(cents).cast(DecimalType(38, 0)) / cents_scale).cast(DecimalType(38, 2))
 
 
 def _sheets(spark, d):
@@ -171,13 +182,12 @@ def refresh_currencies(spark: SparkSession, sheets: DataFrame, target: DataFrame
     ``target`` None means the currencies table is still empty. Returns the
     mapping; the new target is written below ``root``.
     """
-    from spokewise.plans.refresh import REFRESH_NOW
     from spokewise.plans.upserts import upsert_table
     mapping = currency_mapping(parse_rate_sheet_rows(sheets))
     stored = write_table(mapping, f"{root.rstrip('/')}/currency_mapping")
     mapping = spark.read.parquet(stored)
     upsert_table(spark, CURRENCIES, CURRENCIES.empty(spark) if target is None else target,
-                 mapping.select(*CURRENCIES.data_columns), root, now or REFRESH_NOW)
+                 mapping.select(*CURRENCIES.data_columns), root, now)
     return mapping
 
 

@@ -14,11 +14,10 @@ from spokewise.sources.tables import read_table
 
 # Accuracy settings of the approximate reports.
 # HLL sketch size (log2 of buckets): exact while a group is small (the sketch keeps
-# its coupons), about 0.4% relative standard error once it turns into a dense sketch.
-DISTINCT_SKETCH_LG_K = 16
+# its coupons), about 0.8% relative standard error once it turns into a dense sketch.
+DISTINCT_SKETCH_LG_K = 14
 QUANTILE_ACCURACY = 10_000          # percentile_approx: rank error <= 1 / accuracy of the group
 HEAVY_STATION_SHARE = 0.01          # a heavy station starts at least this share of all trips
-MAX_PLAUSIBLE_MINUTES = 1_000_000_000  # longer durations cannot change a delay's sign
 
 
 def duplicate_trip_deliveries(trips: DataFrame) -> DataFrame:
@@ -35,10 +34,10 @@ def duplicate_trip_deliveries(trips: DataFrame) -> DataFrame:
 
 def late_trip_arrivals(trips: DataFrame) -> DataFrame:
     """Per UTC start day, records that arrived 24 hours or more after the trip ended."""
-    minutes = F.least(F.greatest(F.coalesce(F.col("duration_minutes"), F.lit(0)), F.lit(0)),
-                      F.lit(MAX_PLAUSIBLE_MINUTES))
-    end_micros = F.unix_micros("start_time") + minutes * F.lit(60_000_000)
-    delay = F.unix_micros("loaded_at") - end_micros
+    # A trip whose end is past the range of timestamps cannot have ended before it was loaded.
+    minutes = F.greatest(F.coalesce(F.col("duration_minutes"), F.lit(0)), F.lit(0))
+    end_micros = F.try_add(F.unix_micros("start_time"), F.try_multiply(minutes, F.lit(60_000_000)))
+    delay = F.try_subtract(F.unix_micros("loaded_at"), end_micros)
     late = trips.select(utc_date(F.col("start_time")).alias("date"), delay.alias("delay"), "loaded_at") \
         .where(F.col("delay") >= F.lit(MICROS_PER_DAY))
     return (late.groupBy("date")
