@@ -3,10 +3,11 @@
     python -m spokewise jobs
     python -m spokewise run enrich_usage --tables /data/feeds --out /data/out/enriched
     spark-submit --py-files spokewise.zip spokewise/__main__.py refresh --tables s3://bucket/feeds \
-        [--root s3://bucket/runs/2025-03-01]
+        --warehouse s3://bucket/warehouse [--now 2025-03-01T00:00:00]
 
 ``run`` writes the job's result as Parquet to ``--out`` (or shows its first rows).
-``refresh`` resumes the run in ``--root`` when that folder holds a stopped run.
+``refresh`` continues from the targets that the last refresh left in ``--warehouse``,
+and first finishes a refresh that stopped there.
 """
 
 from __future__ import annotations
@@ -43,7 +44,8 @@ def main(argv=None) -> None:
     run.add_argument("--out")
     refresh = sub.add_parser("refresh", help="run or resume a full refresh")
     refresh.add_argument("--tables", required=True)
-    refresh.add_argument("--root")
+    refresh.add_argument("--warehouse", required=True)
+    refresh.add_argument("--now", help="time of the refresh (UTC); the current time unless given")
     refresh.add_argument("--until")
     args = parser.parse_args(argv)
 
@@ -58,8 +60,8 @@ def main(argv=None) -> None:
         else:
             df.show(20, truncate=False)
     else:
-        from spokewise.plans.refresh import refresh_warehouse
-        done = refresh_warehouse(spark, args.tables, root=args.root, until=args.until)
+        from spokewise.plans.refresh import feeds_from_tables, refresh_stored
+        done = refresh_stored(spark, feeds_from_tables(spark, args.tables), args.warehouse, args.now, args.until)
         print("run folder", done.root)
         for step, info in sorted(done.journal.finished().items()):
             print(step, info)

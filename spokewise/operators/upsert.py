@@ -106,6 +106,16 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], value_cols
     return updated.unionByName(inserts.select(*[insert_col(c) for c in target.columns]))
 
 
+def upsert_into(spec, target: DataFrame, source: DataFrame, now, source_rows: int | None = None) -> DataFrame:
+    """``upsert`` by the keys and values of a table spec, whose ``null_equal`` keys match null with null."""
+    # A struct is never null itself, and two structs that hold null are equal.
+    wrapped = {f"_{key}": F.struct(key) for key in spec.null_equal}
+    keys = [f"_{key}" if key in spec.null_equal else key for key in spec.keys]
+    values = [*spec.values, *(key for key in spec.null_equal if key not in spec.values)]
+    return upsert(target.withColumns(wrapped), source.withColumns(wrapped), keys, values, now,
+                  source_rows=source_rows).drop(*wrapped)
+
+
 def upsert_changes(target: DataFrame, source: DataFrame, keys: Sequence[str],
                    value_cols: Sequence[str],
                    max_broadcast_keys: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

@@ -19,7 +19,6 @@ from spokewise.operators.joins import broadcast_if_bounded
 from spokewise.operators.upsert import upsert, upsert_result_sql
 from spokewise.plans.enrich import MAX_BROADCAST_DAYS
 from spokewise.plans.params import BIKE_TYPE, SINCE, STATION_STATUS
-from spokewise.plans.refresh import REFRESH_NOW
 from spokewise.plans.upserts import read_date_partitioned, upsert_touched_days, write_date_partitioned
 from spokewise.plans.usage import (
     DAILY_ROUND_TRIP_USAGE_SQL, MAX_BROADCAST_STATIONS, active_station_ids, counting_trips, daily_round_trip_usage,
@@ -49,7 +48,7 @@ def usage_for_days(trips: DataFrame, stations: DataFrame, days: DataFrame, **usa
 
 
 def incremental_usage_refresh(spark: SparkSession, trips: DataFrame, stations: DataFrame, target_path: str,
-                              root: str, mark=LOAD_MARK, now=REFRESH_NOW) -> DataFrame:
+                              root: str, mark=LOAD_MARK, now=None) -> DataFrame:
     """Recompute usage for days touched by trips loaded after ``mark`` and upsert it in place.
 
     The usage target at ``target_path`` is partitioned by day, so only the
@@ -70,13 +69,13 @@ def recorded_mark(spark: SparkSession, root: str):
     return None if row is None else row["mark"]
 
 
-def incremental_usage_refresh_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+def incremental_usage_refresh_from_tables(spark: SparkSession, tables_dir: str, now=None) -> DataFrame:
     """Start a day-partitioned usage target from the stored history, then refresh it incrementally."""
     root = new_run_dir(spark, "incremental_usage")
     target = write_date_partitioned(read_table(spark, tables_dir, "usage_history").select(*USAGE.schema.fieldNames()),
                                     f"{root}/targets/usage")
     return incremental_usage_refresh(spark, read_table(spark, tables_dir, "trips"),
-                                     read_table(spark, tables_dir, "stations"), target, root)
+                                     read_table(spark, tables_dir, "stations"), target, root, now=now)
 
 
 def _key_cols() -> list[Column]:
@@ -199,7 +198,7 @@ def replay_daily_refreshes_stepwise(spark: SparkSession, trips: DataFrame, stati
 
 
 # Expected-result SQL (DuckDB, feed tables as views): the usage target after the
-# incremental refresh with the default mark and refresh time.
+# incremental refresh with the default mark at 2025-03-01 00:00 UTC.
 INCREMENTAL_USAGE_REFRESH_SQL = upsert_result_sql(
     "SELECT * FROM usage_history",
     f"""SELECT * FROM ({DAILY_ROUND_TRIP_USAGE_SQL}) u WHERE u.date IN (

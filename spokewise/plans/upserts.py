@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokewise.functions.dates import time_or_now
 from spokewise.operators.upsert import upsert, upsert_result_sql
+from spokewise.operators.joins import broadcast_if_bounded
 from spokewise.plans.ingest import INGEST_BIKE_PRICES_SQL, ingest_bike_prices
-from spokewise.plans.refresh import REFRESH_NOW
 from spokewise.plans.usage import DAILY_ROUND_TRIP_USAGE_SQL, daily_round_trip_usage
 from spokewise.schemas import BIKES, USAGE, TableSpec
 from spokewise.session import new_run_dir
@@ -15,40 +18,45 @@ from spokewise.sinks import StepJournal, write_table, write_table_counted
 from spokewise.sources.tables import read_table
 
 
+log = logging.getLogger("spokewise")
+
+
 def upsert_table(spark: SparkSession, spec: TableSpec, target: DataFrame, source: DataFrame,
-                 root: str, now=REFRESH_NOW) -> DataFrame:
-    """Stage ``source``, merge it into ``target`` at ``now`` and write the new target.
+                 root: str, now=None, also_staged: tuple[str, ...] = ()) -> DataFrame:
+    """Stage ``source``, merge it into ``target`` at ``now`` (the current time unless given) and write the new target.
 
     The merge runs from the staged copy, so its size check and the merge read the
     same rows without recomputing them. A multiple match fails the write job
-    before anything is committed. Returns the written target.
+    before anything is committed. ``also_staged`` names columns of ``source`` that only the
+    staging table keeps. Returns the written target.
     """
     root = root.rstrip("/")
     staged = f"{root}/staging/{spec.name}"
-    rows = write_table_counted(source.select(*spec.data_columns), staged)
+    rows = write_table_counted(source.select(*spec.data_columns, *also_staged), staged)
+    log.info("staged %s: %d rows", spec.name, rows)
     merged = upsert(target.select(*spec.schema.fieldNames()), spark.read.parquet(staged),
-                    spec.keys, spec.values, now, source_rows=rows)
+                    spec.keys, spec.values, time_or_now(now), source_rows=rows)
     path = write_table(merged, f"{root}/targets/{spec.name}")
     return spark.read.parquet(path)
 
 
-def upsert_bikes_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+def upsert_bikes_from_tables(spark: SparkSession, tables_dir: str, now=None) -> DataFrame:
     """Merge the ingested price files into the stored bike registry."""
     return upsert_table(spark, BIKES, read_table(spark, tables_dir, "bike_registry"),
                         ingest_bike_prices(read_table(spark, tables_dir, "bike_price_lines")),
-                        new_run_dir(spark, "upsert_bikes"))
+                        new_run_dir(spark, "upsert_bikes"), now)
 
 
-def upsert_usage_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+def upsert_usage_from_tables(spark: SparkSession, tables_dir: str, now=None) -> DataFrame:
     """Merge recomputed daily usage into the stored usage history (minutes replaced)."""
     usage = daily_round_trip_usage(read_table(spark, tables_dir, "trips"),
                                    read_table(spark, tables_dir, "stations"))
     return upsert_table(spark, USAGE, read_table(spark, tables_dir, "usage_history"), usage,
-                        new_run_dir(spark, "upsert_usage"))
+                        new_run_dir(spark, "upsert_usage"), now)
 
 
 # Expected-result SQL (DuckDB, feed tables as views) stating what the upsert jobs return,
-# with ``now`` at the default refresh time.
+# with ``now`` at 2025-03-01 00:00 UTC.
 NOW_SQL = "TIMESTAMPTZ '2025-03-01 00:00:00+00'"
 
 UPSERT_BIKES_SQL = upsert_result_sql("SELECT * FROM bike_registry", INGEST_BIKE_PRICES_SQL, BIKES.keys,
@@ -60,6 +68,7 @@ UPSERT_USAGE_SQL = upsert_result_sql("SELECT * FROM usage_history", DAILY_ROUND_
 
 PERIOD = "period"          # partition column of period-partitioned targets
 DEFAULT_GRAIN = "month"    # one folder per month; "day" gives one per day
+MAX_BROADCAST_PERIODS = 100_000
 
 
 def with_period(df: DataFrame, grain: str = DEFAULT_GRAIN) -> DataFrame:
@@ -86,7 +95,7 @@ def read_date_partitioned(spark: SparkSession, spec: TableSpec, path: str) -> Da
 
 
 def upsert_touched_days(spark: SparkSession, spec: TableSpec, target_path: str, source: DataFrame, root: str,
-                        now=REFRESH_NOW, journal: StepJournal | None = None, grain: str = DEFAULT_GRAIN) -> str:
+                        now=None, journal: StepJournal | None = None, grain: str = DEFAULT_GRAIN) -> str:
     """Upsert ``source`` into a period-partitioned target, rewriting only the periods it touches.
 
     The target's keys include the date, so rows of other periods can neither
@@ -105,8 +114,8 @@ def upsert_touched_days(spark: SparkSession, spec: TableSpec, target_path: str,
         src = spark.read.parquet(staged_source)
         periods = with_period(src.select("date"), grain).select(PERIOD).distinct()
         current = spark.read.parquet(target_path)
-        touched = current.join(F.broadcast(periods), current[PERIOD].eqNullSafe(periods[PERIOD]), "left_semi")
-        merged = upsert(touched.select(*spec.schema.fieldNames()), src, spec.keys, spec.values, now,
+        touched = current.join(broadcast_if_bounded(periods, MAX_BROADCAST_PERIODS), current[PERIOD].eqNullSafe(periods[PERIOD]), "left_semi")
+        merged = upsert(touched.select(*spec.schema.fieldNames()), src, spec.keys, spec.values, time_or_now(now),
                         source_rows=rows)
         by_period_ranges(with_period(merged, grain)).write.mode("overwrite").partitionBy(PERIOD).parquet(
             staged_periods)

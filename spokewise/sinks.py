@@ -10,16 +10,11 @@ from __future__ import annotations
 
 import json
 import logging
-
-import os
 import threading
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.session import is_local_path, local_path
-
 log = logging.getLogger("spokewise")
 
 
@@ -36,23 +31,24 @@ def create_tables(spark: SparkSession, root: str, specs) -> dict[str, str]:
 
     Tables that already exist are left as they are.
     """
-    paths = {}
+    paths = {spec.name: f"{root.rstrip('/')}/{spec.name}" for spec in specs}
     for spec in specs:
-        path = f"{root.rstrip('/')}/{spec.name}"
-        if not table_exists(spark, path):
-            spec.empty(spark).write.mode("overwrite").parquet(path)
-        paths[spec.name] = path
+        spec.empty(spark).write.mode("ignore").parquet(paths[spec.name])
     return paths
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    if is_local_path(path):
-        return os.path.isdir(local_path(path))
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except AnalysisException:
-        return False
+def describe_tables(spark: SparkSession, root: str, specs) -> DataFrame:
+    """One row per column of each table of ``specs`` below ``root``: its place, type, whether it is a key, and the table's rows."""
+    described = None
+    for spec in specs:
+        table = spark.read.parquet(f"{root.rstrip('/')}/{spec.name}")
+        columns = F.array(*(F.struct(F.lit(k).alias("position"), F.lit(f.name).alias("column_name"),
+                                     F.lit(f.dataType.simpleString()).alias("column_type"), F.lit(f.name in spec.keys).alias("is_key"))
+                            for k, f in enumerate(table.schema.fields, 1)))
+        rows = (table.agg(F.count("*").alias("table_rows")).withColumn("column", F.explode(columns))
+                .select(F.lit(spec.name).alias("table_name"), "column.*", "table_rows"))
+        described = rows if described is None else described.union(rows)
+    return described
 
 
 def write_table_counted(df: DataFrame, path: str) -> int:
@@ -66,57 +62,40 @@ def write_table_counted(df: DataFrame, path: str) -> int:
 class StepJournal:
     """Finished steps of one job run, kept as small JSON records below ``root``.
 
-    On a local folder the records are plain files, written to a temporary name
-    and renamed into place; on cluster storage each record is a one-row JSON
-    dataset written by Spark.
+    The records lie on the same file system as the run's tables. Each is written to a
+    temporary name and renamed into place.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = f"{root.rstrip('/')}/_journal"
-        self.local = is_local_path(self.root)
         self._done: dict[str, dict] | None = None
         self._lock = threading.Lock()
 
-    def _read_local(self) -> dict[str, dict]:
-        folder = local_path(self.root)
-        if not os.path.isdir(folder):
-            return {}
-        done = {}
-        for name in os.listdir(folder):
-            if name.endswith(".json"):
-                with open(os.path.join(folder, name)) as fh:
-                    record = json.load(fh)
-                done[record["step"]] = record["info"]
-        return done
-
-    def _read_remote(self) -> dict[str, dict]:
-        try:
-            rows = self.spark.read.schema("step string, info string").json(f"{self.root}/*").collect()
-        except AnalysisException:
-            return {}
-        return {r["step"]: json.loads(r["info"]) for r in rows}
+    def _open(self, name: str):
+        """The file system of the journal, and one of its paths."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def finished(self) -> dict[str, dict]:
         with self._lock:
             if self._done is None:
-                self._done = self._read_local() if self.local else self._read_remote()
+                files, records = self._open("*.json")
+                some = files.globStatus(records)
+                found = self.spark.read.text(f"{self.root}/*.json", wholetext=True).collect() if some else []
+                records = [json.loads(row["value"]) for row in found]
+                self._done = {record["step"]: record["info"] for record in records}
             return self._done
 
     def is_done(self, step: str) -> bool:
         return step in self.finished()
 
     def mark(self, step: str, **info) -> None:
-        record = {"step": step, "info": info}
-        if self.local:
-            folder = local_path(self.root)
-            os.makedirs(folder, exist_ok=True)
-            tmp = os.path.join(folder, f".{step}.json.tmp")
-            with open(tmp, "w") as fh:
-                json.dump(record, fh, default=str)
-            os.replace(tmp, os.path.join(folder, f"{step}.json"))
-        else:
-            row = self.spark.createDataFrame([(step, json.dumps(info, default=str))], "step string, info string")
-            row.coalesce(1).write.mode("overwrite").json(f"{self.root}/{step}")
-        self.finished()[step] = info
+        self.finished()
+        files, draft = self._open(f".{step}.tmp")
+        stream = files.create(draft, True)
+        stream.write(bytearray(json.dumps({"step": step, "info": info}, default=str), "utf-8"))
+        stream.close()
+        files.rename(draft, self._open(f"{step}.json")[1])
+        self._done[step] = info
         log.info("step %s done %s", step, info)

@@ -3,15 +3,15 @@ and a parallel, paced fetch that lands every document once."""
 
 from __future__ import annotations
 
-import datetime as dt
 import time
 from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
-from spokewise.functions.dates import as_date, day_month_year_text
+from spokewise.functions.dates import as_date, day_month_year_text, time_or_now, utc_timestamp_lit
+from spokewise.session import shared_dir
 
 # Request address of the daily rate sheet; '{d}' becomes the day as dd.mm.yyyy.
 RATE_FEED_TEMPLATE = "https://rates.example.test/daily.txt?date={d}"
@@ -52,64 +52,70 @@ def request_urls(days: DataFrame, template: str = RATE_FEED_TEMPLATE) -> DataFra
                        F.concat(F.lit(left), text, F.lit(right)).alias("url"))
 
 
+class FetchError(RuntimeError):
+    """Some requests of a landing run failed; what the others got has been landed."""
+
+
 def fetch_documents(requests: DataFrame, fetch: Callable[[str], bytes | str | None],
                     partitions: int = 8, pause_seconds: float = 0.0, retries: int = 2,
                     backoff_seconds: float = 1.0) -> DataFrame:
-    """Fetch the ``url`` of every row of ``requests(date, url)`` on the executors.
-
-    ``fetch`` returns the document (bytes are decoded as UTF-8) or None when the
-    feed has no document for that address; such rows are left out. Requests are
-    spread over ``partitions`` tasks, and each task pauses ``pause_seconds``
-    between its own requests to stay polite to the feed. A request that raises is
-    tried again up to ``retries`` times, waiting ``backoff_seconds`` doubled each
-    time; then the task fails and Spark's task retry takes over.
+    """Fetch the ``url`` of every row of ``requests`` on the executors.
+
+    Returns the columns of ``requests`` with ``body`` and ``error``. ``fetch`` returns the
+    document (bytes are decoded as UTF-8) or None when the feed has no document for
+    that address; such rows are left out. Requests are spread over ``partitions``
+    tasks, and each task pauses ``pause_seconds`` between its own requests to stay
+    polite to the feed. A request that raises is tried again up to ``retries`` times,
+    waiting ``backoff_seconds`` doubled each time; then its row has the ``error`` and no body.
     """
     def fetch_with_retries(url):
         wait = backoff_seconds
         for attempt in range(retries + 1):
             try:
-                return fetch(url)
-            except Exception:
+                document = fetch(url)
+                return document.decode("utf-8") if isinstance(document, bytes) else document, None
+            except Exception as problem:
                 if attempt == retries:
-                    raise
+                    return None, f"{type(problem).__name__}: {problem}"
                 time.sleep(wait)
                 wait *= 2
 
     def run(batches):
         first = True
-        for pdf in batches:
-            bodies = []
-            for url in pdf["url"]:
+        for batch in batches:
+            results = []
+            for url in batch["url"]:
                 if not first and pause_seconds:
                     time.sleep(pause_seconds)
                 first = False
-                doc = fetch_with_retries(url)
-                bodies.append(doc.decode("utf-8") if isinstance(doc, bytes) else doc)
-            out = pd.DataFrame({"request_date": pdf["date"], "body": bodies})
-            yield out[out["body"].notna()]
+                results.append(fetch_with_retries(url))
+            out = batch.assign(body=[body for body, _ in results], error=[error for _, error in results])
+            yield out[out["body"].notna() | out["error"].notna()]
 
-    spread = requests.select("date", "url").repartition(partitions, "date")
-    return spread.mapInPandas(run, schema="request_date date, body string")
+    schema = StructType([*requests.schema.fields, StructField("body", StringType()), StructField("error", StringType())])
+    return requests.repartition(partitions, "url").mapInPandas(run, schema)
 
 
-def land_documents(spark: SparkSession, requests: DataFrame, fetch, landing_dir: str,
-                   partitions: int = 8, pause_seconds: float = 0.0, retries: int = 2) -> DataFrame:
+def land_documents(spark: SparkSession, requests: DataFrame, fetch, landing_dir: str, partitions: int = 8,
+                   pause_seconds: float = 0.0, retries: int = 2, now=None) -> DataFrame:
     """Fetch and store the documents of ``requests`` below ``landing_dir``, once each.
 
-    Days already landed are not requested again, so a retried or resumed job only
-    fetches what is missing. Returns the landed documents (request_date, body).
+    Addresses already landed are not requested again. Documents that arrive are landed
+    even when other requests fail; then FetchError names the failed addresses, and the
+    next run requests only what is missing. Returns the landed documents: the columns
+    of ``requests``, ``body`` and ``fetched_at`` (``now``, or the current time).
     """
-    landed_path = f"{landing_dir.rstrip('/')}/documents"
-    try:
-        landed = spark.read.parquet(landed_path)
-        have = landed.select(F.col("request_date").alias("date")).distinct()
-        todo = requests.join(have, "date", "left_anti")
-    except Exception:
-        todo = requests
-    fetched = fetch_documents(todo, fetch, partitions, pause_seconds, retries)
-    fetched.write.mode("append").parquet(landed_path)
-    return spark.read.parquet(landed_path)
-
-
-def to_date(value) -> dt.date:
-    return as_date(value)
+    landed = f"{landing_dir.rstrip('/')}/documents"
+    columns = StructType([*requests.schema.fields, StructField("body", StringType()), StructField("fetched_at", TimestampType())])
+    spark.createDataFrame([], columns).write.mode("ignore").parquet(landed)
+    missing = requests.join(spark.read.parquet(landed).select("url").distinct(), "url", "left_anti").select(*requests.columns)
+    shared_dir(spark)
+    # Stored once, so that no address is requested for the landing and again for the errors.
+    results = fetch_documents(missing, fetch, partitions, pause_seconds, retries).checkpoint()
+    (results.where("error is null").withColumn("fetched_at", utc_timestamp_lit(time_or_now(now)))
+     .select(*columns.fieldNames()).write.mode("append").parquet(landed))
+    failed = results.where("error is not null")
+    some = failed.orderBy("url").limit(20).collect()
+    if some:
+        raise FetchError(f"{failed.count()} requests failed, such as " + "; ".join(f"{r['url']} ({r['error']})" for r in some))
+    return spark.read.parquet(landed)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokewise.functions.text import PRICE_DELIMITERS, field_at, split_fields
+from spokewise.session import shared_dir
 
 PRICE_FIELDS = 3
 
@@ -53,16 +54,19 @@ def read_whole_files(spark: SparkSession, folder: str, glob: str | None = None)
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read headed text files line by line, keeping file order.
 
-    Returns source_file, line_no (1-based within each file) and line. Line numbers
+    Returns source_file (the full path, as files of different folders may share a
+    name), line_no (1-based within each file) and line. Line numbers
     come from each split's block offset and the row position within the split, so
     a file read in many splits still numbers its lines in order; only the per-file
     line offsets of splits (one row per split) meet in a window.
     """
+    shared_dir(spark)
+    # Stored once, so that numbering and result see the same splits.
     raw = (spark.read.text(path)
-           .select(F.col("_metadata.file_name").alias("source_file"),
+           .select(F.col("_metadata.file_path").alias("source_file"),
                    F.col("_metadata.file_block_start").alias("block_start"),
                    F.monotonically_increasing_id().alias("row_id"),
-                   F.regexp_replace("value", "\r$", "").alias("line")))
+                   F.regexp_replace("value", "\r$", "").alias("line")).checkpoint())
     per_split = (raw.groupBy("source_file", "block_start")
                  .agg(F.count(F.lit(1)).alias("n"), F.min("row_id").alias("first_row")))
     w = Window.partitionBy("source_file").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)

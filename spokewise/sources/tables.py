@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 # Raw feeds and prior targets the jobs read, by table name.
-FEED_TABLES = ("trips", "stations", "bike_price_lines", "rate_sheets", "weather_lines",
+FEED_TABLES = ("trips", "stations", "station_status_log", "bike_price_lines", "rate_sheets", "weather_lines",
                "bike_registry", "usage_history")
 
 
@@ -18,19 +18,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-class Tables:
-    """Lazy access to the feed tables of one folder: ``Tables(spark, d).trips``."""
-
-    def __init__(self, spark: SparkSession, tables_dir: str):
-        self.spark = spark
-        self.tables_dir = tables_dir
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_"):
-            raise AttributeError(name)
-        return read_table(self.spark, self.tables_dir, name)
-
-
 def sql_source(spark: SparkSession, text: str, tables: dict[str, DataFrame] | None = None,
                params: dict | None = None) -> DataFrame:
     """Run a stored SQL query over named DataFrames and use its result as a frame.

@@ -9,15 +9,6 @@ from spokewise.functions.numbers import AMOUNT
 from spokewise.functions.text import csv_fields
 from spokewise.operators.joins import broadcast_if_bounded
 
-# Header names the weather job keeps, and the column each becomes.
-WEATHER_COLUMNS = {
-    "name": "city",
-    "datetime": "date",
-    "temp": "temperature",
-    "conditions": "conditions",
-    "description": "description",
-}
-
 # At most this many files are broadcast as a header lookup; beyond it the
 # header table is joined by a shuffle on the file name.
 MAX_BROADCAST_FILES = 200_000

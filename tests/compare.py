@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-FEED_TABLES = ("trips", "stations", "bike_price_lines", "rate_sheets", "weather_lines",
+FEED_TABLES = ("trips", "stations", "station_status_log", "bike_price_lines", "rate_sheets", "weather_lines",
                "bike_registry", "usage_history")
 
 

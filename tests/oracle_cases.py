@@ -1,10 +1,20 @@
 """Queries paired with the expected-result SQL that states their result."""
 
+import datetime as dt
+from functools import partial
+
 from spokewise.plans import (
-    enrich, ingest, quality, rate_reports, refresh, trip_reports, upserts, usage, usage_reports, weather_reports,
+    enrich, ingest, quality, rate_reports, refresh, station_reports, trip_reports, upserts, usage, usage_reports, weather_reports,
 )
 
+NOW = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
+
 ORACLE_CASES = {
+    "usage_overcount": (station_reports.usage_overcount_from_tables, station_reports.USAGE_OVERCOUNT_SQL),
+    "bike_relocations": (station_reports.bike_relocations_from_tables, station_reports.BIKE_RELOCATIONS_SQL),
+    "station_stock_needs": (station_reports.station_stock_needs_from_tables, station_reports.STATION_STOCK_NEEDS_SQL),
+    "usage_by_station_status_period": (station_reports.usage_by_station_status_period_from_tables,
+                                       station_reports.USAGE_BY_STATION_STATUS_PERIOD_SQL),
     "split_price_lines": (ingest.split_price_lines_from_tables, ingest.SPLIT_PRICE_LINES_SQL),
     "ingest_bike_prices": (ingest.ingest_bike_prices_from_tables, ingest.INGEST_BIKE_PRICES_SQL),
     "ingest_rate_sheets": (ingest.ingest_rate_sheets_from_tables, ingest.INGEST_RATE_SHEETS_SQL),
@@ -72,9 +82,9 @@ ORACLE_CASES = {
                                     weather_reports.WEATHER_CONFLICTING_REPORTS_SQL),
     "weather_coverage_gaps": (weather_reports.weather_coverage_gaps_from_tables,
                               weather_reports.WEATHER_COVERAGE_GAPS_SQL),
-    "upsert_bikes": (upserts.upsert_bikes_from_tables, upserts.UPSERT_BIKES_SQL),
-    "upsert_usage": (upserts.upsert_usage_from_tables, upserts.UPSERT_USAGE_SQL),
-    "refresh_warehouse": (refresh.refresh_warehouse_from_tables, refresh.REFRESH_WAREHOUSE_SQL),
+    "upsert_bikes": (partial(upserts.upsert_bikes_from_tables, now=NOW), upserts.UPSERT_BIKES_SQL),
+    "upsert_usage": (partial(upserts.upsert_usage_from_tables, now=NOW), upserts.UPSERT_USAGE_SQL),
+    "refresh_warehouse": (partial(refresh.refresh_warehouse_from_tables, now=NOW), refresh.REFRESH_WAREHOUSE_SQL),
     "station_catalogue": (quality.station_catalogue_from_tables, quality.STATION_CATALOGUE_SQL),
     "station_status_history": (quality.station_status_history_from_tables, quality.STATION_STATUS_HISTORY_SQL),
 }

@@ -3,7 +3,9 @@
 import datetime as dt
 import os
 
-from spokewise.sources.feeds import calendar_days, land_documents, request_urls
+import pytest
+
+from spokewise.sources.feeds import FetchError, calendar_days, land_documents, request_urls
 
 
 def test_calendar_includes_both_ends_and_is_empty_when_reversed(spark):
@@ -50,7 +52,7 @@ def test_landing_fetches_each_document_once(spark, tmp_path):
     assert landed.count() == 8
     calls = fetch_calls(str(log_dir))
     assert len(calls) == 10 + 3 + 2
-    assert sorted(r.request_date.day for r in landed.collect()) == [1, 2, 4, 5, 7, 8, 10, 11]
+    assert sorted(r.date.day for r in landed.collect()) == [1, 2, 4, 5, 7, 8, 10, 11]
 
 
 def test_fetch_retries_transient_errors(spark, tmp_path):
@@ -68,3 +70,23 @@ def test_fetch_retries_transient_errors(spark, tmp_path):
     requests = request_urls(calendar_days(spark, "2024-01-01", "2024-01-04"))
     got = fetch_documents(requests, flaky, partitions=2, backoff_seconds=0.01).collect()
     assert sorted(r.body for r in got) == ["ok"] * 4
+
+
+def test_documents_land_even_when_others_fail(spark, tmp_path):
+    """A made-up feed that has no answer for the 2nd until the second run."""
+    log_dir = tmp_path / "calls"
+    log_dir.mkdir()
+    plain = make_fetch(str(log_dir))
+
+    def failing(url: str):
+        if "=02" in url:
+            raise ConnectionError("made-up failure")
+        return plain(url)
+
+    requests = request_urls(calendar_days(spark, "2024-01-01", "2024-01-05"))
+    first, second = dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 2)
+    with pytest.raises(FetchError, match="1 requests failed.*=02.01.2024"):
+        land_documents(spark, requests, failing, str(tmp_path / "landed"), retries=0, now=first)
+    landed = land_documents(spark, requests.where("day(date) <> 3"), plain, str(tmp_path / "landed"), now=second)
+    assert {r.date.day: r.fetched_at for r in landed.collect()} == {1: first, 2: second, 4: first, 5: first}
+    assert len(fetch_calls(str(log_dir))) == 4 + 1
