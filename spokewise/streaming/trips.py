@@ -3,27 +3,47 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from spokewise.operators.dedup import keep_last
+from spokewise.operators.joins import broadcast_if_bounded
 from spokewise.plans.usage import USAGE_KEYS, daily_round_trip_usage
+from spokewise.sinks import StepJournal
 from spokewise.streaming.feeds import run_to_end
 
 BATCH = "batch_id"
+RANGE = "trip_range"
+FILES_PER_RANGE = 8
+MAX_BROADCAST_RANGES = 100_000
 
 
 def land_trip_stream(trips_stream: DataFrame, landed_dir: str, checkpoint_dir: str,
-                     available_now: bool = True):
-    """Land streamed trip records, one latest version per trip per micro-batch.
+                     available_now: bool = True, trips_per_range: int = 5_000_000):
+    """Land streamed trip records in a table that holds one row per trip, its latest version.
 
-    Corrections are accepted however late they arrive: there is no watermark and
-    no state, each batch only reduces its own rows, and ``landed_trips`` keeps the
-    greatest loaded_at per trip across batches.
+    Corrections are accepted however late they arrive: there is no watermark and no
+    state. The table is partitioned by ranges of ``trips_per_range`` trip ids, and a batch
+    rewrites only the ranges it touches. The merged ranges are staged and journaled
+    before they are published, so a stopped batch publishes them again and loses nothing.
     """
     landed_dir = landed_dir.rstrip("/")
+    table = f"{landed_dir}/trips"
+    stored = StructType([*trips_stream.schema.fields, StructField(RANGE, LongType())])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        latest = keep_last(batch, ["trip_id"], ["loaded_at"])
-        latest.write.mode("overwrite").parquet(f"{landed_dir}/{BATCH}={batch_id}")
+        spark, staged = batch.sparkSession, f"{landed_dir}/staging/{batch_id}"
+        journal = StepJournal(spark, landed_dir)
+        if not journal.is_done(f"merged_{batch_id}"):
+            spark.createDataFrame([], stored).write.mode("ignore").partitionBy(RANGE).parquet(table)
+            latest = keep_last(batch, ["trip_id"], ["loaded_at"]).withColumn(RANGE, F.floor(F.col("trip_id") / trips_per_range))
+            touched = broadcast_if_bounded(latest.select(RANGE).distinct(), MAX_BROADCAST_RANGES)
+            before = spark.read.schema(stored).parquet(table).join(touched, RANGE, "left_semi")
+            merged = keep_last(before.unionByName(latest), ["trip_id"], ["loaded_at"])
+            merged.write.mode("overwrite").parquet(staged)
+            journal.mark(f"merged_{batch_id}")
+        (spark.read.schema(stored).parquet(staged).repartition(RANGE, F.pmod("trip_id", F.lit(FILES_PER_RANGE)))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(RANGE).parquet(table))
 
     writer = (trips_stream.writeStream.foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint_dir))
@@ -32,8 +52,7 @@ def land_trip_stream(trips_stream: DataFrame, landed_dir: str, checkpoint_dir: s
 
 def landed_trips(spark: SparkSession, landed_dir: str) -> DataFrame:
     """The landed trip table: per trip_id the delivered row with the greatest loaded_at."""
-    rows = spark.read.parquet(landed_dir).drop(BATCH)
-    return keep_last(rows, ["trip_id"], ["loaded_at"])
+    return spark.read.parquet(f"{landed_dir.rstrip('/')}/trips").drop(RANGE)
 
 
 def maintain_daily_usage(trips_stream: DataFrame, stations: DataFrame, updates_dir: str,
