@@ -1,10 +1,10 @@
 """Forecast each active station's daily round-trip minutes from weather and calendar.
 
-Training rows are station-days: every station with usage, on every day of the
-usage span (a day without usage is 0 minutes), with the city's temperature that
-day and calendar features. A linear model (station, ISO weekday and month as
-one-hot features, temperature and its square) is fitted by Spark ML on the days
-before ``cutoff`` and scores every station-day; the days from ``cutoff`` on are
+Training rows are station-days: every station that is active or has usage, on every
+day of the usage span (a day without usage is 0 minutes), with the city's temperature
+that day and calendar features. A linear model (the station's mean before ``cutoff``,
+ISO weekday and month as one-hot features, temperature and its square) is fitted by
+Spark ML on the days before ``cutoff`` and scores every station-day; the days from ``cutoff`` on are
 held out for measuring accuracy.
 """
 
@@ -23,7 +23,7 @@ from spokewise.operators.joins import broadcast_if_bounded
 from spokewise.plans.enrich import MAX_BROADCAST_DAYS, day_weather
 from spokewise.plans.ingest import ingest_weather
 from spokewise.plans.params import CITY
-from spokewise.plans.usage import daily_round_trip_usage
+from spokewise.plans.usage import active_station_ids, daily_round_trip_usage
 from spokewise.session import shared_dir
 from spokewise.sources.tables import read_table
 
@@ -31,16 +31,19 @@ FORECAST_CUTOFF = dt.date(2024, 7, 1)   # first held-out day
 REGULARISATION = 0.1
 
 
-def station_day_features(usage: DataFrame, weather: DataFrame, city: str = CITY) -> DataFrame:
-    """date, station_id, minutes (0 on days without usage), temperature, weekday, month."""
+def station_day_features(usage: DataFrame, weather: DataFrame, stations: DataFrame | None = None,
+                         city: str = CITY) -> DataFrame:
+    """For the stations of ``usage`` and the active ones of ``stations``: date, station_id, minutes (0 on days without usage), temperature, weekday, month."""
     shared_dir(usage.sparkSession)
     # One row per station-day; stored once because the span, the station list and
     # the grid all read it.
     per_day = usage.groupBy("date", "station_id").agg(F.sum("minutes_in_use").alias("minutes")).checkpoint()
     span = per_day.agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
     lo, hi = span.select("lo").scalar(), span.select("hi").scalar()
-    stations = per_day.select("station_id").distinct()
-    grid = stations.select("station_id", F.explode(F.sequence(lo, hi)).alias("date"))
+    places = per_day.select("station_id")
+    if stations is not None:
+        places = places.union(active_station_ids(stations))
+    grid = places.distinct().select("station_id", F.explode(F.sequence(lo, hi)).alias("date"))
     temps = broadcast_if_bounded(day_weather(weather, city), MAX_BROADCAST_DAYS)
     mean_temp = day_weather(weather, city).agg(F.avg(F.col("temperature").cast("double"))).scalar()
     return (grid.join(per_day, ["date", "station_id"], "left").join(temps, "date", "left")
@@ -52,12 +55,13 @@ def station_day_features(usage: DataFrame, weather: DataFrame, city: str = CITY)
 
 
 def forecast_pipeline() -> Pipeline:
-    cats = ["station_id", "weekday", "month"]
+    cats = ["weekday", "month"]
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep",
                               stringOrderType="alphabetAsc") for c in cats]
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in cats], outputCols=[f"{c}_oh" for c in cats],
                             handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in cats] + ["temperature", "temperature_sq"],
+    assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in cats]
+                                + ["station_mean", "temperature", "temperature_sq"],
                                 outputCol="features")
     model = LinearRegression(featuresCol="features", labelCol="minutes", regParam=REGULARISATION,
                              elasticNetParam=0.0, solver="auto")
@@ -65,11 +69,13 @@ def forecast_pipeline() -> Pipeline:
 
 
 def daily_minutes_forecast(usage: DataFrame, weather: DataFrame, cutoff=FORECAST_CUTOFF,
-                           city: str = CITY) -> DataFrame:
+                           city: str = CITY, stations: DataFrame | None = None) -> DataFrame:
     """Per station-day: actual and predicted minutes, and whether the day was held out."""
-    rows = station_day_features(usage, weather, city).withColumn(
-        "temperature_sq", F.col("temperature") * F.col("temperature"))
     held_out = F.col("date") >= F.lit(cutoff)
+    rows = station_day_features(usage, weather, stations, city)
+    means = rows.where(~held_out).groupBy("station_id").agg(F.avg("minutes").alias("station_mean"))
+    rows = (rows.join(means, "station_id", "left").fillna(0.0, ["station_mean"])
+            .withColumn("temperature_sq", F.col("temperature") * F.col("temperature")))
     model = forecast_pipeline().fit(rows.where(~held_out))
     scored = model.transform(rows)
     return scored.select("date", "station_id", "temperature", "weekday",
@@ -91,9 +97,9 @@ def forecast_accuracy(forecast: DataFrame) -> DataFrame:
 
 
 def daily_minutes_forecast_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    usage = daily_round_trip_usage(read_table(spark, tables_dir, "trips"),
-                                   read_table(spark, tables_dir, "stations"))
-    return daily_minutes_forecast(usage, ingest_weather(read_table(spark, tables_dir, "weather_lines")))
+    stations = read_table(spark, tables_dir, "stations")
+    usage = daily_round_trip_usage(read_table(spark, tables_dir, "trips"), stations)
+    return daily_minutes_forecast(usage, ingest_weather(read_table(spark, tables_dir, "weather_lines")), stations=stations)
 
 
 def forecast_accuracy_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
