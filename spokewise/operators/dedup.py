@@ -6,17 +6,24 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, DoubleType, IntegerType, LongType, TimestampType
 
+FIXED_WIDTH = (BooleanType, IntegerType, LongType, DoubleType, DateType, TimestampType)
 
-def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+
+def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str], ties_are_copies: bool = False) -> DataFrame:
     """One row per ``keys``: the row whose ``order`` columns compare greatest.
 
-    Null keys form one group. Runs as a hash aggregate with map-side partial
-    aggregation, so a key holding a large share of the rows is reduced on every
-    mapper before the shuffle instead of landing whole in one task.
+    Null keys form one group. The aggregation starts on the map side, so a key
+    holding a large share of the rows is reduced on every mapper before the shuffle
+    instead of landing whole in one task. Where rows equal in ``keys`` and ``order`` are
+    copies of each other, columns of numbers and times are picked one by one; that
+    runs as a hash aggregate, while rows with text have to be sorted.
     """
     keys = list(keys)
     rest = [c for c in df.columns if c not in keys]
+    if ties_are_copies and len(order) == 1 and all(isinstance(df.schema[c].dataType, FIXED_WIDTH) for c in df.columns):
+        return df.groupBy(*keys).agg(*(F.max_by(c, order[0]).alias(c) for c in rest)).select(*df.columns)
     last = F.max_by(F.struct(*rest), F.struct(*order))
     out = df.groupBy(*keys).agg(last.alias("_last"))
     return out.select(*[F.col(c) if c in keys else F.col(f"_last.{c}").alias(c) for c in df.columns])

@@ -20,7 +20,7 @@ from spokewise.plans.usage import (
     DAILY_ROUND_TRIP_USAGE_SQL, MAX_BROADCAST_STATIONS, active_station_ids, daily_round_trip_usage,
 )
 from spokewise.sources.price_files import split_price_lines
-from spokewise.session import new_run_dir
+from spokewise.session import new_run_dir, shared_dir
 from spokewise.sinks import write_table
 from spokewise.sources.tables import read_table
 
@@ -261,7 +261,9 @@ def bike_registry_changes_from_tables(spark: SparkSession, tables_dir: str) -> D
 
 
 def usage_history_changes_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return usage_history_changes(read_table(spark, tables_dir, "usage_history"), _usage(spark, tables_dir))
+    shared_dir(spark)
+    # The comparison reads the usage several times; stored, it costs one pass over the trips.
+    return usage_history_changes(read_table(spark, tables_dir, "usage_history"), _usage(spark, tables_dir).checkpoint())
 
 
 def prepared_row_counts_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from spokewise.operators.joins import broadcast_if_bounded
 from spokewise.plans.params import BIKE_TYPE, SINCE, STATION_STATUS
 from spokewise.plans.usage import (
     DAILY_ROUND_TRIP_USAGE_SQL, KEEP_LAST_TRIP_VERSION_SQL, MAX_BROADCAST_STATIONS, active_station_ids, counting_trips,
-    end_station_value, keep_last_trip_version,
+    counts_toward_usage, end_station_value, keep_last_trip_version,
 )
 from spokewise.sources.tables import read_table
 
@@ -25,10 +25,12 @@ def usage_overcount(trips: DataFrame, stations: DataFrame) -> DataFrame:
     with either are returned.
     """
     def minutes(rows: DataFrame, name: str) -> DataFrame:
-        return (counting_trips(rows).groupBy(utc_date(F.col("start_time")).alias("date"), F.col("start_station_id").alias("station_id"))
+        return (rows.where("counts").groupBy(utc_date(F.col("start_time")).alias("date"), F.col("start_station_id").alias("station_id"))
                 .agg(F.coalesce(F.sum("duration_minutes"), F.lit(0)).alias(name)))
 
-    latest = keep_last_trip_version(trips, ["bike_type", "start_time", "start_station_id", "end_station_id", "duration_minutes"])
+    trips = trips.select("trip_id", "loaded_at", "start_time", "start_station_id", "duration_minutes",
+                         F.coalesce(counts_toward_usage(), F.lit(False)).alias("counts"))
+    latest = keep_last_trip_version(trips)
     listed = active_station_ids(stations).groupBy(F.col("start_station_id").alias("station_id")).agg(F.count("*").alias("listings"))
     sums = (minutes(trips, "delivered").join(broadcast_if_bounded(listed, MAX_BROADCAST_STATIONS, within=stations), "station_id")
             .join(minutes(latest, "latest"), ["date", "station_id"], "left"))
@@ -61,11 +63,12 @@ def station_stock_needs(trips: DataFrame) -> DataFrame:
     departures, at any moment since midnight. What happens at one instant counts
     together. A return belongs to the day on which it happens.
     """
-    latest = keep_last_trip_version(trips, ["start_time", "start_station_id", "end_station_id", "duration_minutes"])
+    latest = keep_last_trip_version(trips, ["start_time", "start_station_id", end_station_value().alias("end_station"),
+                                            "duration_minutes"])
     ridden = F.try_multiply(F.greatest(F.coalesce("duration_minutes", F.lit(0)), F.lit(0)), F.lit(60_000_000))
     start = F.unix_micros("start_time")
     departures = latest.select(F.col("start_station_id").alias("station_id"), start.alias("at"), F.lit(1).alias("out"), F.lit(0).alias("back"))
-    returns = (latest.select(end_station_value().alias("station_id"), F.try_add(start, ridden).alias("at"), F.lit(0).alias("out"),
+    returns = (latest.select(F.col("end_station").alias("station_id"), F.try_add(start, ridden).alias("at"), F.lit(0).alias("out"),
                              F.lit(1).alias("back"))
                .where(F.col("station_id").isNotNull() & (F.col("at") < YEAR_10000_MICROS)))
     moments = departures.union(returns).groupBy("station_id", "at").agg(F.sum("out").alias("out"), F.sum("back").alias("back"))

@@ -64,24 +64,26 @@ def station_rename_history(latest_trips: DataFrame) -> DataFrame:
     return per_name.select("*", names.alias("names_for_station"))
 
 
-def hourly_start_profile(latest_trips: DataFrame, bike_type: str = BIKE_TYPE) -> DataFrame:
-    """Trips and minutes by ISO weekday and UTC hour of start."""
-    return (latest_trips
+def hourly_start_profile(trips: DataFrame, bike_type: str = BIKE_TYPE) -> DataFrame:
+    """Distinct trips and their minutes by ISO weekday and UTC hour of start."""
+    of_type = F.coalesce(F.col("bike_type") == F.lit(bike_type), F.lit(False))
+    return (keep_last_trip_version(trips, ["start_time", of_type.alias("of_type"), "duration_minutes"])
             .groupBy(iso_weekday(utc_date(F.col("start_time"))).alias("weekday"),
                      utc_hour(F.col("start_time")).alias("hour"))
             .agg(F.count(F.lit(1)).alias("trips"),
-                 F.count_if(F.col("bike_type") == F.lit(bike_type)).alias("electric_trips"),
+                 F.count_if("of_type").alias("electric_trips"),
                  F.sum("duration_minutes").alias("total_minutes")))
 
 
-def round_trip_share_by_station(latest_trips: DataFrame) -> DataFrame:
-    """Per start station, the share of trips that end where they started."""
+def round_trip_share_by_station(trips: DataFrame) -> DataFrame:
+    """Per start station, the share of distinct trips that end where they started."""
     end_id = integer_text_value(F.col("end_station_id"))
     unknown = F.col("end_station_id").isNull() | ~F.coalesce(is_integer_text(F.col("end_station_id")), F.lit(False))
-    return (latest_trips.groupBy("start_station_id")
-            .agg(F.count(F.lit(1)).alias("trips"),
-                 F.count_if(F.coalesce(end_id == F.col("start_station_id"), F.lit(False))).alias("round_trips"),
-                 F.count_if(unknown).alias("unknown_end"))
+    is_round = F.coalesce(end_id == F.col("start_station_id"), F.lit(False))
+    latest = keep_last_trip_version(trips, ["start_station_id", is_round.alias("is_round"), unknown.alias("unknown")])
+    return (latest.groupBy("start_station_id")
+            .agg(F.count(F.lit(1)).alias("trips"), F.count_if("is_round").alias("round_trips"),
+                 F.count_if("unknown").alias("unknown_end"))
             .withColumn("round_trip_share", F.col("round_trips").cast("double") / F.col("trips")))
 
 
@@ -157,13 +159,11 @@ def station_rename_history_from_tables(spark: SparkSession, tables_dir: str) ->
 
 
 def hourly_start_profile_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return hourly_start_profile(keep_last_trip_version(_trips(spark, tables_dir),
-                                                       ["start_time", "bike_type", "duration_minutes"]))
+    return hourly_start_profile(_trips(spark, tables_dir))
 
 
 def round_trip_share_by_station_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return round_trip_share_by_station(keep_last_trip_version(_trips(spark, tables_dir),
-                                                              ["start_station_id", "end_station_id"]))
+    return round_trip_share_by_station(_trips(spark, tables_dir))
 
 
 def bike_lifetime_summary_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,13 +27,16 @@ def malformed_end_station() -> Column:
     return F.col("end_station_id").isNotNull() & ~F.coalesce(is_integer_text(F.col("end_station_id")), F.lit(False))
 
 
-def counting_trips(trips: DataFrame, since=SINCE, bike_type: str = BIKE_TYPE) -> DataFrame:
-    """Trips that count toward usage before the station check: the bike type
+def counts_toward_usage(since=SINCE, bike_type: str = BIKE_TYPE) -> Column:
+    """Whether a trip counts toward usage before the station check: the bike type
     matches exactly, the trip starts on or after ``since``, and the end station
     id is integer text equal to the start station."""
-    return trips.where((F.col("bike_type") == F.lit(bike_type))
-                       & (F.col("start_time") >= utc_timestamp_lit(since))
-                       & (end_station_value() == F.col("start_station_id")))
+    return ((F.col("bike_type") == F.lit(bike_type)) & (F.col("start_time") >= utc_timestamp_lit(since))
+            & (end_station_value() == F.col("start_station_id")))
+
+
+def counting_trips(trips: DataFrame, since=SINCE, bike_type: str = BIKE_TYPE) -> DataFrame:
+    return trips.where(counts_toward_usage(since, bike_type))
 
 
 def active_station_ids(stations: DataFrame, status: str = STATION_STATUS) -> DataFrame:
@@ -76,13 +79,13 @@ def daily_round_trip_usage(trips: DataFrame, stations: DataFrame, since=SINCE,
 def keep_last_trip_version(trips: DataFrame, columns=None) -> DataFrame:
     """One row per trip_id: the delivery with the greatest loaded_at.
 
-    All columns are kept unless ``columns`` names the ones a report needs; they
-    are then projected before the shuffle. Deliveries equal in trip_id and
+    All columns are kept unless ``columns`` names or computes the ones a report needs;
+    they are then projected before the shuffle. Reports that need no text avoid a sort. Deliveries equal in trip_id and
     loaded_at are copies, so the choice does not depend on the projection.
     """
     if columns is not None:
-        trips = trips.select("trip_id", "loaded_at", *[c for c in columns if c not in ("trip_id", "loaded_at")])
-    return keep_last(trips, ["trip_id"], ["loaded_at"])
+        trips = trips.select("trip_id", "loaded_at", *[c for c in columns if not isinstance(c, str) or c not in ("trip_id", "loaded_at")])
+    return keep_last(trips, ["trip_id"], ["loaded_at"], ties_are_copies=True)
 
 
 def daily_round_trip_usage_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

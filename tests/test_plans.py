@@ -65,3 +65,16 @@ def test_enrichment_without_broadcast_gives_the_same_rows(spark):
         assert shuffled.exceptAll(broadcast).count() == 0 and broadcast.exceptAll(shuffled).count() == 0
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_distinct_trip_reports_without_text_need_no_sort(spark):
+    folder = tables_dir("sf0.01")
+    for df in (trip_reports.hourly_start_profile_from_tables(spark, folder),
+               trip_reports.round_trip_share_by_station_from_tables(spark, folder)):
+        text = plan(df)
+        assert "HashAggregate" in text and "SortAggregate" not in text and "Sort [" not in text
+
+
+def test_usage_changes_read_the_trips_once(spark):
+    from spokewise.plans import quality
+    assert "trips.parquet" not in formatted(quality.usage_history_changes_from_tables(spark, tables_dir("sf0.01")))
