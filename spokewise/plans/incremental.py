@@ -84,9 +84,13 @@ def _key_cols() -> list[Column]:
 
 def replay_daily_refreshes(trips: DataFrame, stations: DataFrame, history: DataFrame,
                            since=SINCE, bike_type: str = BIKE_TYPE,
-                           status: str = STATION_STATUS) -> DataFrame:
+                           status: str = STATION_STATUS, first: dt.date | None = None,
+                           last: dt.date | None = None) -> DataFrame:
     """The usage target after one usage refresh per load day, in load-day order.
 
+    ``first`` and ``last`` limit the load days that are replayed; ``history`` is then the
+    target as the load days before ``first`` left it.
+
     The refresh of load day L (at L+1 00:00 UTC) recomputes, from rows loaded
     before then, the start days of rows loaded on L, and upserts them on
     (date, station_id, station_name, bike_id). Folded over all days this means:
@@ -104,9 +108,12 @@ def replay_daily_refreshes(trips: DataFrame, stations: DataFrame, history: DataF
     shared_dir(trips.sparkSession)
     load_day = utc_date(F.col("loaded_at")).alias("load_day")
     start_day = utc_date(F.col("start_time")).alias("date")
+    if last is not None:
+        trips = trips.where(load_day <= F.lit(last))
     # (start day, load day) pairs and per-load-day sums feed several branches;
     # both are far smaller than the trips, so they are computed once and stored.
-    touches = trips.select(start_day, load_day).distinct().checkpoint()
+    replayed = trips if first is None else trips.where(load_day >= F.lit(first))
+    touches = replayed.select(start_day, load_day).distinct().checkpoint()
     last_touch = touches.groupBy("date").agg(F.max("load_day").alias("last_load"))
 
     active = broadcast_if_bounded(active_station_ids(stations, status), MAX_BROADCAST_STATIONS, within=stations)
@@ -159,10 +166,30 @@ def replay_daily_refreshes(trips: DataFrame, stations: DataFrame, history: DataF
             .unionByName(repeats.select(*columns)))
 
 
+def replay_in_spans(spark: SparkSession, trips: DataFrame, stations: DataFrame, history: DataFrame, root: str,
+                    span_days: int = 366, until: int | None = None) -> DataFrame:
+    """``replay_daily_refreshes`` in spans of load days, writing the target after each span.
+
+    Finished spans are journaled below ``root``, so a stopped replay resumes after the
+    last of them. ``until`` stops after that many spans. Returns the written target.
+    """
+    root, journal = root.rstrip("/"), StepJournal(spark, root)
+    day, end = trips.select(F.min(utc_date(F.col("loaded_at"))), F.max(utc_date(F.col("loaded_at")))).first()
+    target, spans = history.select(*USAGE.schema.fieldNames()), 0
+    while day is not None and day <= end and spans != until:
+        last = day + dt.timedelta(days=span_days - 1)
+        step = f"loaded_to_{last}"
+        if not journal.is_done(step):
+            write_table(replay_daily_refreshes(trips, stations, target, first=day, last=last), f"{root}/target/{step}")
+            journal.mark(step)
+        target = spark.read.parquet(f"{root}/target/{step}")
+        day, spans = last + dt.timedelta(days=1), spans + 1
+    return target
+
+
 def replay_daily_refreshes_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return replay_daily_refreshes(read_table(spark, tables_dir, "trips"),
-                                  read_table(spark, tables_dir, "stations"),
-                                  read_table(spark, tables_dir, "usage_history"))
+    return replay_in_spans(spark, read_table(spark, tables_dir, "trips"), read_table(spark, tables_dir, "stations"),
+                           read_table(spark, tables_dir, "usage_history"), new_run_dir(spark, "replay"))
 
 
 def replay_daily_refreshes_stepwise(spark: SparkSession, trips: DataFrame, stations: DataFrame,

@@ -5,7 +5,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from spokewise.plans.incremental import replay_daily_refreshes, replay_in_spans
 from spokewise.plans.refresh import enriched_changes, feeds_from_tables, refresh_stored
+from spokewise.sinks import StepJournal
+from spokewise.sources.tables import read_table
 from tests.conftest import tables_dir
 
 FIRST, SECOND = (dt.datetime(2025, 3, day, tzinfo=dt.timezone.utc) for day in (1, 2))
@@ -51,3 +54,14 @@ def test_changes_name_the_columns_that_differ(spark):
         (1, None, "a", "update", ["minutes_in_use", "manufacturer"], 5, 6, 9.0, 9.0),
         (2, "x", "b", "update", ["bike_price_czk"], 1, 1, 1.0, None),
         (3, None, "c", "insert", [], None, None, None, 2.0)]
+
+
+def test_replay_in_spans_resumes_and_equals_one_pass(spark, tmp_path):
+    folder = tables_dir("sf0.001")
+    trips, stations, history = (read_table(spark, folder, name) for name in ("trips", "stations", "usage_history"))
+    replay_in_spans(spark, trips, stations, history, str(tmp_path), span_days=300, until=1)
+    assert len(StepJournal(spark, str(tmp_path)).finished()) == 1
+    got = replay_in_spans(spark, trips, stations, history, str(tmp_path), span_days=300)
+    assert len(StepJournal(spark, str(tmp_path)).finished()) == 3
+    want = replay_daily_refreshes(trips, stations, history)
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
