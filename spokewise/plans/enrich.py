@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spokewise.functions.dates import utc_date
-
 from spokewise.functions.numbers import convert_currency
 from spokewise.operators.joins import broadcast_all_if_bounded
 from spokewise.plans.ingest import (
@@ -88,11 +86,11 @@ def usage_with_latest_rate(usage: DataFrame, bikes: DataFrame, rates: DataFrame,
     """Like ``enrich_usage`` but each day uses the latest rate published on or before it,
     so weekends and feed gaps keep their rows; ``rate_date`` names the rate used.
 
-    ``last_day`` (a date or a date column) must be on or after the last usage
-    date; by default it is the last usage date itself.
+    ``last_day`` (a date or a date column) must be on or after the last date wanted; by
+    default it is the last day with weather, beyond which no usage row is kept anyway.
     """
     if last_day is None:
-        last_day = usage.agg(F.max("date")).scalar()
+        last_day = day_weather(weather, city).agg(F.max("date")).scalar()
     elif not isinstance(last_day, Column):
         last_day = F.lit(last_day)
     lookup, weather_side, bike_side = broadcast_all_if_bounded([
@@ -106,14 +104,11 @@ def usage_with_latest_rate(usage: DataFrame, bikes: DataFrame, rates: DataFrame,
 
 
 def usage_with_latest_rate_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    trips = read_table(spark, tables_dir, "trips")
-    usage = daily_round_trip_usage(trips, read_table(spark, tables_dir, "stations"))
-    last_start_day = trips.agg(F.max(utc_date(F.col("start_time")))).scalar()
+    usage = daily_round_trip_usage(read_table(spark, tables_dir, "trips"), read_table(spark, tables_dir, "stations"))
     return usage_with_latest_rate(usage,
                                   ingest_bike_prices(read_table(spark, tables_dir, "bike_price_lines")),
                                   ingest_rate_sheets(read_table(spark, tables_dir, "rate_sheets")),
-                                  ingest_weather(read_table(spark, tables_dir, "weather_lines")),
-                                  last_day=last_start_day)
+                                  ingest_weather(read_table(spark, tables_dir, "weather_lines")))
 
 
 # Expected-result SQL (DuckDB, feed tables as views) stating what the enrichment jobs return.

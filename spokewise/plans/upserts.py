@@ -69,6 +69,7 @@ UPSERT_USAGE_SQL = upsert_result_sql("SELECT * FROM usage_history", DAILY_ROUND_
 PERIOD = "period"          # partition column of period-partitioned targets
 DEFAULT_GRAIN = "month"    # one folder per month; "day" gives one per day
 MAX_BROADCAST_PERIODS = 100_000
+FILES_PER_PERIOD = 8
 
 
 def with_period(df: DataFrame, grain: str = DEFAULT_GRAIN) -> DataFrame:
@@ -77,16 +78,15 @@ def with_period(df: DataFrame, grain: str = DEFAULT_GRAIN) -> DataFrame:
     return df.withColumn(PERIOD, period)
 
 
-def by_period_ranges(df: DataFrame, keys=("date", "station_id", "bike_id")) -> DataFrame:
-    """Range-partition rows on (period, keys): each period lands in few tasks, so a
-    partitioned write makes few files per period, while a very large period is
-    still split over several tasks by its other keys."""
-    return df.repartitionByRange(PERIOD, *[k for k in keys if k in df.columns])
+def by_period(df: DataFrame, keys=("station_id", "bike_id")) -> DataFrame:
+    """Deal rows out by period and a few hash buckets of ``keys``: a period makes few
+    files, while a very large one is still written by several tasks."""
+    return df.repartition(PERIOD, F.pmod(F.hash(*[k for k in keys if k in df.columns]), F.lit(FILES_PER_PERIOD)))
 
 
 def write_date_partitioned(df: DataFrame, path: str, grain: str = DEFAULT_GRAIN) -> str:
     """Write a date-keyed target partitioned by period (month or day of its ``date``)."""
-    by_period_ranges(with_period(df, grain)).write.mode("overwrite").partitionBy(PERIOD).parquet(path)
+    by_period(with_period(df, grain)).write.mode("overwrite").partitionBy(PERIOD).parquet(path)
     return path
 
 
@@ -117,12 +117,12 @@ def upsert_touched_days(spark: SparkSession, spec: TableSpec, target_path: str,
         touched = current.join(broadcast_if_bounded(periods, MAX_BROADCAST_PERIODS), current[PERIOD].eqNullSafe(periods[PERIOD]), "left_semi")
         merged = upsert(touched.select(*spec.schema.fieldNames()), src, spec.keys, spec.values, time_or_now(now),
                         source_rows=rows)
-        by_period_ranges(with_period(merged, grain)).write.mode("overwrite").partitionBy(PERIOD).parquet(
+        by_period(with_period(merged, grain)).write.mode("overwrite").partitionBy(PERIOD).parquet(
             staged_periods)
         journal.mark("merge_periods", rows=rows)
     if not journal.is_done("publish_periods"):
-        (by_period_ranges(spark.read.parquet(staged_periods))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # The staged files are dealt out by period already.
+        (spark.read.parquet(staged_periods).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(PERIOD).parquet(target_path))
         journal.mark("publish_periods")
     return target_path
