@@ -37,9 +37,8 @@ class LanguageModel:
 
 def _buckets(texts: list[str]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """N-gram buckets of lower-cased texts between spaces: (n-gram size, rows, bounds, buckets)."""
-    padded = [f" {text.lower()} " for text in texts]
     for size in GRAM_SIZES:
-        for codes, rows, bounds in text_pieces(padded, size - 1):
+        for codes, rows, bounds in text_pieces((f" {text.lower()} " for text in texts), size - 1):
             yield size, rows, bounds, (gram_hashes(codes, size) & np.uint64(BUCKETS - 1)).astype(np.int64)
 
 

@@ -7,6 +7,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -38,10 +39,11 @@ class Vocabulary(dict):
 class WordTokenizer:
     """Token ids of texts for a tokenizer that lower-cases and never joins tokens across a space or line end.
 
-    Every distinct word is tokenized once and remembered; at most about ``most_words`` are held.
+    Every distinct word is tokenized once and remembered. Beyond ``most_words``, only the
+    half seen first is kept, which has the frequent ones.
     """
 
-    def __init__(self, path: str, most_words: int = 1_000_000):
+    def __init__(self, path: str, most_words: int = 400_000):
         from tokenizers import Tokenizer
         self.tokenizer, self.plain = Tokenizer.from_file(path), Tokenizer.from_file(path)
         # Lower-case Latin-1 text is what the normalizer would make of it.
@@ -50,12 +52,16 @@ class WordTokenizer:
         self.mark = self._encode(MARK)
         if len(self.mark) != 1:
             raise ValueError("the tokenizer does not keep the word mark as one token")
-        self._clear()
-
-    def _clear(self) -> None:
         self.words = Vocabulary()
         self.ids, self.lengths = np.zeros(0, dtype=np.uint32), np.zeros(1, dtype=np.int64)
 
+    def _forget(self) -> None:
+        kept = max(1, self.most_words // 2)
+        words, self.words = self.words, Vocabulary()
+        self.words.update(islice(words.items(), kept))
+        self.lengths = self.lengths[:kept].copy()
+        self.ids = self.ids[:self.lengths.sum()].copy()
+
     def _encode(self, text: str) -> np.ndarray:
         tokenizer = self.plain if is_latin(text) and text == text.lower() else self.tokenizer
         return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype=np.uint32)
@@ -73,7 +79,7 @@ class WordTokenizer:
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text, the same as the tokenizer gives for it."""
         if len(self.words) > self.most_words:
-            self._clear()
+            self._forget()
         words, ends = [], []
         for text in texts:
             if MARK not in text:

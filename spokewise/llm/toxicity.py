@@ -24,7 +24,7 @@ def term_pairs(texts: list[str], wanted: np.ndarray | None = None) -> tuple[np.n
     ``wanted`` maps each term to its feature, or -1 to leave it out.
     """
     found = [np.zeros(0, dtype=np.int64)]
-    for codes, rows, bounds in text_pieces([f" {text.lower()} " for text in texts], GRAM_SIZE - 1):
+    for codes, rows, bounds in text_pieces((f" {text.lower()} " for text in texts), GRAM_SIZE - 1):
         grams, (words, starts) = gram_hashes(codes, GRAM_SIZE), word_hashes(codes)
         for hashes, places in ((grams, np.arange(len(grams))), (words * np.uint64(3), starts)):
             terms = (hashes & np.uint64(TERMS - 1)).astype(np.int64)
