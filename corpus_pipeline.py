@@ -18,6 +18,7 @@ from spokewise.llm.line_dedup import drop_shared_lines
 from spokewise.llm.mixing import mix_sources, take_spans
 from spokewise.llm.packing import pack_pieces, tokenize_pieces
 from spokewise.llm.shingle_join import join_shingles
+from spokewise.operators.joins import broadcast_if_bounded
 from spokewise.session import new_run_dir
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -37,8 +38,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the smallest doc_id of documents linked by 5-word shingles that share 80% of their union."""
-    joined = join_shingles(docs, words=5, percent=80)
-    return docs.join(joined.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(*DOCUMENT_COLUMNS)
+    repeated = join_shingles(docs, words=5, percent=80).where("doc_id <> component_id").select("doc_id")
+    return docs.join(broadcast_if_bounded(repeated), "doc_id", "left_anti").select(*DOCUMENT_COLUMNS)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
