@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -12,9 +13,12 @@ from pyspark.sql import functions as F
 from spokewise.llm.common import durable, read_table, text_or_empty
 from spokewise.llm.components import connected_components
 from spokewise.llm.hashes import mix, shingle_sets
+from spokewise.operators.joins import broadcast_if_bounded
 
 # Weight of the longest list in the choice of how many lists are probed instead of merged.
 PROBE_WEIGHT = 0.0085
+# Accepted probability that two linked sets share no segment (see SizeBands).
+MISS = 1e-15
 
 
 class SizeBands:
@@ -22,10 +26,12 @@ class SizeBands:
 
     Two linked sets differ in a bounded number of shingles. Dealt into more segments
     than that, they agree in a whole segment, so a hash per segment brings every
-    linked pair together.
+    linked pair together. Large sets need fewer segments: dealt out by hash, the
+    differences leave many untouched, and with the number chosen here all are hit with
+    a probability below ``MISS``, less than that of two hashes being equal by chance.
     """
 
-    def __init__(self, percent: int, growth: float = 1.3):
+    def __init__(self, percent: int, growth: float = 1.7):
         self.percent = percent
         firsts = [1]
         while firsts[-1] < 1 << 31:
@@ -41,14 +47,19 @@ class SizeBands:
             bands.append(band)
         return bands
 
+    @lru_cache(maxsize=None)
     def segments(self, band: int) -> tuple[int, int]:
         """(segments, empty ones that a set may have without naming them); 0 where only equal sets link."""
         most = (int(self.firsts[band + 1]) - 1) * (100 - self.percent) // self.percent
         if not most:
             return 0, 0
-        filled = int(self.firsts[band]) / (most + 1)
-        spare = int((most + 1) * min(0.2, 2 * np.exp(-filled)))
-        return most + 1 + spare, spare
+        least = int(self.firsts[band])
+        spare = int((most + 1) * min(0.2, 2 * np.exp(-least / (most + 1))))
+        enough = np.arange(1, most + 2 + spare)
+        untouched = np.exp(-most / enough) * (1 - np.exp(-least * self.percent / 100 / enough))
+        enough = enough[enough * np.log1p(-untouched) <= np.log(MISS)]
+        # Without the guarantee of a common segment, empty ones need no name.
+        return (int(enough[0]), int(enough[0])) if len(enough) else (most + 1 + spare, spare)
 
     def signatures(self, shingles: np.ndarray) -> np.ndarray:
         """A hash of each segment of a set, for each of its bands."""
@@ -187,7 +198,7 @@ def join_shingles(documents: DataFrame, words: int = 3, percent: int = 90, block
                .select("doc_id", "component", "copies", "blocks", F.pmod(F.hash("doc_id"), "blocks").alias("block")))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     found = durable(
-        texts.join(members, "doc_id")
+        texts.join(broadcast_if_bounded(members), "doc_id")
         .mapInPandas(shingles, "doc_id long, component long, copies long, blocks int, block int, shingles binary")
         .withColumn("other", other)
         .select("doc_id", "component", "copies", "block", "shingles", F.least("block", "other").alias("low"),
