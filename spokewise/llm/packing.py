@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from spokewise.llm.common import durable, read_table
 
 END_OF_DOCUMENT = 0
+IDLE_WORDS = 50_000
 # Separates words in one call of the tokenizer; it becomes a single token of its own.
 MARK = "\x01"
 # A comma or full stop that closes a lower-case word; it is a token of its own.
@@ -55,8 +56,8 @@ class WordTokenizer:
         self.words = Vocabulary()
         self.ids, self.lengths = np.zeros(0, dtype=np.uint32), np.zeros(1, dtype=np.int64)
 
-    def _forget(self) -> None:
-        kept = max(1, self.most_words // 2)
+    def forget(self, kept: int) -> None:
+        """Keep only the ``kept`` words seen first."""
         words, self.words = self.words, Vocabulary()
         self.words.update(islice(words.items(), kept))
         self.lengths = self.lengths[:kept].copy()
@@ -79,7 +80,7 @@ class WordTokenizer:
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text, the same as the tokenizer gives for it."""
         if len(self.words) > self.most_words:
-            self._forget()
+            self.forget(max(1, self.most_words // 2))
         words, ends = [], []
         for text in texts:
             if MARK not in text:
@@ -141,6 +142,8 @@ def tokenize_pieces(documents: DataFrame, tokenizer_file: str, length: int = 204
                         rows.append((doc_ids[row], piece, start, len(own), zlib.crc32(own.tobytes()))
                                     + ((own.astype(np.int32),) if with_ids else ()))
                 yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"] + ["ids"] * with_ids)
+        # The process outlives its task and may sit idle; the frequent words are worth keeping.
+        tokenizer.forget(IDLE_WORDS)
 
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
     return documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(tokenize, schema)
