@@ -19,6 +19,14 @@ def test_blocks_decode_text_and_survive_broken_markup():
     assert blocks[0].path == ("p a b",) and blocks[3].linked == 1 and blocks[4].path == ()
 
 
+def test_only_hidden_elements_are_skipped():
+    """Custom elements that begin like a hidden one are read, and a self-closed svg hides nothing after it."""
+    html = ("<p>one</p><svg-icon name='x'></svg-icon><p>two</p><template-card><p>three</p></template-card>"
+            "<p>fo<svg class='>' width=\"3\"\n/>ur<svg/></p><svg viewBox='/'><path d='M0'/><text>no</text></svg>"
+            "<script>no</script ><SVG>no</SVG><p>five</p><style\n>no")
+    assert [b.text for b in read_blocks(html)] == ["one", "two", "three", "four", "five"]
+
+
 def test_held_out_pages(tagger):
     pages = list(labelled_pages(100, seed=5))
     right = sum(tagger.main_text(html) == "\n".join(" ".join(line.split()) for line in text.split("\n")) for html, text in pages)
