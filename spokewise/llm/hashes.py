@@ -19,29 +19,33 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def joined_pieces(parts: Iterable[tuple[int, str]]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Code points of uncut (row, part) pairs, joined up to a piece's size: (codes, row of each part, bounds of the parts)."""
+    joined, rows, held = [], [], 0
+
+    def piece():
+        codes = np.frombuffer("".join(joined).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+        return codes, np.array(rows), np.concatenate([[0], np.cumsum([len(p) for p in joined])]).astype(np.int64)
+
+    for row, part in parts:
+        if joined and held + len(part) > PIECE_CHARS:
+            yield piece()
+            joined, rows, held = [], [], 0
+        joined.append(part)
+        rows.append(row)
+        held += len(part)
+    if joined:
+        yield piece()
+
+
 def text_pieces(texts: Iterable[str], overlap: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Code points of ``texts`` in pieces of bounded size: (codes, row of each part, bounds of the parts).
 
     A text longer than a piece is cut into parts that repeat ``overlap`` characters,
     so that every n-gram of ``overlap`` + 1 characters lies in exactly one part.
     """
-    parts, rows, held = [], [], 0
-
-    def piece():
-        codes = np.frombuffer("".join(parts).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
-        return codes, np.array(rows), np.concatenate([[0], np.cumsum([len(p) for p in parts])]).astype(np.int64)
-
-    for row, text in enumerate(texts):
-        for start in range(0, max(1, len(text) - overlap), PIECE_CHARS):
-            part = text[start:start + PIECE_CHARS + overlap]
-            if parts and held + len(part) > PIECE_CHARS:
-                yield piece()
-                parts, rows, held = [], [], 0
-            parts.append(part)
-            rows.append(row)
-            held += len(part)
-    if parts:
-        yield piece()
+    return joined_pieces((row, text[start:start + PIECE_CHARS + overlap]) for row, text in enumerate(texts)
+                         for start in range(0, max(1, len(text) - overlap), PIECE_CHARS))
 
 
 def whole_word_parts(text: str) -> Iterator[str]:
@@ -94,16 +98,15 @@ def shingle_sets(texts: Iterable[str], words: int) -> Iterator[np.ndarray]:
     pending: list[str] = []
 
     def sets():
-        parts = [(row, part + "\n") for row, text in enumerate(pending) for part in whole_word_parts(text)]
+        parts = ((row, part + "\n") for row, text in enumerate(pending) for part in whole_word_parts(text))
         hashes, rows = [], []
-        for codes, own, bounds in text_pieces([part for _, part in parts]):
+        for codes, own, bounds in joined_pieces(parts):
             codes = codes + (((codes >= 65) & (codes <= 90)) << 5).astype(np.uint32)
             found, starts = word_hashes(codes)
             hashes.append(found)
             rows.append(own[np.searchsorted(bounds, starts, side="right") - 1])
         flat = np.concatenate(hashes)
-        row_of_part = np.array([row for row, _ in parts])
-        ends = np.cumsum(np.bincount(row_of_part[np.concatenate(rows)], minlength=len(pending)))
+        ends = np.cumsum(np.bincount(np.concatenate(rows), minlength=len(pending)))
         runs = np.zeros(max(0, len(flat) - words + 1), dtype=np.uint64)
         for k in range(words):
             runs = runs * MULTIPLIER + flat[k:k + len(runs)]

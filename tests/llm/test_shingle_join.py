@@ -3,6 +3,7 @@ import re
 
 import pytest
 
+from spokewise.llm.hashes import shingle_sets
 from spokewise.llm.shingle_join import SizeBands, join_shingles
 from tests.llm.samples import documents, odd_texts, sentence
 
@@ -44,6 +45,18 @@ def test_every_link_is_found(spark, words, percent, block):
     assert {r.doc_id: (r.n_shingles, r.n_links, r.component_id) for r in got} == expected(texts, words, percent)
 
 
+def test_texts_of_any_length_have_the_same_shingles():
+    """Long texts are hashed in parts, but no word is cut, not even one longer than a part."""
+    rng = random.Random(12)
+    long_text = sentence(rng, 200_000)
+    one_word = "".join(rng.choices("abc", k=700_000))
+    texts = ["a b c", long_text, f"{one_word} d e f", f"x {one_word} d e f", long_text.replace(" ", "\n")]
+    assert len(long_text) > 600_000
+    sets = [set(x.tolist()) for x in shingle_sets(texts, 3)]
+    assert [len(x) for x in sets] == [size for size, _, _ in expected(texts, 3, 90).values()]
+    assert sets[1] == sets[4] and len(sets[2] & sets[3]) == 2
+
+
 def test_linked_sizes_share_a_band():
     bands = SizeBands(80)
     for small in range(1, 400):
