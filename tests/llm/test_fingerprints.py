@@ -1,5 +1,6 @@
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from spokewise.llm.fingerprints import add_fingerprint, likeness, selected_hashes, selected_places, with_next
@@ -12,17 +13,23 @@ def marks(df):
                                            selected_places(F.col("marks")).alias("places")).collect()}
 
 
-def test_a_shared_run_of_words_is_always_noticed(spark):
-    """Texts that share 11 words in a row (window 8 plus run 4 less 1) share a hash, wherever the run stands."""
+@pytest.mark.parametrize("shared", [sentence(random.Random(12), 11), "jihgfedcbaabcde", "in a short text by"])
+def test_a_shared_run_is_always_noticed(spark, shared):
+    """Texts that share 15 characters in a row (window 8 plus run 8 less 1) share a hash, wherever the run stands."""
     rng = random.Random(13)
-    shared = sentence(rng, 11)
     texts = [f"{sentence(rng, rng.randint(1, 40))} {shared} {sentence(rng, rng.randint(1, 40))}" for _ in range(60)]
     got = marks(documents(spark, texts))
     common = set.intersection(*(set(row.hashes) for row in got.values()))
     assert common
     for row in got.values():
         at = [place for value, place in zip(row.hashes, row.places) if value in common]
-        assert all(" ".join(row.text.split()[k:k + 4]) in shared for k in at)
+        assert all("".join(row.text.split())[k:k + 8] in "".join(shared.split()) for k in at)
+
+
+def test_text_without_spaces_may_be_shifted(spark):
+    text = "".join(chr(random.Random(k).randint(0x4E00, 0x9FFF)) for k in range(400))
+    one, other = (set(row.hashes) for row in marks(documents(spark, [text, "𝒳" + text])).values())
+    assert len(one & other) >= len(one) - 1
 
 
 def test_every_window_selects_its_rightmost_smallest_hash(spark):
