@@ -25,8 +25,14 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without a determinable language; ``lang`` becomes the identified one."""
-    found = identify_languages(docs, train_language_model(docs))
+    """Drop documents without a determinable language; ``lang`` becomes the identified one.
+
+    If no document has a ``lang`` to learn from, all that have letters are kept as they are.
+    """
+    model = train_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}")).select(*DOCUMENT_COLUMNS)
+    found = identify_languages(docs, model)
     return found.where(F.col("lang_pred") != UNDETERMINED).withColumn("lang", F.col("lang_pred")).select(*DOCUMENT_COLUMNS)
 
 

@@ -1,5 +1,7 @@
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.llm.samples import documents, odd_texts, sentence
 
@@ -19,3 +21,9 @@ def test_stages_keep_clean_documents_and_pack_them(spark, tmp_path):
     assert set(range(60)) <= seen["near_duplicates"] and 60 not in seen["near_duplicates"]
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert packed.where("offset + length > 2048").count() == 0 and packed.count() > 0
+
+
+def test_documents_without_any_known_language_are_kept(spark, tmp_path):
+    docs = documents(spark, ["some words", "12 34 !!", None, "é"]).withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_identified(spark, docs, str(tmp_path))
+    assert {(r.doc_id, r.lang) for r in kept.collect()} == {(0, None), (3, None)}
