@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, DoubleType, IntegerType, LongType, TimestampType
 
+EARLIEST_MICROS = -(1 << 63)
 FIXED_WIDTH = (BooleanType, IntegerType, LongType, DoubleType, DateType, TimestampType)
 
 
@@ -22,8 +23,11 @@ def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str], ties_are
     """
     keys = list(keys)
     rest = [c for c in df.columns if c not in keys]
-    if ties_are_copies and len(order) == 1 and all(isinstance(df.schema[c].dataType, FIXED_WIDTH) for c in df.columns):
-        return df.groupBy(*keys).agg(*(F.max_by(c, order[0]).alias(c) for c in rest)).select(*df.columns)
+    if (ties_are_copies and len(order) == 1 and isinstance(df.schema[order[0]].dataType, TimestampType)
+            and all(isinstance(df.schema[c].dataType, FIXED_WIDTH) for c in df.columns)):
+        # max_by passes over rows whose order is null, even if a key has no others.
+        at = F.coalesce(F.col(order[0]), F.timestamp_micros(F.lit(EARLIEST_MICROS)))
+        return df.groupBy(*keys).agg(*(F.max_by(c, at).alias(c) for c in rest)).select(*df.columns)
     last = F.max_by(F.struct(*rest), F.struct(*order))
     out = df.groupBy(*keys).agg(last.alias("_last"))
     return out.select(*[F.col(c) if c in keys else F.col(f"_last.{c}").alias(c) for c in df.columns])

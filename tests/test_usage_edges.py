@@ -7,7 +7,7 @@ import pytest
 
 from spokewise.plans.enrich import enrich_usage, usage_with_latest_rate
 from spokewise.plans.incremental import replay_daily_refreshes, replay_daily_refreshes_stepwise
-from spokewise.plans.usage import daily_round_trip_usage
+from spokewise.plans.usage import daily_round_trip_usage, keep_last_trip_version
 
 UTC = dt.timezone.utc
 TRIPS = ("trip_id bigint, subscriber_type string, bike_id string, bike_type string, start_time timestamp, "
@@ -113,3 +113,10 @@ def test_one_pass_replay_equals_day_by_day(spark, tmp_path):
     # A second call resumes from the journal and does no day twice.
     again = replay_daily_refreshes_stepwise(spark, trips, stations, history, str(tmp_path / "replay"))
     assert sorted(tuple(r) for r in again.collect()) == slow
+
+
+def test_a_trip_without_loaded_at_keeps_its_values(spark):
+    rows = [(1, None, ts(1), 5), (2, None, ts(2), 6), (2, ts(3), ts(4), 7)]
+    trips = spark.createDataFrame(rows, "trip_id bigint, loaded_at timestamp, start_time timestamp, duration_minutes bigint")
+    got = keep_last_trip_version(trips, ["duration_minutes"]).collect()
+    assert {(r.trip_id, r.loaded_at is None, r.duration_minutes) for r in got} == {(1, True, 5), (2, False, 7)}
