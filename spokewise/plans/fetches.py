@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.functions.dates import as_date
+from spokewise.functions.dates import as_date, time_or_now, utc_timestamp_lit
 from spokewise.plans.ingest import ingest_rate_sheets, ingest_weather
 from spokewise.plans.upserts import upsert_table
 from spokewise.schemas import RATES, WEATHER
+from spokewise.sources.csv_records import csv_records
 from spokewise.sources.feeds import RATE_FEED_TEMPLATE, calendar_days, land_documents, request_urls
 
 # Request address of a city's weather between two days; the city is URL-encoded.
@@ -29,6 +30,22 @@ def fetch_rates_to_target(spark: SparkSession, fetch, root: str, start, end, tar
                         ingest_rate_sheets(sheets, start, end), root, now)
 
 
+def renew_rates_in_target(spark: SparkSession, fetch, root: str, start, end, target: DataFrame, now=None,
+                          template: str = RATE_FEED_TEMPLATE, pause_seconds: float = 0.2, partitions: int = 8,
+                          retries: int = 2) -> DataFrame:
+    """Fetch the sheets from ``start`` to ``end`` again, landed or not, and upsert what they now say into ``target``.
+
+    So corrections published after a day was first fetched arrive. New sheets land beside the old ones below ``root``.
+    Days without an answer and currencies a new sheet lacks keep their rates. Returns the new target, which
+    is written apart from those of earlier runs.
+    """
+    now = time_or_now(now)
+    requests = request_urls(calendar_days(spark, start, end), template).select(F.col("date").alias("request_date"), "url")
+    sheets = land_documents(spark, requests, fetch, f"{root}/landed", partitions, pause_seconds, retries, now, renew=True)
+    return upsert_table(spark, RATES, target, ingest_rate_sheets(sheets.where(F.col("fetched_at") == utc_timestamp_lit(now)), start, end),
+                        root, now, target_dir=f"{root}/targets/rates_{now:%Y%m%dT%H%M%S%f}")
+
+
 def weather_requests(cities: DataFrame, start, end, template: str = WEATHER_FEED_TEMPLATE) -> DataFrame:
     """city and url: one request for the whole span for each distinct ``city``."""
     before, _, after = template.replace("{start}", str(as_date(start))).replace("{end}", str(as_date(end))).partition("{city}")
@@ -45,7 +62,7 @@ def fetch_weather_to_target(spark: SparkSession, fetch, root: str, cities: DataF
     """
     documents = land_documents(spark, weather_requests(cities, start, end, template), fetch, f"{root}/landed", partitions,
                                pause_seconds, retries, now)
-    lines = documents.select(F.col("url").alias("source_file"), F.posexplode(F.split("body", "\r?\n")).alias("pos", "line")).where("line <> ''")
-    weather = ingest_weather(lines.select("source_file", (F.col("pos") + 1).alias("line_no"), "line"))
+    lines = documents.select(F.col("url").alias("source_file"), F.posexplode(F.split("body", "\r?\n")).alias("line_no", "line"))
+    weather = ingest_weather(csv_records(lines).withColumnsRenamed({"record_no": "line_no", "record": "line"}))
     return upsert_table(spark, WEATHER, WEATHER.empty(spark) if target is None else target, weather, root, now,
                         also_staged=("conditions", "description"))

@@ -22,13 +22,14 @@ log = logging.getLogger("spokewise")
 
 
 def upsert_table(spark: SparkSession, spec: TableSpec, target: DataFrame, source: DataFrame,
-                 root: str, now=None, also_staged: tuple[str, ...] = ()) -> DataFrame:
+                 root: str, now=None, also_staged: tuple[str, ...] = (), target_dir: str | None = None) -> DataFrame:
     """Stage ``source``, merge it into ``target`` at ``now`` (the current time unless given) and write the new target.
 
     The merge runs from the staged copy, so its size check and the merge read the
     same rows without recomputing them. A multiple match fails the write job
     before anything is committed. ``also_staged`` names columns of ``source`` that only the
-    staging table keeps. Returns the written target.
+    staging table keeps. The new target goes to ``target_dir``, by default below ``root``; it has to be
+    another folder than the one ``target`` reads. Returns the written target.
     """
     root = root.rstrip("/")
     staged = f"{root}/staging/{spec.name}"
@@ -36,7 +37,7 @@ def upsert_table(spark: SparkSession, spec: TableSpec, target: DataFrame, source
     log.info("staged %s: %d rows", spec.name, rows)
     merged = upsert(target.select(*spec.schema.fieldNames()), spark.read.parquet(staged),
                     spec.keys, spec.values, time_or_now(now), source_rows=rows)
-    path = write_table(merged, f"{root}/targets/{spec.name}")
+    path = write_table(merged, target_dir or f"{root}/targets/{spec.name}")
     return spark.read.parquet(path)
 
 

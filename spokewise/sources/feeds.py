@@ -6,6 +6,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable
 
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
@@ -56,6 +57,21 @@ class FetchError(RuntimeError):
     """Some requests of a landing run failed; what the others got has been landed."""
 
 
+def await_turn(task: int, tasks: int, pause_seconds: float, first_turn: float) -> None:
+    """Sleep until the next turn of ``task``, one of ``tasks`` that share a feed.
+
+    Turns last 1.25 pauses and go round the tasks, counted from the time ``first_turn``. A request may only start
+    in the first quarter pause of its turn, so it can't come close to the one of the next turn.
+    """
+    turn = 1.25 * pause_seconds
+    while pause_seconds:
+        since = time.time() - first_turn - task * turn
+        start = (since // (tasks * turn) + 1) * tasks * turn
+        time.sleep(start - since)
+        if time.time() - first_turn - task * turn <= start + 0.25 * pause_seconds:
+            return
+
+
 def fetch_documents(requests: DataFrame, fetch: Callable[[str], bytes | str | None],
                     partitions: int = 8, pause_seconds: float = 0.0, retries: int = 2,
                     backoff_seconds: float = 1.0) -> DataFrame:
@@ -63,14 +79,17 @@ def fetch_documents(requests: DataFrame, fetch: Callable[[str], bytes | str | No
 
     Returns the columns of ``requests`` with ``body`` and ``error``. ``fetch`` returns the
     document (bytes are decoded as UTF-8) or None when the feed has no document for
-    that address; such rows are left out. Requests are spread over ``partitions``
-    tasks, and each task pauses ``pause_seconds`` between its own requests to stay
-    polite to the feed. A request that raises is tried again up to ``retries`` times,
+    that address; such rows are left out. Requests are spread over ``partitions`` tasks, which
+    take turns: any two requests, of whatever tasks, start at least ``pause_seconds`` apart (as far as the
+    executors' clocks agree). A request that raises is tried again up to ``retries`` times,
     waiting ``backoff_seconds`` doubled each time; then its row has the ``error`` and no body.
     """
-    def fetch_with_retries(url):
+    first_turn = time.time()
+
+    def fetch_with_retries(url, task):
         wait = backoff_seconds
         for attempt in range(retries + 1):
+            await_turn(task, partitions, pause_seconds, first_turn)
             try:
                 document = fetch(url)
                 return document.decode("utf-8") if isinstance(document, bytes) else document, None
@@ -81,14 +100,9 @@ def fetch_documents(requests: DataFrame, fetch: Callable[[str], bytes | str | No
                 wait *= 2
 
     def run(batches):
-        first = True
+        task = TaskContext.get().partitionId()
         for batch in batches:
-            results = []
-            for url in batch["url"]:
-                if not first and pause_seconds:
-                    time.sleep(pause_seconds)
-                first = False
-                results.append(fetch_with_retries(url))
+            results = [fetch_with_retries(url, task) for url in batch["url"]]
             out = batch.assign(body=[body for body, _ in results], error=[error for _, error in results])
             yield out[out["body"].notna() | out["error"].notna()]
 
@@ -97,10 +111,11 @@ def fetch_documents(requests: DataFrame, fetch: Callable[[str], bytes | str | No
 
 
 def land_documents(spark: SparkSession, requests: DataFrame, fetch, landing_dir: str, partitions: int = 8,
-                   pause_seconds: float = 0.0, retries: int = 2, now=None) -> DataFrame:
+                   pause_seconds: float = 0.0, retries: int = 2, now=None, renew: bool = False) -> DataFrame:
     """Fetch and store the documents of ``requests`` below ``landing_dir``, once each.
 
-    Addresses already landed are not requested again. Documents that arrive are landed
+    Addresses already landed are not requested again, unless ``renew`` asks for all of them;
+    their old documents stay beside the new ones. Documents that arrive are landed
     even when other requests fail; then FetchError names the failed addresses, and the
     next run requests only what is missing. Returns the landed documents: the columns
     of ``requests``, ``body`` and ``fetched_at`` (``now``, or the current time).
@@ -108,7 +123,8 @@ def land_documents(spark: SparkSession, requests: DataFrame, fetch, landing_dir:
     landed = f"{landing_dir.rstrip('/')}/documents"
     columns = StructType([*requests.schema.fields, StructField("body", StringType()), StructField("fetched_at", TimestampType())])
     spark.createDataFrame([], columns).write.mode("ignore").parquet(landed)
-    missing = requests.join(spark.read.parquet(landed).select("url").distinct(), "url", "left_anti").select(*requests.columns)
+    missing = requests if renew else (
+        requests.join(spark.read.parquet(landed).select("url").distinct(), "url", "left_anti").select(*requests.columns))
     shared_dir(spark)
     # Stored once, so that no address is requested for the landing and again for the errors.
     results = fetch_documents(missing, fetch, partitions, pause_seconds, retries).checkpoint()

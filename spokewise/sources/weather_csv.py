@@ -38,9 +38,3 @@ def parse_weather_csv(lines: DataFrame) -> DataFrame:
         pick("conditions").alias("conditions"),
         pick("description").alias("description"),
     )
-
-
-def read_weather_files(spark, path: str) -> DataFrame:
-    """Parse weather CSV files straight from storage (any Hadoop-compatible path)."""
-    from spokewise.sources.price_files import read_text_lines
-    return parse_weather_csv(read_text_lines(spark, path))

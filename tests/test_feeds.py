@@ -2,10 +2,12 @@
 
 import datetime as dt
 import os
+import time
 
 import pytest
 
-from spokewise.sources.feeds import FetchError, calendar_days, land_documents, request_urls
+from spokewise.plans.fetches import fetch_rates_to_target, renew_rates_in_target
+from spokewise.sources.feeds import FetchError, calendar_days, fetch_documents, land_documents, request_urls
 
 
 def test_calendar_includes_both_ends_and_is_empty_when_reversed(spark):
@@ -56,7 +58,7 @@ def test_landing_fetches_each_document_once(spark, tmp_path):
 
 
 def test_fetch_retries_transient_errors(spark, tmp_path):
-    from spokewise.sources.feeds import fetch_documents
+
     marks = str(tmp_path)
 
     def flaky(url: str):
@@ -90,3 +92,36 @@ def test_documents_land_even_when_others_fail(spark, tmp_path):
     landed = land_documents(spark, requests.where("day(date) <> 3"), plain, str(tmp_path / "landed"), now=second)
     assert {r.date.day: r.fetched_at for r in landed.collect()} == {1: first, 2: second, 4: first, 5: first}
     assert len(fetch_calls(str(log_dir))) == 4 + 1
+
+
+def test_tasks_share_one_pace(spark, tmp_path):
+    folder, pause = str(tmp_path), 0.05
+
+    def fetch(url: str):
+        # A made-up feed that notes when each request came.
+        at = time.time()
+        with open(os.path.join(folder, url.rsplit("=", 1)[1]), "w") as fh:
+            fh.write(repr(at))
+        return b"ok"
+
+    requests = request_urls(calendar_days(spark, "2024-01-01", "2024-02-09"))
+    assert fetch_documents(requests, fetch, partitions=8, pause_seconds=pause).count() == 40
+    times = sorted(float((tmp_path / name).read_text()) for name in os.listdir(folder))
+    assert len(times) == 40 and min(b - a for a, b in zip(times, times[1:])) >= 0.95 * pause
+
+
+def test_renewed_rates_replace_only_what_the_new_sheets_list(spark, tmp_path):
+    # Made-up sheets: on the 2nd a currency is corrected, another left out and a third added; the 3rd has no new answer.
+    def sheet(*lines):
+        return "\n".join(["02.01.2024 #1", "header", *lines, ""]).encode()
+
+    old = sheet("A|a|1|EUR|24,5", "B|b|1|USD|22,1")
+    new = {"02": sheet("A|a|1|EUR|24,9", "C|c|100|HUF|6,2"), "03": None}
+    first, second = dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 2)
+    target = fetch_rates_to_target(spark, lambda url: old, str(tmp_path), "2024-01-01", "2024-01-03", now=first, pause_seconds=0)
+    renewed = renew_rates_in_target(spark, lambda url: new[url.rsplit("=", 1)[1][:2]], str(tmp_path), "2024-01-02", "2024-01-03",
+                                    target, now=second, pause_seconds=0)
+    rows = {(r.date.day, r.currency_code): (float(r.rate), r.created_at, r.updated_at) for r in renewed.collect()}
+    assert rows == {**{(day, code): (rate, first, first) for day in (1, 2, 3) for code, rate in (("EUR", 24.5), ("USD", 22.1))},
+                    (2, "EUR"): (24.9, first, second), (2, "HUF"): (0.062, second, second)}
+    assert spark.read.parquet(f"{tmp_path}/landed/documents").count() == 4

@@ -10,7 +10,7 @@ from spokewise.plans.usage_reports import in_report_order
 from spokewise.schemas import TARGETS
 from spokewise.sinks import create_tables, write_table
 from spokewise.sources.tables import read_table, sql_source
-from spokewise.sources.weather_csv import read_weather_files
+from spokewise.sources.csv_records import read_weather_exports
 from tests.conftest import tables_dir
 
 
@@ -50,7 +50,7 @@ def test_weather_files_read_from_storage(spark, tmp_path):
     lines = ["name,datetime,temp,conditions,description", '"Town, X",2024-01-01,1.5,"Rain, Fog",Wet',
              '"Town, X",2024-01-02,,Clear,"Said ""fine"""']
     (tmp_path / "w.csv").write_bytes("".join(x + "\r\n" for x in lines).encode())
-    got = sorted(tuple(r)[2:] for r in read_weather_files(spark, str(tmp_path)).collect())
+    got = sorted(tuple(r)[2:] for r in read_weather_exports(spark, str(tmp_path)).collect())
     assert got == [("Town, X", dt.date(2024, 1, 1), Decimal("1.500000000"), "Rain, Fog", "Wet"),
                    ("Town, X", dt.date(2024, 1, 2), None, "Clear", 'Said "fine"')]
 
