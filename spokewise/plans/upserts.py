@@ -6,9 +6,10 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from spokewise.functions.dates import time_or_now
-from spokewise.operators.upsert import upsert, upsert_result_sql
+from spokewise.operators.upsert import upsert, upsert_into, upsert_result_sql
 from spokewise.operators.joins import broadcast_if_bounded
 from spokewise.plans.ingest import INGEST_BIKE_PRICES_SQL, ingest_bike_prices
 from spokewise.plans.usage import DAILY_ROUND_TRIP_USAGE_SQL, daily_round_trip_usage
@@ -91,8 +92,13 @@ def write_date_partitioned(df: DataFrame, path: str, grain: str = DEFAULT_GRAIN)
     return path
 
 
+def read_periods(spark: SparkSession, spec: TableSpec, path: str) -> DataFrame:
+    """A period-partitioned target with its partition column; it may be empty."""
+    return spark.read.schema(StructType([*spec.schema.fields, StructField(PERIOD, DateType())])).parquet(path)
+
+
 def read_date_partitioned(spark: SparkSession, spec: TableSpec, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*spec.schema.fieldNames())
+    return read_periods(spark, spec, path).select(*spec.schema.fieldNames())
 
 
 def upsert_touched_days(spark: SparkSession, spec: TableSpec, target_path: str, source: DataFrame, root: str,
@@ -114,16 +120,15 @@ def upsert_touched_days(spark: SparkSession, spec: TableSpec, target_path: str,
         rows = write_table_counted(source.select(*spec.data_columns), staged_source)
         src = spark.read.parquet(staged_source)
         periods = with_period(src.select("date"), grain).select(PERIOD).distinct()
-        current = spark.read.parquet(target_path)
+        current = read_periods(spark, spec, target_path)
         touched = current.join(broadcast_if_bounded(periods, MAX_BROADCAST_PERIODS), current[PERIOD].eqNullSafe(periods[PERIOD]), "left_semi")
-        merged = upsert(touched.select(*spec.schema.fieldNames()), src, spec.keys, spec.values, time_or_now(now),
-                        source_rows=rows)
+        merged = upsert_into(spec, touched.select(*spec.schema.fieldNames()), src, time_or_now(now), source_rows=rows)
         by_period(with_period(merged, grain)).write.mode("overwrite").partitionBy(PERIOD).parquet(
             staged_periods)
         journal.mark("merge_periods", rows=rows)
     if not journal.is_done("publish_periods"):
         # The staged files are dealt out by period already.
-        (spark.read.parquet(staged_periods).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (read_periods(spark, spec, staged_periods).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(PERIOD).parquet(target_path))
         journal.mark("publish_periods")
     return target_path
