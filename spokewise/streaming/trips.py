@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -18,6 +18,15 @@ FILES_PER_RANGE = 8
 MAX_BROADCAST_RANGES = 100_000
 
 
+def trip_range(trips_per_range: int) -> Column:
+    """The range of ids a trip belongs to; trips without an id have their own."""
+    return F.coalesce(F.floor(F.col("trip_id") / trips_per_range), F.lit(-1))
+
+
+def by_trip_range(trips: DataFrame) -> DataFrame:
+    return trips.repartition(RANGE, F.pmod("trip_id", F.lit(FILES_PER_RANGE)))
+
+
 def land_trip_stream(trips_stream: DataFrame, landed_dir: str, checkpoint_dir: str,
                      available_now: bool = True, trips_per_range: int = 5_000_000):
     """Land streamed trip records in a table that holds one row per trip, its latest version.
@@ -32,17 +41,18 @@ def land_trip_stream(trips_stream: DataFrame, landed_dir: str, checkpoint_dir: s
     stored = StructType([*trips_stream.schema.fields, StructField(RANGE, LongType())])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark, staged = batch.sparkSession, f"{landed_dir}/staging/{batch_id}"
+        # Two staging folders take turns: the last batch's may still have to be published again.
+        spark, staged = batch.sparkSession, f"{landed_dir}/staging/{batch_id % 2}"
         journal = StepJournal(spark, landed_dir)
         if not journal.is_done(f"merged_{batch_id}"):
             spark.createDataFrame([], stored).write.mode("ignore").partitionBy(RANGE).parquet(table)
-            latest = keep_last(batch, ["trip_id"], ["loaded_at"]).withColumn(RANGE, F.floor(F.col("trip_id") / trips_per_range))
+            latest = keep_last(batch, ["trip_id"], ["loaded_at"]).withColumn(RANGE, trip_range(trips_per_range))
             touched = broadcast_if_bounded(latest.select(RANGE).distinct(), MAX_BROADCAST_RANGES)
             before = spark.read.schema(stored).parquet(table).join(touched, RANGE, "left_semi")
             merged = keep_last(before.unionByName(latest), ["trip_id"], ["loaded_at"])
             merged.write.mode("overwrite").parquet(staged)
             journal.mark(f"merged_{batch_id}")
-        (spark.read.schema(stored).parquet(staged).repartition(RANGE, F.pmod("trip_id", F.lit(FILES_PER_RANGE)))
+        (by_trip_range(spark.read.schema(stored).parquet(staged))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(RANGE).parquet(table))
 
     writer = (trips_stream.writeStream.foreachBatch(write_batch)

@@ -4,7 +4,7 @@ import datetime as dt
 from functools import partial
 
 from spokewise.plans import (
-    enrich, ingest, quality, rate_reports, refresh, station_reports, trip_reports, upserts, usage, usage_reports, weather_reports,
+    bike_matches, enrich, ingest, occupancy, quality, rate_reports, refresh, station_reports, trip_reports, upserts, usage, usage_reports, weather_reports,
 )
 
 NOW = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
@@ -85,6 +85,8 @@ ORACLE_CASES = {
     "upsert_bikes": (partial(upserts.upsert_bikes_from_tables, now=NOW), upserts.UPSERT_BIKES_SQL),
     "upsert_usage": (partial(upserts.upsert_usage_from_tables, now=NOW), upserts.UPSERT_USAGE_SQL),
     "refresh_warehouse": (partial(refresh.refresh_warehouse_from_tables, now=NOW), refresh.REFRESH_WAREHOUSE_SQL),
+    "unpriced_bike_matches": (bike_matches.unpriced_bike_matches_from_tables, bike_matches.UNPRICED_BIKE_MATCHES_SQL),
+    "bike_daily_occupancy": (occupancy.bike_daily_occupancy_from_tables, occupancy.BIKE_DAILY_OCCUPANCY_SQL),
     "station_catalogue": (quality.station_catalogue_from_tables, quality.STATION_CATALOGUE_SQL),
     "station_status_history": (quality.station_status_history_from_tables, quality.STATION_STATUS_HISTORY_SQL),
 }
