@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
+from collections.abc import Callable, Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +24,25 @@ def durable(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def release_memory() -> None:
+    """Give memory that this process has freed back to the machine.
+
+    Python workers outlive their tasks, and the allocator would keep what large arrays and texts took.
+    """
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
+def releasing(run: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """``run`` over the batches of a task, then ``release_memory``."""
+    def run_and_release(batches: Iterator) -> Iterator:
+        yield from run(batches)
+        release_memory()
+
+    return run_and_release
+
+
 def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 

@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.llm.common import read_table
+from spokewise.llm.common import read_table, release_memory, releasing
 from spokewise.llm.hashes import gram_hashes, part_sums, text_pieces
 
 UNDETERMINED = "und"
@@ -62,7 +62,7 @@ def train_language_model(documents: DataFrame, smoothing: float = 0.5) -> Langua
                 yield pd.DataFrame({"lang": lang, "bucket": np.append(seen, -1), "n": np.append(counts[seen], len(texts))})
 
     counted = (documents.where("text is not null and lang is not null").select("lang", "text")
-               .mapInPandas(count, "lang string, bucket long, n long")
+               .mapInPandas(releasing(count), "lang string, bucket long, n long")
                .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas())
     languages = sorted(counted["lang"].unique())
     counts, texts = np.full((len(languages), BUCKETS), smoothing), np.zeros(len(languages))
@@ -92,6 +92,7 @@ def language_of(model: LanguageModel, text: Column, spark: SparkSession) -> Colu
         scores = model.score(list(texts.where(known, "")))
         best = scores.argmax(axis=1)
         probability = 1 / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
+        release_memory()
         return pd.DataFrame({"lang": np.where(known, np.array(model.languages, dtype=object)[best], UNDETERMINED),
                              "score": np.where(known, probability, 0.0)})
 

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.llm.common import durable, read_table
+from spokewise.llm.common import durable, read_table, release_memory
 
 END_OF_DOCUMENT = 0
 IDLE_WORDS = 50_000
@@ -144,6 +144,7 @@ def tokenize_pieces(documents: DataFrame, tokenizer_file: str, length: int = 204
                 yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"] + ["ids"] * with_ids)
         # The process outlives its task and may sit idle; the frequent words are worth keeping.
         tokenizer.forget(IDLE_WORDS)
+        release_memory()
 
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
     return documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(tokenize, schema)

@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spokewise.llm.common import durable, read_table, text_or_empty
+from spokewise.llm.common import durable, read_table, releasing, text_or_empty
 from spokewise.llm.components import connected_components
 from spokewise.llm.hashes import mix, shingle_sets
 from spokewise.operators.joins import broadcast_if_bounded
@@ -183,12 +183,12 @@ def join_shingles(documents: DataFrame, words: int = 3, percent: int = 90, block
         return pd.DataFrame({"doc_id": nodes[kept], "head": nodes[[find(k) for k in kept]], "n_links": linked[kept]})
 
     texts = documents.select("doc_id", text_or_empty().alias("text"))
-    rows = durable(texts.mapInPandas(profile, "n_shingles long, set_hash long, doc_id long"))
+    rows = durable(texts.mapInPandas(releasing(profile), "n_shingles long, set_hash long, doc_id long"))
     classes = durable(rows.where("n_shingles > 0 and doc_id is not null").groupBy("n_shingles", "set_hash")
                       .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")))
     texts = texts.where("doc_id is not null")
     previous = F.lag("doc_id").over(Window.partitionBy("signature").orderBy("doc_id"))
-    near = connected_components(texts.mapInPandas(sign, "signature long, doc_id long")
+    near = connected_components(texts.mapInPandas(releasing(sign), "signature long, doc_id long")
                                 .select(F.col("doc_id").alias("a"), previous.alias("b")).where("b is not null"))
     members = classes.join(near, F.col("first_id") == F.col("id")).select(
         F.col("first_id").alias("doc_id"), "component", "n_shingles", "copies")
@@ -199,7 +199,7 @@ def join_shingles(documents: DataFrame, words: int = 3, percent: int = 90, block
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     found = durable(
         texts.join(broadcast_if_bounded(members), "doc_id")
-        .mapInPandas(shingles, "doc_id long, component long, copies long, blocks int, block int, shingles binary")
+        .mapInPandas(releasing(shingles), "doc_id long, component long, copies long, blocks int, block int, shingles binary")
         .withColumn("other", other)
         .select("doc_id", "component", "copies", "block", "shingles", F.least("block", "other").alias("low"),
                 F.greatest("block", "other").alias("high"))
