@@ -15,7 +15,9 @@ from spokewise.llm.common import durable, read_table
 from spokewise.llm.hashes import MULTIPLIER, PIECE_CHARS, joined_pieces, mix, whole_word_parts, word_hashes
 
 END = np.uint64(0x5BD1E995)   # stands for the end of a text among the hashes of words
-PROBES, BITS_PER_ENTRY = 6, 10
+BITS_PER_ENTRY = 10
+# Sets of three bits of a 64-bit word; an entry of the filter has one in each of two words.
+MASKS = np.bitwise_or.reduce(np.uint64(1) << np.random.default_rng(0).permuted(np.tile(np.arange(64, dtype=np.uint64), (4096, 1)), axis=1)[:, :3], axis=1)
 WORD_STEPS, PAIR_STEPS = 4, 1  # steps of the count's logarithm for each doubling
 CHARS_PER_SEGMENT = 1 << 23
 TOKENS_PER_COUNT = 1 << 22     # tokens a task holds before it passes their counts on
@@ -73,46 +75,41 @@ def segment_of(grams: np.ndarray, segments: int) -> np.ndarray:
     return ((grams >> np.uint64(32)) * np.uint64(segments) >> np.uint64(32)).astype(np.int64)
 
 
-def _spread(grams: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
+def _probes(grams: np.ndarray, level: int, n_words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Where a gram's ``level`` is entered: twice, a word of its segment and the bits in there."""
     spread = mix(grams + np.array([level], dtype=np.uint64) * MULTIPLIER)
-    return spread, spread >> np.uint64(32) | np.uint64(1)
+    for half in (spread & np.uint64(0xFFFFFFFF), spread >> np.uint64(32)):
+        yield (half * n_words >> np.uint64(32)).astype(np.int64), MASKS[half & np.uint64(len(MASKS) - 1)]
 
 
-def _place(spread: np.ndarray, step: np.ndarray, probe: int, n_bits) -> np.ndarray:
-    """The bit, of the ``n_bits`` of its segment, that a gram's ``probe`` looks at."""
-    return ((spread + np.uint64(probe) * step & np.uint64(0xFFFFFFFF)) * n_bits >> np.uint64(32)).astype(np.int64)
-
-
-def filter_segment(grams: np.ndarray, levels: np.ndarray) -> bytes:
-    """The bits of a segment in which each gram is entered once for every level from 1 to its own."""
-    bits = np.zeros(64 + int(levels.sum()) * BITS_PER_ENTRY + 7 & ~7, dtype=bool)
+def filter_segment(grams: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """The words of a segment in which each gram is entered once for every level from 1 to its own."""
+    words = np.zeros(1 + int(levels.sum()) * BITS_PER_ENTRY // 64, dtype=np.uint64)
     for level in range(1, int(levels.max(initial=0)) + 1):
-        spread, step = _spread(grams[levels >= level], level)
-        for probe in range(PROBES):
-            bits[_place(spread, step, probe, np.uint64(len(bits)))] = True
-    return np.packbits(bits).tobytes()
+        for place, mask in _probes(grams[levels >= level], level, np.uint64(len(words))):
+            np.bitwise_or.at(words, place, mask)
+    return words
 
 
 @dataclass
 class CountFilter:
-    """Quantised counts of n-grams: a log-frequency Bloom filter, in segments that start at the bytes ``starts``."""
+    """Quantised counts of n-grams: a log-frequency Bloom filter, whose segments start at the words ``starts``."""
 
-    bits: np.ndarray
+    words: np.ndarray
     starts: np.ndarray
 
     def counts(self, grams: np.ndarray, steps: int) -> np.ndarray:
         """The count of each gram: its levels are probed one after the other until one is missing."""
         segments = segment_of(grams, len(self.starts) - 1)
-        first, n_bits = self.starts[segments] * 8, (np.diff(self.starts)[segments] * 8).astype(np.uint64)
+        first, n_words = self.starts[segments], np.diff(self.starts)[segments].astype(np.uint64)
         levels, left, level = np.zeros(len(grams), dtype=np.int64), np.arange(len(grams)), 0
         while len(left):
             levels[left] = level
             level += 1
-            spread, step = _spread(grams[left], level)
-            for probe in range(PROBES):
-                place = first[left] + _place(spread, step, probe, n_bits[left])
-                held = self.bits[place >> 3] >> (7 - (place & 7)).astype(np.uint8) & 1 == 1
-                left, spread, step = left[held], spread[held], step[held]
+            held = np.ones(len(left), dtype=bool)
+            for place, mask in _probes(grams, level, n_words):
+                held &= self.words[first + place] & mask == mask
+            left, grams, first, n_words = left[held], grams[held], first[held], n_words[held]
         return level_values(steps)[np.minimum(levels, 64 * steps - 1)]
 
 
@@ -156,7 +153,7 @@ def gram_counts(documents: DataFrame, segments: int, as_filter: bool) -> DataFra
             counts.append(n if not is_pair else None)
         columns = {"segment": rows[0]["segment"], "words": found[0].view(np.int64), "word_n": counts[0], "bits": None, "grams": None, "counts": None}
         if as_filter:
-            columns["bits"] = filter_segment(np.concatenate(found), np.concatenate(levels))
+            columns["bits"] = filter_segment(np.concatenate(found), np.concatenate(levels)).tobytes()
         else:
             columns["grams"] = np.concatenate(found).view(np.int64)
             columns["counts"] = np.concatenate([level_values(steps)[own] for steps, own in zip((WORD_STEPS, PAIR_STEPS), levels)])
@@ -172,15 +169,14 @@ def is_held_out(doc_id: str = "doc_id") -> Column:
 
 
 def _collected_filter(segments: DataFrame, n: int) -> CountFilter:
-    sizes = np.zeros(n, dtype=np.int64)
-    for row in segments.select("segment", F.length("bits").alias("size")).collect():
+    sizes = np.ones(n, dtype=np.int64)  # a segment without grams has an empty word
+    for row in segments.select("segment", (F.length("bits") / 8).cast("long").alias("size")).collect():
         sizes[row["segment"]] = row["size"]
-    sizes[sizes == 0] = 1  # a segment without grams
     starts = np.concatenate([[0], np.cumsum(sizes)])
-    bits = np.zeros(starts[-1], dtype=np.uint8)
+    words = np.zeros(starts[-1], dtype=np.uint64)
     for row in segments.select("segment", "bits").toLocalIterator():
-        bits[starts[row["segment"]]:][:len(row["bits"])] = np.frombuffer(row["bits"], dtype=np.uint8)
-    return CountFilter(bits, starts)
+        words[starts[row["segment"]]:starts[row["segment"] + 1]] = np.frombuffer(row["bits"], dtype=np.uint64)
+    return CountFilter(words, starts)
 
 
 def score_documents(documents: DataFrame, training: DataFrame, most_filter_bytes: int = MOST_FILTER_BYTES,
@@ -229,8 +225,13 @@ def score_documents(documents: DataFrame, training: DataFrame, most_filter_bytes
                 values = [np.ones(len(tokens)), n > 0, np.log10((n + 1) / everything)]
                 before = words_before(rows, tokens)
                 if model:
-                    word_n = model.counts(found, WORD_STEPS)[inverse]
-                    before_n = np.where(before == END, model.counts(np.array([END]), WORD_STEPS)[0], np.concatenate([[0], word_n[:-1]]))
+                    # The filter would give the level of the exact count, where that is known.
+                    word_n = np.zeros(len(found))
+                    word_n[exact] = level_values(WORD_STEPS)[quantised(counts[place[exact]], WORD_STEPS)]
+                    word_n[~exact] = model.counts(found[~exact], WORD_STEPS)
+                    end_n = word_n[np.searchsorted(found, END)]
+                    word_n = word_n[inverse]
+                    before_n = np.where(before == END, end_n, np.concatenate([[0], word_n[:-1]]))
                     pair_n, both = np.zeros(len(tokens)), (word_n > 0) & (before_n > 0)
                     pair_n[both] = model.counts(pair_hashes(before[both], tokens[both]), PAIR_STEPS)
                     values.append(np.log10(pair_scores(pair_n, before_n, word_n)))

@@ -62,13 +62,13 @@ def test_filter_holds_quantised_counts():
     grams = rng.integers(0, 1 << 63, 40_000).astype(np.uint64) * np.uint64(2)
     counts = np.ceil(rng.pareto(1, len(grams)) + 0.001).astype(np.int64)
     for steps, most in ((1, 0.5), (4, 0.1)):
-        bits = np.frombuffer(filter_segment(grams, quantised(counts, steps)), dtype=np.uint8)
-        counted = CountFilter(bits, np.array([0, len(bits)])).counts(grams, steps)
+        words = filter_segment(grams, quantised(counts, steps))
+        counted = CountFilter(words, np.array([0, len(words)])).counts(grams, steps)
         values = level_values(steps)[quantised(counts, steps)]
         assert (counted >= values).all() and (counted == values).mean() > 0.98
         assert (np.abs(values - counts) / counts).max() <= most
         absent = rng.integers(0, 1 << 63, 40_000).astype(np.uint64) * np.uint64(2) + np.uint64(1)
-        assert (CountFilter(bits, np.array([0, len(bits)])).counts(absent, steps) > 0).mean() < 0.02
+        assert (CountFilter(words, np.array([0, len(words)])).counts(absent, steps) > 0).mean() < 0.02
 
 
 def test_query_learns_only_from_documents_not_held_out(spark, tmp_path):
