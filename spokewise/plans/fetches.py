@@ -57,12 +57,14 @@ def fetch_weather_to_target(spark: SparkSession, fetch, root: str, cities: DataF
                             partitions: int = 8, retries: int = 2) -> DataFrame:
     """Download each city's weather from ``start`` to ``end`` and upsert it into ``target``.
 
-    Works and resumes like ``fetch_rates_to_target``. The staging table also keeps the
-    conditions and the description.
+    Works and resumes like ``fetch_rates_to_target``. Where downloads of a city overlap, the newest one counts.
+    The staging table also keeps the conditions and the description.
     """
     documents = land_documents(spark, weather_requests(cities, start, end, template), fetch, f"{root}/landed", partitions,
                                pause_seconds, retries, now)
-    lines = documents.select(F.col("url").alias("source_file"), F.posexplode(F.split("body", "\r?\n")).alias("line_no", "line"))
+    # Files count in the order of their names, so each download is named by its time first.
+    download = F.concat_ws(" ", F.lpad(F.unix_micros("fetched_at").cast("string"), 20, "0"), "url")
+    lines = documents.select(download.alias("source_file"), F.posexplode(F.split("body", "\r?\n")).alias("line_no", "line"))
     weather = ingest_weather(csv_records(lines).withColumnsRenamed({"record_no": "line_no", "record": "line"}))
     return upsert_table(spark, WEATHER, WEATHER.empty(spark) if target is None else target, weather, root, now,
                         also_staged=("conditions", "description"))

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spokewise.functions.dates import as_utc_datetime, utc_date, utc_midnight_after, utc_timestamp_lit
+from spokewise.functions.dates import MICROS_PER_DAY, as_utc_datetime, utc_date, utc_midnight_after, utc_timestamp_lit
 from spokewise.operators.joins import broadcast_if_bounded
 from spokewise.operators.upsert import upsert, upsert_result_sql
 from spokewise.plans.enrich import MAX_BROADCAST_DAYS
@@ -43,6 +43,11 @@ def touched_days(trips: DataFrame, loaded_after) -> DataFrame:
 def usage_for_days(trips: DataFrame, stations: DataFrame, days: DataFrame, **usage_args) -> DataFrame:
     """Daily usage over all trips rows, restricted to ``days`` before aggregating."""
     day_side = broadcast_if_bounded(days.select(F.col("date").alias("_day")), MAX_BROADCAST_DAYS)
+    first, last = day_side.agg(F.min(F.unix_date("_day")), F.max(F.unix_date("_day"))).first()
+    if first is not None:
+        # Plain bounds reach the scan, which then skips the files of all other times.
+        start, end = (F.timestamp_micros(F.lit(day * MICROS_PER_DAY)) for day in (first, last + 1))
+        trips = trips.where((F.col("start_time") >= start) & (F.col("start_time") < end))
     restricted = trips.join(day_side, utc_date(F.col("start_time")) == F.col("_day"), "left_semi")
     return daily_round_trip_usage(restricted, stations, **usage_args)
 
@@ -53,13 +58,14 @@ def incremental_usage_refresh(spark: SparkSession, trips: DataFrame, stations: D
 
     The usage target at ``target_path`` is partitioned by day, so only the
     touched days are read and rewritten. The run folder ``root`` keeps the
-    staged batch, the journal and the new mark (the greatest loaded_at read).
+    staged batch, the journal and the new mark (the greatest loaded_at read, or ``mark`` if nothing is newer).
     Returns the whole new target.
     """
     root = root.rstrip("/")
     source = usage_for_days(trips, stations, touched_days(trips, mark))
     upsert_touched_days(spark, USAGE, target_path, source, root, now)
-    trips.agg(F.max("loaded_at").alias("mark")).coalesce(1).write.mode("overwrite").parquet(f"{root}/mark")
+    newest = trips.where(F.col("loaded_at") > utc_timestamp_lit(mark)).agg(F.max("loaded_at").alias("mark"))
+    newest.select(F.coalesce("mark", utc_timestamp_lit(mark)).alias("mark")).coalesce(1).write.mode("overwrite").parquet(f"{root}/mark")
     return read_date_partitioned(spark, USAGE, target_path)
 
 

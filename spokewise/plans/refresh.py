@@ -207,6 +207,19 @@ def refresh_stored(spark: SparkSession, feeds: Feeds, warehouse: str, now=None,
     return run
 
 
+def superseded_refreshes(spark: SparkSession, warehouse: str, keep: int = 2) -> list[str]:
+    """The folders of finished refreshes that no later one reads, oldest first, but for the last ``keep`` of them.
+
+    Each refresh leaves a full copy of the targets. Nothing is removed here: whoever owns the storage
+    can delete or archive these folders at any time, also during a refresh.
+    """
+    if keep < 1:
+        raise ValueError("the last refresh holds the stored targets and has to be kept")
+    warehouse = warehouse.rstrip("/")
+    done = sum(step.startswith("finished_") for step in StepJournal(spark, warehouse).finished())
+    return [f"{warehouse}/refreshes/{number}" for number in range(done + 1 - keep)]
+
+
 def enriched_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """What a refresh really changed in the enriched target, whose ``updated_at`` it renews everywhere.
 

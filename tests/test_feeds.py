@@ -6,7 +6,7 @@ import time
 
 import pytest
 
-from spokewise.plans.fetches import fetch_rates_to_target, renew_rates_in_target
+from spokewise.plans.fetches import fetch_rates_to_target, fetch_weather_to_target, renew_rates_in_target
 from spokewise.sources.feeds import FetchError, calendar_days, fetch_documents, land_documents, request_urls
 
 
@@ -125,3 +125,17 @@ def test_renewed_rates_replace_only_what_the_new_sheets_list(spark, tmp_path):
     assert rows == {**{(day, code): (rate, first, first) for day in (1, 2, 3) for code, rate in (("EUR", 24.5), ("USD", 22.1))},
                     (2, "EUR"): (24.9, first, second), (2, "HUF"): (0.062, second, second)}
     assert spark.read.parquet(f"{tmp_path}/landed/documents").count() == 4
+
+
+def test_newest_weather_download_wins_where_spans_overlap(spark, tmp_path):
+    # Made-up downloads: the later one starts earlier, so its address sorts first.
+    def download(temp):
+        return f"name,datetime,temp,conditions,description\n\"Pier, X\",2024-06-01,{temp},Clear,Fine\n".encode()
+
+    cities = spark.createDataFrame([("Pier, X",)], "city string")
+    first, second = dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 2)
+    target = fetch_weather_to_target(spark, lambda url: download(10), f"{tmp_path}/w", cities, "2024-06-01", "2024-06-02", now=first, pause_seconds=0)
+    assert [float(r.temperature) for r in target.collect()] == [10]
+    stored = spark.createDataFrame(target.collect(), target.schema)
+    target = fetch_weather_to_target(spark, lambda url: download(20), f"{tmp_path}/w", cities, "2024-01-01", "2024-06-02", stored, second, pause_seconds=0)
+    assert [float(r.temperature) for r in target.collect()] == [20]

@@ -64,3 +64,15 @@ def test_incremental_refresh_records_its_mark(spark, tmp_path):
                                     str(tmp_path / "usage"))
     incremental_usage_refresh(spark, trips, read_table(spark, folder, "stations"), target, str(tmp_path / "run"))
     assert recorded_mark(spark, str(tmp_path / "run")) == trips.agg(F.max("loaded_at")).first()[0]
+
+
+def test_only_the_touched_span_of_trips_is_scanned(spark, tmp_path):
+    from spokewise.plans.incremental import touched_days, usage_for_days
+    from spokewise.sources.tables import read_table
+    from tests.conftest import tables_dir
+    path = str(tmp_path / "trips")
+    read_table(spark, tables_dir("sf0.001"), "trips").write.parquet(path)
+    trips, stations = spark.read.parquet(path), read_table(spark, tables_dir("sf0.001"), "stations")
+    usage = usage_for_days(trips, stations, touched_days(trips, dt.datetime(2024, 12, 1, tzinfo=dt.timezone.utc)))
+    plan = usage._jdf.queryExecution().toString()
+    assert "GreaterThanOrEqual(start_time" in plan and "LessThan(start_time" in plan

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokewise.plans.incremental import replay_daily_refreshes, replay_in_spans
-from spokewise.plans.refresh import enriched_changes, feeds_from_tables, refresh_stored
+from spokewise.plans.refresh import enriched_changes, feeds_from_tables, refresh_stored, superseded_refreshes
 from spokewise.sinks import StepJournal
 from spokewise.sources.tables import read_table
 from tests.conftest import tables_dir
@@ -31,6 +31,10 @@ def test_second_refresh_changes_only_updated_at(spark, tmp_path):
         assert without_update_time(before) == without_update_time(after), name
         assert after.where(F.col("updated_at") != F.lit(SECOND)).count() == 0, name
     assert enriched_changes(first.target("enriched"), second.target("enriched")).count() == 0
+    assert superseded_refreshes(spark, str(tmp_path)) == [f"{tmp_path}/refreshes/0"]
+    assert superseded_refreshes(spark, str(tmp_path), keep=1) == [f"{tmp_path}/refreshes/0", first.root]
+    with pytest.raises(ValueError, match="has to be kept"):
+        superseded_refreshes(spark, str(tmp_path), keep=0)
 
 
 def test_stopped_refresh_is_finished_first(spark, tmp_path):
