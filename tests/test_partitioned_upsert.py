@@ -74,5 +74,7 @@ def test_only_the_touched_span_of_trips_is_scanned(spark, tmp_path):
     read_table(spark, tables_dir("sf0.001"), "trips").write.parquet(path)
     trips, stations = spark.read.parquet(path), read_table(spark, tables_dir("sf0.001"), "stations")
     usage = usage_for_days(trips, stations, touched_days(trips, dt.datetime(2024, 12, 1, tzinfo=dt.timezone.utc)))
+    spark.conf.set("spark.sql.maxMetadataStringLength", 10_000)
     plan = usage._jdf.queryExecution().toString()
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "GreaterThanOrEqual(start_time" in plan and "LessThan(start_time" in plan
