@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 
@@ -19,18 +20,44 @@ NAME_PARTS = re.compile("[a-z]+")
 
 
 def features_of_path(path: tuple[str, ...]) -> list[str]:
-    """Each open element, and each part of their classes and ids."""
-    found = []
+    """Each open element, and each part of their classes and ids; headers and footers of an article are told from the page's."""
+    found, place = [], ""
     for element in path:
         tag, _, names = element.partition(" ")
-        found += [f"in {tag}", *(f"named {part}" for part in NAME_PARTS.findall(names))]
+        found += [f"in {tag}{place if tag in ('header', 'footer') else ''}", *(f"named {part}" for part in NAME_PARTS.findall(names))]
+        if tag in ("article", "main"):
+            place = f" of {tag}"
     return list(dict.fromkeys(found))
 
 
-def features_of_text(block: Block) -> list[str]:
-    """Form of the text, not its words."""
-    return [f"length {min(9, len(block.text).bit_length())}", f"linked {round(3 * block.linked)}",
-            f"ends {'stop' if block.text[-1] in '.!?:\"' else 'open'}"]
+def form(block: Block) -> tuple[int, int]:
+    """How long the text is and how much of it is linked, both in steps."""
+    return min(9, len(block.text).bit_length()), round(3 * block.linked)
+
+
+def features_of_text(blocks: list[Block]) -> list[list[str]]:
+    """For each block the form of its text, not its words, and how it stands among the others of the page."""
+    plain = Counter()
+    for block in blocks:
+        if "head" not in block.path:
+            plain[block.within] += round(len(block.text) * (1 - block.linked))
+    most, total, before = max(plain.values(), default=0) or 1, sum(plain.values()) or 1, 0
+    title = next((block.text for block in blocks if block.path and block.path[-1] == "title"), "")
+    titled = ["head" not in b.path and title.startswith(b.text) and 2 * len(b.text) >= len(title) for b in blocks]
+    beside_title = {block.within for block, is_title in zip(blocks, titled) if is_title}
+    forms, found, begun = [form(block) for block in blocks], [], "no" if any(titled) else "unknown"
+    for k, (block, (length, linked)) in enumerate(zip(blocks, forms)):
+        share = min(4, (most // max(1, plain[block.within])).bit_length())
+        begun = "yes" if titled[k] else begun
+        last = forms[k - 1] if k else ("none", "none")
+        following = forms[k + 1] if k + 1 < len(forms) else ("none", "none")
+        found.append([f"length {length}", f"linked {linked}", f"ends {'stop' if block.text[-1] in '.!?:\"' else 'open'}",
+                      f"form {length // 2} {linked}", f"share {share}", f"share {share} begun {begun}", f"share {share} form {length // 2} {linked}",
+                      f"after {last[0]}", f"after linked {last[1]}", f"before {following[0]}", f"before linked {following[1]}",
+                      f"done {4 * before // total}", f"titled {titled[k]}",
+                      f"beside title {block.within in beside_title}", f"begun {begun}", f"sign {block.text[0] in '©®'}"])
+        before += 0 if "head" in block.path else round(len(block.text) * (1 - block.linked))
+    return found
 
 
 @dataclass
@@ -42,13 +69,13 @@ class BlockTagger:
     steps: np.ndarray
     of_path: dict[tuple[str, ...], float] = field(default_factory=dict)
 
-    def margin(self, block: Block) -> float:
-        """How much the block itself speaks for label 1."""
+    def margin(self, block: Block, of_text: list[str]) -> float:
+        """How much the block's place and its features ``of_text`` speak for label 1."""
         if block.path not in self.of_path:
             if len(self.of_path) > 100_000:
                 self.of_path.clear()
             self.of_path[block.path] = self._sum(features_of_path(block.path))
-        return self.of_path[block.path] + self._sum(features_of_text(block))
+        return self.of_path[block.path] + self._sum(of_text)
 
     def _sum(self, names: Iterable[str]) -> float:
         return float(sum(self.weights[self.number[name]] for name in names if name in self.number))
@@ -57,12 +84,12 @@ class BlockTagger:
         """The likeliest sequence of labels (Viterbi)."""
         (stay0, to1), (to0, stay1) = self.steps.tolist()
         best0, best1, back = 0.0, 0.0, []
-        for k, block in enumerate(blocks):
+        for k, (block, of_text) in enumerate(zip(blocks, features_of_text(blocks))):
             if k:
                 from0, from1 = best0 + stay0 < best1 + to0, best0 + to1 < best1 + stay1
                 back.append((from0, from1))
                 best0, best1 = max(best0 + stay0, best1 + to0), max(best0 + to1, best1 + stay1)
-            best1 += self.margin(block)
+            best1 += self.margin(block, of_text)
         labels = [int(best1 > best0)] if blocks else []
         for choice in reversed(back):
             labels.append(int(choice[labels[-1]]))
@@ -91,8 +118,8 @@ def train_tagger(pages: Iterable[tuple[str, str]], epochs: int = 12, rate: float
     for html, text in pages:
         blocks = read_blocks(html)
         if blocks:
-            rows = [[number.setdefault(name, len(number)) for name in [*features_of_path(b.path), *features_of_text(b)]]
-                    for b in blocks]
+            rows = [[number.setdefault(name, len(number)) for name in [*features_of_path(b.path), *of_text]]
+                    for b, of_text in zip(blocks, features_of_text(blocks))]
             examples.append((np.repeat(np.arange(len(rows)), [len(r) for r in rows]), np.concatenate(rows),
                              np.array(label_blocks(blocks, text))))
     weights, steps = np.zeros(len(number)), np.zeros((2, 2))
