@@ -116,11 +116,30 @@ def links_by_overlap(queries: list[np.ndarray], indexed: list[np.ndarray], perce
                         yield row, found
 
 
-def join_shingles(documents: DataFrame, words: int = 3, percent: int = 90, block_shingles: int = 1 << 20) -> DataFrame:
+def parity_sketch(shingles: np.ndarray, bits: int) -> bytes:
+    """Whether an odd number of shingles falls on each of ``bits`` places, a multiple of 64.
+
+    The places in which two sketches differ are at most as many as the shingles that only one of the sets has.
+    """
+    counts = np.bincount((mix(shingles) % np.uint64(bits)).astype(np.int64), minlength=bits)
+    return np.packbits((counts & 1).astype(np.uint8)).tobytes()
+
+
+def may_link(sketches: np.ndarray, sizes: np.ndarray, sketch: np.ndarray, size: int, percent: int) -> np.ndarray:
+    """Places of the sets that the sketches don't prove to share less than ``percent`` of the union with one set."""
+    apart = np.bitwise_count(sketches ^ sketch).sum(axis=1, dtype=np.int64)
+    return np.flatnonzero((100 + percent) * apart <= (100 - percent) * (sizes + size))
+
+
+def join_shingles(documents: DataFrame, words: int = 3, percent: int = 90, block_shingles: int = 1 << 20,
+                  block_bytes: int = 1 << 20) -> DataFrame:
     """Link documents whose shingle sets share at least ``percent`` of their union.
 
     1. Documents with equal sets form a class, stood for by its smallest doc_id.
-    2. Sets that agree in a segment (see SizeBands) fall into one neighbourhood.
+    2. Sets that agree in a segment (see SizeBands) fall into one neighbourhood. Common phrases
+       chain unlike sets, the more the larger the corpus. So a neighbourhood of more than
+       ``block_shingles`` is parted again, by small sketches that rule out most pairs; these
+       are compared in blocks of about ``block_bytes``.
     3. Within a neighbourhood, cut into blocks of about ``block_shingles``, an overlap
        search finds every link; each block reports a count per document and a spanning
        forest, never all pairs.
@@ -150,6 +169,35 @@ def join_shingles(documents: DataFrame, words: int = 3, percent: int = 90, block
             yield pd.DataFrame({"signature": np.concatenate([signatures, keys, keys]).astype(np.int64),
                                 "doc_id": np.concatenate([heads, tied[:, 0], tied[:, 1]])})
 
+    def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [(doc_id, component, band, len(x), parity_sketch(x, 64 * (1 + int(bands.firsts[band + 1]) // 64)))
+                     for doc_id, component, x in zip(batch["doc_id"], batch["component"], shingle_sets(batch["text"], words))
+                     if len(x) for band in bands.of(len(x))]
+            yield pd.DataFrame(found, columns=["doc_id", "component", "band", "size", "sketch"])
+
+    def part(group: pd.DataFrame) -> pd.DataFrame:
+        same = group["low"].iat[0] == group["high"].iat[0]
+        one, other = (group[group["block"] == group[side].iat[0]] for side in ("low", "high"))
+        if one.empty or other.empty:
+            return pd.DataFrame({"a": [], "b": []})
+        ids, sizes = other["doc_id"].to_numpy(), other["size"].to_numpy()
+        own, sketches = (np.frombuffer(b"".join(x["sketch"]), dtype=np.uint64).reshape(len(x), -1) for x in (one, other))
+        # The smallest id met so far stands for each set, which leaves one link for each set and step.
+        heads, links = ids.copy(), []
+        for row, (doc_id, size) in enumerate(zip(one["doc_id"], one["size"])):
+            end = row if same else len(ids)
+            found = may_link(sketches[:end], sizes[:end], own[row], size, percent)
+            if len(found):
+                met = np.unique(heads[found])
+                links.append(np.stack([np.full(len(met), doc_id), met], axis=1))
+                least = min(doc_id, met[0])
+                heads[found] = least
+                if same:
+                    heads[row] = least
+        links = np.unique(np.concatenate(links), axis=0) if links else np.zeros((0, 2), dtype=np.int64)
+        return pd.DataFrame(links, columns=["a", "b"])
+
     def shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield batch.assign(shingles=[x.tobytes() for x in shingle_sets(batch["text"], words)]).drop(columns="text")
@@ -192,8 +240,25 @@ def join_shingles(documents: DataFrame, words: int = 3, percent: int = 90, block
                                 .select(F.col("doc_id").alias("a"), previous.alias("b")).where("b is not null"))
     members = classes.join(near, F.col("first_id") == F.col("id")).select(
         F.col("first_id").alias("doc_id"), "component", "n_shingles", "copies")
-    sized = members.groupBy("component").agg(F.sum("n_shingles").alias("total"), F.count("*").alias("sets")).where("sets > 1")
-    members = (members.join(sized, "component")
+
+    def sized(members: DataFrame) -> DataFrame:
+        totals = members.groupBy("component").agg(F.sum("n_shingles").alias("total"), F.count("*").alias("sets")).where("sets > 1")
+        return members.join(totals, "component")
+
+    members = durable(sized(members))
+    chained = members.where(F.col("total") > block_shingles).drop("total", "sets")
+    if not chained.isEmpty():
+        sketches = durable(texts.join(broadcast_if_bounded(chained.select("doc_id", "component").distinct()), "doc_id")
+                           .mapInPandas(releasing(sketch), "doc_id long, component long, band int, size long, sketch binary"))
+        dealt = sketches.groupBy("component", "band").agg(F.ceil(F.sum(F.length("sketch")) / block_bytes).cast("int").alias("blocks"))
+        pairs = (sketches.join(F.broadcast(dealt), ["component", "band"]).withColumn("block", F.pmod(F.hash("doc_id"), "blocks"))
+                 .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+                 .select("component", "band", "doc_id", "size", "sketch", "block", F.least("block", "other").alias("low"),
+                         F.greatest("block", "other").alias("high")))
+        parted = connected_components(pairs.groupBy("component", "band", "low", "high").applyInPandas(part, "a long, b long"))
+        chained = chained.drop("component").join(parted, F.col("doc_id") == F.col("id")).select("doc_id", "component", "n_shingles", "copies")
+        members = members.where(F.col("total") <= block_shingles).unionByName(sized(chained))
+    members = (members
                .withColumn("blocks", F.ceil(F.col("total") / block_shingles).cast("int"))
                .select("doc_id", "component", "copies", "blocks", F.pmod(F.hash("doc_id"), "blocks").alias("block")))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))

@@ -5,6 +5,7 @@ import pytest
 
 from spokewise.llm.hashes import shingle_sets
 from spokewise.llm.shingle_join import SizeBands, join_shingles
+from spokewise.operators.joins import broadcast_if_bounded
 from tests.llm.samples import documents, odd_texts, sentence
 
 
@@ -68,3 +69,22 @@ def test_no_documents_and_missing_ids(spark):
     assert join_shingles(documents(spark, [])).count() == 0
     docs = documents(spark, ["a b c d", "a b c d"]).selectExpr("if(doc_id = 0, null, doc_id) doc_id", "text")
     assert {(r.doc_id, r.component_id, r.n_links) for r in join_shingles(docs).collect()} == {(None, None, 0), (1, 1, 0)}
+
+
+def test_unlike_texts_chained_by_phrases_are_not_searched_together(spark, monkeypatch):
+    """Each text shares a phrase with the next one, which is too little for a link."""
+    searched = []
+
+    def spy(side, *args, **kwargs):
+        if "blocks" in side.columns:
+            searched.append({r.doc_id: r.component for r in side.collect()})
+        return broadcast_if_bounded(side, *args, **kwargs)
+
+    monkeypatch.setattr("spokewise.llm.shingle_join.broadcast_if_bounded", spy)
+    rng = random.Random(13)
+    phrases = [sentence(rng, 20) for _ in range(61)]
+    texts = [f"{one} {sentence(rng, 20)} {other}" for one, other in zip(phrases, phrases[1:])]
+    texts.append(edited(rng, texts[7], 1))
+    got = join_shingles(documents(spark, texts), words=3, percent=80, block_shingles=100).collect()
+    assert {r.doc_id: (r.n_shingles, r.n_links, r.component_id) for r in got} == expected(texts, 3, 80)
+    assert searched == [{7: 7, 60: 7}]
