@@ -40,3 +40,22 @@ def test_unusable_vectors_link_with_nothing(spark):
     got = link_vectors(spark.createDataFrame(rows, SCHEMA).selectExpr("*", "1 as n_links", "2 as cell")).collect()
     assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in got} == expected(rows)
     assert link_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_vectors_without_groups_are_sent_to_few_places(spark, monkeypatch):
+    """Vectors all over the place lie near most borders between cells; they are not copied into each of these cells."""
+    stored = []
+
+    def spy(df):
+        df = df.checkpoint()
+        if "at_home" in df.columns:
+            stored.append(df.count())
+        return df
+
+    monkeypatch.setattr("spokewise.llm.embedding_dedup.durable", spy)
+    vectors = np.random.default_rng(9).normal(size=(3000, 32))
+    vectors[1] = vectors[0] + 0.01
+    rows = [(i, np.float32(v).tolist(), i // 2 % 10) for i, v in enumerate(vectors)]
+    got = link_vectors(spark.createDataFrame(rows, SCHEMA), cell_rows=300).collect()
+    assert sorted((r.vec_id, r.component_id) for r in got if r.n_links) == [(0, 0), (1, 0)]
+    assert stored == [3000]
