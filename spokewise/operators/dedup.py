@@ -12,6 +12,20 @@ EARLIEST_MICROS = -(1 << 63)
 FIXED_WIDTH = (BooleanType, IntegerType, LongType, DoubleType, DateType, TimestampType)
 
 
+def dealt_by(df: DataFrame, key: str, within: DataFrame, rows_per_task: int = 500_000) -> DataFrame:
+    """``df`` dealt out by ``key`` to so many tasks that what each sorts or groups doesn't grow with the table.
+
+    ``within`` is an input that ``df`` only filters, projects or reduces; its rows are counted.
+    """
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, -(-within.count() // rows_per_task))
+    return df.repartition(tasks, key)
+
+
+def all_fixed_width(df: DataFrame) -> bool:
+    """Whether ``df`` has only numbers and times, which a hash aggregate can pick without a sort."""
+    return all(isinstance(field.dataType, FIXED_WIDTH) for field in df.schema.fields)
+
+
 def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str], ties_are_copies: bool = False) -> DataFrame:
     """One row per ``keys``: the row whose ``order`` columns compare greatest.
 
@@ -24,7 +38,7 @@ def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str], ties_are
     keys = list(keys)
     rest = [c for c in df.columns if c not in keys]
     if (ties_are_copies and len(order) == 1 and isinstance(df.schema[order[0]].dataType, TimestampType)
-            and all(isinstance(df.schema[c].dataType, FIXED_WIDTH) for c in df.columns)):
+            and all_fixed_width(df)):
         # max_by passes over rows whose order is null, even if a key has no others.
         at = F.coalesce(F.col(order[0]), F.timestamp_micros(F.lit(EARLIEST_MICROS)))
         return df.groupBy(*keys).agg(*(F.max_by(c, at).alias(c) for c in rest)).select(*df.columns)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from spokewise.functions.dates import utc_date, utc_timestamp_lit
 from spokewise.functions.text import integer_text_value, is_integer_text
-from spokewise.operators.dedup import keep_last
+from spokewise.operators.dedup import all_fixed_width, dealt_by, keep_last
 from spokewise.operators.joins import broadcast_if_bounded
 from spokewise.plans.params import BIKE_TYPE, SINCE, STATION_STATUS
 from spokewise.sources.tables import read_table
@@ -81,10 +81,13 @@ def keep_last_trip_version(trips: DataFrame, columns=None) -> DataFrame:
 
     All columns are kept unless ``columns`` names or computes the ones a report needs;
     they are then projected before the shuffle. Reports that need no text avoid a sort. Deliveries equal in trip_id and
-    loaded_at are copies, so the choice does not depend on the projection.
+    loaded_at are copies, so the choice does not depend on the projection. Rows with text are dealt out by trip before
+    they are sorted: a trip has few deliveries, so sorting each scanned split first would take much memory and drop little.
     """
     if columns is not None:
         trips = trips.select("trip_id", "loaded_at", *[c for c in columns if not isinstance(c, str) or c not in ("trip_id", "loaded_at")])
+    if not all_fixed_width(trips):
+        trips = dealt_by(trips, "trip_id", within=trips)
     return keep_last(trips, ["trip_id"], ["loaded_at"], ties_are_copies=True)
 
 
