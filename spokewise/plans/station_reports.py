@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokewise.functions.dates import utc_date
+from spokewise.operators.dedup import dealt_by
 from spokewise.operators.joins import broadcast_if_bounded
 from spokewise.plans.params import BIKE_TYPE, SINCE, STATION_STATUS
 from spokewise.plans.usage import (
@@ -48,9 +49,10 @@ def bike_relocations(trips: DataFrame) -> DataFrame:
     An unknown end station counts no move. One row per pair of stations with the number
     of moves, the bikes moved and the last time a trip revealed a move.
     """
-    latest = keep_last_trip_version(trips, ["bike_id", "start_time", "start_station_id", "end_station_id"])
+    latest = keep_last_trip_version(trips, ["bike_id", "start_time", "start_station_id", end_station_value().alias("end_station")])
+    latest = dealt_by(latest, "bike_id", within=trips)
     before = Window.partitionBy("bike_id").orderBy("start_time", "trip_id")
-    moves = latest.select("bike_id", "start_time", F.lag(end_station_value()).over(before).alias("from_station_id"),
+    moves = latest.select("bike_id", "start_time", F.lag("end_station").over(before).alias("from_station_id"),
                           F.col("start_station_id").alias("to_station_id")).where("from_station_id <> to_station_id")
     return (moves.groupBy("from_station_id", "to_station_id")
             .agg(F.count("*").alias("moves"), F.count_distinct("bike_id").alias("bikes"), F.max("start_time").alias("last_seen")))
