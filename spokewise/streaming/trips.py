@@ -24,10 +24,6 @@ def trip_range(trips_per_range: int) -> Column:
     return F.coalesce(F.floor(F.col("trip_id") / trips_per_range), F.lit(-1))
 
 
-def by_trip_range(trips: DataFrame) -> DataFrame:
-    return trips.repartition(RANGE, F.pmod("trip_id", F.lit(FILES_PER_RANGE)))
-
-
 def dealt_by_range(trips: DataFrame) -> DataFrame:
     """``trips`` dealt out by ``RANGE`` and ``RANGE_FILE``: what is then grouped by both and the trip needs no further shuffle."""
     return trips.withColumn(RANGE_FILE, F.pmod("trip_id", F.lit(FILES_PER_RANGE))).repartition(RANGE, RANGE_FILE)

@@ -41,3 +41,14 @@ def test_any_order_of_deliveries_gives_the_usage_of_the_last_versions(spark, tmp
             state[tuple(row[:4])] = row.minutes_in_use if row.trips else "gone"
         assert sorted(((*key, minutes) for key, minutes in state.items() if minutes != "gone"), key=str) == want
     assert "gone" in state.values()
+
+
+def test_only_counting_trips_are_stored_whole(spark, tmp_path):
+    day = dt.datetime(2024, 3, 1)
+    rows = [(1, day, day, 1, "A", "1", "b1", "electric", 5), (2, day, day, 1, "A", "9", "b1", "electric", 5)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(str(tmp_path / "in"))
+    stream = read_landing_stream(spark, str(tmp_path / "in"), spark.createDataFrame([], SCHEMA).schema)
+    stations = spark.createDataFrame([(1, "active")], "station_id long, status string")
+    maintain_corrected_usage(stream, stations, str(tmp_path / "usage"), str(tmp_path / "checkpoint"))
+    stored = spark.read.parquet(str(tmp_path / "usage" / "trips"))
+    assert {(r.trip_id, r.loaded_at, r.bike_id) for r in stored.collect()} == {(1, day, "b1"), (2, day, None)}
