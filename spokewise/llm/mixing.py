@@ -7,10 +7,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.llm.common import WORD_PATTERN, durable, read_table, running_start, text_or_empty
+from spokewise.llm.common import WORD_PATTERN, durable, read_table, releasing, running_start, text_or_empty
 
 WEIGHTS = (5.0, 2.0, 1.0)
 
@@ -134,29 +135,32 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, shar
     return rows.drop("source_no"), spans
 
 
-def take_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
+def take_spans(documents: DataFrame, spans: DataFrame, texts_at_once: int = 256) -> DataFrame:
     """The texts of ``spans`` as rows with the columns of ``documents``, cut at words.
 
     ``text`` keeps the white space between its words, ``n_chars`` (if there) becomes its
     length, and all else is the document's own. A document appears once for each span.
     """
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Few texts at a time: a whole batch of them, their words and their spans would fill the worker's memory.
+        for batch in (whole.slice(start, texts_at_once) for whole in batches for start in range(0, whole.num_rows, texts_at_once)):
             rows, texts = [], []
-            for row, (text, taken) in enumerate(zip(batch["text"], batch["taken"])):
+            for row, (text, taken) in enumerate(zip(batch["text"].to_pylist(), batch["taken"].to_pylist())):
                 words = [word.span() for word in re.finditer(WORD_PATTERN, text)]
                 for span in taken:
                     rows.append(row)
                     texts.append(text[words[span["first_word"]][0]:words[span["first_word"] + span["n_words"] - 1][1]])
-            found = batch.iloc[rows].drop(columns="taken").assign(text=texts)
-            yield found.assign(n_chars=found["text"].str.len()) if "n_chars" in found else found
+            new = {"text": texts, "n_chars": [len(text) for text in texts]}
+            yield pa.RecordBatch.from_arrays([pa.array(new[name], batch[name].type) if name in new else batch[name].take(pa.array(rows, pa.int64()))
+                                              for name in names], names=names)
 
+    names = documents.columns
     taken = spans.groupBy("row_key").agg(F.collect_list(F.struct("first_word", "n_words")).alias("taken"))
     once = documents.withColumn("row_key", F.xxhash64("doc_id", "text"))
     if documents.select("doc_id").distinct().count() < documents.count():
         once = once.dropDuplicates(["row_key"])
     return (once.join(taken, "row_key").select(*documents.columns, "taken")
-            .mapInPandas(cut, documents.schema))
+            .mapInArrow(releasing(cut), documents.schema))
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

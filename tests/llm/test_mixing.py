@@ -52,6 +52,12 @@ def test_spans_become_texts(spark):
     assert sum(len(r.text.split()) for r in rows) == spans.agg({"n_words": "sum"}).first()[0]
 
 
+def test_texts_are_cut_a_few_at_a_time(spark):
+    docs = documents(spark, ["a b  c\nd e", "f g", "h", "i j k"])
+    _, spans = mix_sources(docs, block_words=4)
+    assert sorted(take_spans(docs, spans, texts_at_once=1).collect(), key=str) == sorted(take_spans(docs, spans).collect(), key=str)
+
+
 def test_no_documents_no_mix(spark):
     sizes, spans = mix_sources(documents(spark, []))
     assert sizes.count() == spans.count() == 0
