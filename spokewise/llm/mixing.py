@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.llm.common import WORD_PATTERN, durable, read_table, releasing, running_start, text_or_empty
+from spokewise.llm.common import WORD_PATTERN, durable, few_rows, read_table, releasing, running_start, text_or_empty
 
 WEIGHTS = (5.0, 2.0, 1.0)
 
@@ -143,7 +143,7 @@ def take_spans(documents: DataFrame, spans: DataFrame, texts_at_once: int = 256)
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Few texts at a time: a whole batch of them, their words and their spans would fill the worker's memory.
-        for batch in (whole.slice(start, texts_at_once) for whole in batches for start in range(0, whole.num_rows, texts_at_once)):
+        for batch in few_rows(batches, texts_at_once):
             rows, texts = [], []
             for row, (text, taken) in enumerate(zip(batch["text"].to_pylist(), batch["taken"].to_pylist())):
                 words = [word.span() for word in re.finditer(WORD_PATTERN, text)]

@@ -11,10 +11,11 @@ from itertools import islice
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.llm.common import durable, read_table, release_memory
+from spokewise.llm.common import durable, few_rows, read_table, releasing
 
 END_OF_DOCUMENT = 0
 IDLE_WORDS = 50_000
@@ -122,18 +123,24 @@ def _groups(texts: list[str], most_chars: int = 1 << 20) -> Iterator[tuple[int,
         yield first, texts[first:]
 
 
-def tokenize_pieces(documents: DataFrame, tokenizer_file: str, length: int = 2048, with_ids: bool = False) -> DataFrame:
+def tokenize_pieces(documents: DataFrame, tokenizer_file: str, length: int = 2048, with_ids: bool = False,
+                    texts_at_once: int = 256) -> DataFrame:
     """Token ids of every document, closed by id 0, cut into pieces of ``length``; only the last may be shorter.
 
     Returns doc_id, piece, start (ids before it in its document), length, ids_crc32 (of
     the little-endian 32-bit ids) and, if asked for, ids. A null text is empty and has
     the closing id alone. Rows that share a doc_id are tokenized separately.
     """
-    def tokenize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    kinds = {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64()}
+    if with_ids:
+        kinds["ids"] = pa.list_(pa.int32())
+
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = word_tokenizer(tokenizer_file)
-        for batch in batches:
-            doc_ids = list(batch["doc_id"])
-            for first, texts in _groups(list(batch["text"])):
+        # Few texts at a time: a whole batch of them as Python strings would fill the worker's memory.
+        for batch in few_rows(batches, texts_at_once):
+            doc_ids = batch["doc_id"].to_pylist()
+            for first, texts in _groups(batch["text"].to_pylist()):
                 rows = []
                 for row, ids in enumerate(tokenizer.encode(texts), first):
                     ids = np.append(ids, np.uint32(END_OF_DOCUMENT)).astype("<u4")
@@ -141,13 +148,14 @@ def tokenize_pieces(documents: DataFrame, tokenizer_file: str, length: int = 204
                         own = ids[start:start + length]
                         rows.append((doc_ids[row], piece, start, len(own), zlib.crc32(own.tobytes()))
                                     + ((own.astype(np.int32),) if with_ids else ()))
-                yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"] + ["ids"] * with_ids)
+                yield pa.RecordBatch.from_arrays([pa.array(values, kind) for values, kind in zip(zip(*rows), kinds.values())],
+                                                 names=list(kinds))
         # The process outlives its task and may sit idle; the frequent words are worth keeping.
         tokenizer.forget(IDLE_WORDS)
-        release_memory()
 
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
-    return documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(tokenize, schema)
+    return (documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+            .mapInArrow(releasing(tokenize), schema))
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:

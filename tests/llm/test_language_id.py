@@ -28,3 +28,11 @@ def test_texts_without_letters_are_undetermined(spark):
 def test_without_labels_nothing_is_known(spark):
     docs = documents(spark, ["some words"]).withColumn("lang", F.lit(None).cast("string"))
     assert identify_languages(docs, train_language_model(docs)).first().lang_pred == "und"
+
+
+def test_filtering_by_language_predicts_once(spark, capsys):
+    docs = documents(spark, ["some words"])
+    found = identify_languages(docs, train_language_model(docs)).where("lang_pred <> 'und'")
+    capsys.readouterr()
+    found.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1

@@ -52,5 +52,11 @@ def test_sequences_are_gapless_and_whole(spark):
         assert np.concatenate(list(own["ids"])).tolist() == tokenizer.encode(texts[doc_id], add_special_tokens=False).ids + [0]
 
 
+def test_texts_are_tokenized_a_few_at_a_time(spark):
+    docs = documents(spark, ["a b  c\nd e", None, "h", ""] + odd_texts())
+    few, many = (tokenize_pieces(docs, TOKENIZER, length=4, with_ids=True, texts_at_once=n) for n in (1, 1000))
+    assert sorted(few.collect(), key=str) == sorted(many.collect(), key=str)
+
+
 def test_no_documents_no_sequences(spark):
     assert pack_pieces(tokenize_pieces(documents(spark, []), TOKENIZER)).count() == 0
